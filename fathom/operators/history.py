@@ -65,9 +65,10 @@ def scd2_from_loads(loads: DataFrame, key: str, payload: Sequence[str], batch_co
     bt = batch_times(loads, batch_col, uploaded_col)
     rows = loads.join(F.broadcast(bt), batch_col)
     versions = rows.groupBy(*payload).agg(
-        F.min("batch_time").alias("_first_bt"), F.max("batch_time").alias("_last_bt"),
-        F.max(F.col("is_newest").cast("int")).alias("_in_newest"))
-    w = Window.partitionBy(key).orderBy("_first_bt", F.xxhash64(*payload))
+        F.min("batch_time").alias("_first_bt"), F.min(uploaded_col).alias("_first_up"),
+        F.max("batch_time").alias("_last_bt"), F.max(F.col("is_newest").cast("int")).alias("_in_newest"))
+    # Two payloads first seen in one batch are ordered by their first upload time, then by value.
+    w = Window.partitionBy(key).orderBy("_first_bt", "_first_up", *[F.col(c).asc_nulls_first() for c in payload])
     key_in_newest = F.max("_in_newest").over(Window.partitionBy(key))
     nxt = F.lead("_first_bt").over(w)
     valid_from = epoch_to_ntz(F.col("_first_bt"))
