@@ -315,7 +315,7 @@ ends AS (SELECT l.*, n.account_id IS NULL AS is_missing, coalesce(n.stop, false)
 """
 
 
-def _crm_id_18_sql(col: str) -> str:
+def crm_id_18_sql(col: str) -> str:
     """DuckDB expression converting a 15-character CRM id to 18 characters."""
     blocks = []
     for b in range(3):
@@ -326,7 +326,7 @@ def _crm_id_18_sql(col: str) -> str:
 
 
 ACCOUNT_MERGE_SURVIVOR_SQL = "WITH RECURSIVE " + _CURRENT_SQL + "," + _WALK_NODES_SQL.format(
-    next=_crm_id_18_sql("master_record_id"), stop="NOT is_deleted") + """
+    next=crm_id_18_sql("master_record_id"), stop="NOT is_deleted") + """
 SELECT start_id AS account_id, CASE WHEN is_stop THEN end_id ELSE '-1' END AS survivor_account_id,
        CAST(steps AS INTEGER) AS hops
 FROM ends
@@ -343,7 +343,7 @@ FROM ends
 """
 
 RESOLVE_CRM_IDS_SQL = f"""
-WITH conv AS (SELECT opportunity_id, {_crm_id_18_sql("account_id")} AS account_id_18 FROM opportunities)
+WITH conv AS (SELECT opportunity_id, {crm_id_18_sql("account_id")} AS account_id_18 FROM opportunities)
 SELECT opportunity_id, account_id_18, account_id_18 IN (SELECT account_id FROM crm_account_loads) AS is_matched
 FROM conv
 """

@@ -2,9 +2,9 @@
 stitching, page and user roll-ups, retention, experiment exposure and event exports.
 
 Every job starts from ``clean_events``: raw rows with parsed times, minus rows whose collector
-time does not parse and minus every copy of a repeated event id. The repeated-id test is one
-window count partitioned by ``event_id`` (a single shuffle of the raw rows, no skew: ids are
-near-unique). Roll-ups then group by session, cookie, page or day with partial (map-side)
+time does not parse and minus every copy of a repeated event id. Repeated ids are found with a
+partial aggregate over the id column alone and joined back; when that set is small, adaptive
+execution broadcasts it and the raw rows are never shuffled for the test. Roll-ups then group by session, cookie, page or day with partial (map-side)
 aggregation, so the crawler cookie that holds a large share of all rows never lands whole in one
 task; the per-person session numbering uses the range-partitioned rank operator for the same
 reason.
@@ -12,11 +12,12 @@ reason.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fathom.functions.columns import clean_page_path, parse_tracker_time
+from fathom.operators.checks import repeated_keys
 from fathom.operators.ranking import distributed_rank
 from fathom.session import new_scratch_dir
 from fathom.sources.tables import SCHEMAS, read_table
@@ -42,12 +43,14 @@ def classify_events(raw: DataFrame) -> DataFrame:
     collector_at = parse_tracker_time("collector_tstamp")
     derived = parse_tracker_time("derived_tstamp")
     usable_derived = derived.isNotNull() & (derived > F.lit(EPOCH_DAY_END).cast("timestamp_ntz"))
-    copies = F.count(F.lit(1)).over(Window.partitionBy("event_id"))
-    return (raw.withColumn("collector_at", collector_at)
+    repeated = repeated_keys(raw, ["event_id"]).withColumn("_repeated", F.lit(True))
+    return (raw.join(repeated, "event_id", "left")
+               .withColumn("collector_at", collector_at)
                .withColumn("event_at", F.when(usable_derived, derived).otherwise(F.col("collector_at")))
                .withColumn("event_date", F.to_date("event_at"))
                .withColumn("reason", F.when(F.col("collector_at").isNull(), F.lit("bad_time"))
-                                      .when(copies > 1, F.lit("duplicate_id"))))
+                                      .when(F.col("_repeated"), F.lit("duplicate_id")))
+               .drop("_repeated"))
 
 
 def clean_events(raw: DataFrame) -> DataFrame:
@@ -386,18 +389,18 @@ SELECT event_id, event_at, collector_at, event_date, event_name, app_id, domain_
 FROM clean
 """
 
-_ROUTE_SQL = ("list_filter(CAST(j->'data' AS JSON[]), lambda x: regexp_extract(x->>'schema', '([^/]*)/jsonschema', 1) = '{k}')"
+ROUTE_CONTEXT_SQL = ("list_filter(CAST(j->'data' AS JSON[]), lambda x: regexp_extract(x->>'schema', '([^/]*)/jsonschema', 1) = '{k}')"
               "[1]->'data'->>'{f}'")
 
 FLATTEN_EVENT_CONTEXTS_SQL = "WITH " + CLEAN_EVENTS_SQL + f""",
 p AS (SELECT event_id, try(json(contexts)) AS j FROM clean)
 SELECT event_id,
-  {_ROUTE_SQL.format(k="web_page", f="id")} AS web_page_id,
-  {_ROUTE_SQL.format(k="experiment", f="experiment")} AS experiment_name,
-  {_ROUTE_SQL.format(k="experiment", f="variant")} AS experiment_variant,
-  TRY_CAST({_ROUTE_SQL.format(k="namespace", f="namespace_id")} AS BIGINT) AS namespace_id,
-  {_ROUTE_SQL.format(k="namespace", f="plan")} AS plan_name,
-  TRY_CAST({_ROUTE_SQL.format(k="namespace", f="is_trial")} AS BOOLEAN) AS is_trial,
+  {ROUTE_CONTEXT_SQL.format(k="web_page", f="id")} AS web_page_id,
+  {ROUTE_CONTEXT_SQL.format(k="experiment", f="experiment")} AS experiment_name,
+  {ROUTE_CONTEXT_SQL.format(k="experiment", f="variant")} AS experiment_variant,
+  TRY_CAST({ROUTE_CONTEXT_SQL.format(k="namespace", f="namespace_id")} AS BIGINT) AS namespace_id,
+  {ROUTE_CONTEXT_SQL.format(k="namespace", f="plan")} AS plan_name,
+  TRY_CAST({ROUTE_CONTEXT_SQL.format(k="namespace", f="is_trial")} AS BOOLEAN) AS is_trial,
   j IS NULL AS context_error
 FROM p
 """
@@ -470,8 +473,8 @@ GROUP BY a.week
 
 EXPERIMENT_EXPOSURE_SQL = "WITH " + CLEAN_EVENTS_SQL + f""",
 p AS (SELECT event_id, event_date, domain_userid, try(json(contexts)) AS j FROM clean),
-x AS (SELECT event_date, domain_userid, {_ROUTE_SQL.format(k="experiment", f="experiment")} AS experiment_name,
-             {_ROUTE_SQL.format(k="experiment", f="variant")} AS experiment_variant FROM p)
+x AS (SELECT event_date, domain_userid, {ROUTE_CONTEXT_SQL.format(k="experiment", f="experiment")} AS experiment_name,
+             {ROUTE_CONTEXT_SQL.format(k="experiment", f="variant")} AS experiment_variant FROM p)
 SELECT event_date, experiment_name, experiment_variant, count(DISTINCT domain_userid) AS users, count(*) AS events
 FROM x WHERE experiment_name IS NOT NULL GROUP BY ALL
 """
