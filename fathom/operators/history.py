@@ -39,11 +39,8 @@ def batch_times(loads: DataFrame, batch_col: str = "_task_instance",
     """One row per load batch with its batch time (greatest upload time in the batch) and an
     ``is_newest`` flag. The result has one row per batch, so it is small whatever the load size."""
     bt = loads.groupBy(batch_col).agg(F.max(uploaded_col).alias("batch_time"))
-    newest = bt.agg(F.max(F.struct("batch_time", batch_col)).alias("_n")).select(
-        F.col(f"_n.{batch_col}").alias("_newest_batch"))
-    return (bt.crossJoin(F.broadcast(newest))
-              .withColumn("is_newest", F.col(batch_col) == F.col("_newest_batch"))
-              .drop("_newest_batch"))
+    newest = bt.select(F.max(F.struct("batch_time", batch_col))[batch_col]).scalar()
+    return bt.withColumn("is_newest", F.col(batch_col) == newest)
 
 
 def newest_batch_rows(loads: DataFrame, batch_col: str = "_task_instance",
