@@ -112,9 +112,8 @@ def upsert_latest(target: DataFrame, source: DataFrame, keys: Sequence[str], ord
     Source rows whose ``watermark`` exceeds the target's maximum are reduced to the latest per
     key by ``order``; each replaces the target row of its key, other target rows stay.
     """
-    wm = target.agg(F.max(watermark).alias("_wm"))
-    fresh = (source.crossJoin(F.broadcast(wm))
-                   .filter(F.col("_wm").isNull() | (F.col(watermark) > F.col("_wm"))).drop("_wm"))
+    wm = target.select(F.max(watermark)).scalar()
+    fresh = source.filter(wm.isNull() | (F.col(watermark) > wm))
     newest = latest_per_key(fresh.select(*target.columns), keys, order)
     kept = target.join(newest.select(*keys), list(keys), "left_anti")
     return kept.unionByName(newest)
