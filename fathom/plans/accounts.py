@@ -220,7 +220,7 @@ bt AS (SELECT _task_instance, max(_uploaded_at) AS batch_time FROM crm_account_l
 newest AS (SELECT _task_instance FROM bt ORDER BY batch_time DESC, _task_instance DESC LIMIT 1)
 """
 
-_CURRENT_SQL = _BATCHES_SQL + """,
+CURRENT_ACCOUNTS_SQL = _BATCHES_SQL + """,
 cur AS (
   SELECT * FROM (
     SELECT l.*, row_number() OVER (PARTITION BY account_id ORDER BY _uploaded_at DESC, account_name DESC,
@@ -228,7 +228,7 @@ cur AS (
     FROM crm_account_loads l WHERE _task_instance = (SELECT _task_instance FROM newest)) WHERE rn = 1)
 """
 
-LATEST_ACCOUNT_STATE_SQL = "WITH " + _CURRENT_SQL + """
+LATEST_ACCOUNT_STATE_SQL = "WITH " + CURRENT_ACCOUNTS_SQL + """
 SELECT account_id, account_name, parent_account_id, master_record_id, is_deleted,
   CASE lower(replace(trim(sales_segment), ' - ', '-'))
     WHEN 'smb' THEN 'SMB' WHEN 'mid-market' THEN 'Mid-Market' WHEN 'large' THEN 'Large' WHEN 'pubsec' THEN 'PubSec'
@@ -325,14 +325,14 @@ def crm_id_18_sql(col: str) -> str:
     return f"(CASE WHEN length({col}) = 15 THEN {col} || " + " || ".join(blocks) + f" ELSE {col} END)"
 
 
-ACCOUNT_MERGE_SURVIVOR_SQL = "WITH RECURSIVE " + _CURRENT_SQL + "," + _WALK_NODES_SQL.format(
+ACCOUNT_MERGE_SURVIVOR_SQL = "WITH RECURSIVE " + CURRENT_ACCOUNTS_SQL + "," + _WALK_NODES_SQL.format(
     next=crm_id_18_sql("master_record_id"), stop="NOT is_deleted") + """
 SELECT start_id AS account_id, CASE WHEN is_stop THEN end_id ELSE '-1' END AS survivor_account_id,
        CAST(steps AS INTEGER) AS hops
 FROM ends
 """
 
-ACCOUNT_HIERARCHY_PATHS_SQL = "WITH RECURSIVE " + _CURRENT_SQL + "," + _WALK_NODES_SQL.format(
+ACCOUNT_HIERARCHY_PATHS_SQL = "WITH RECURSIVE " + CURRENT_ACCOUNTS_SQL + "," + _WALK_NODES_SQL.format(
     next="parent_account_id", stop="false") + """
 SELECT start_id AS account_id,
        CASE WHEN is_missing THEN path[-2] ELSE end_id END AS ultimate_parent_id,

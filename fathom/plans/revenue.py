@@ -282,7 +282,7 @@ def discount_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the jobs above, with the default parameters.
-_LIVE_SQL = """
+REVENUE_LIVE_SQL = """
 live AS (
   SELECT subscription_name, subscription_id, account_id FROM (
     SELECT *, row_number() OVER (PARTITION BY subscription_name ORDER BY version DESC, subscription_id DESC) rn
@@ -312,18 +312,18 @@ acct_month AS (
 )
 """
 
-MRR_BY_MONTH_SQL = "WITH " + _LIVE_SQL + """
+MRR_BY_MONTH_SQL = "WITH " + REVENUE_LIVE_SQL + """
 SELECT subscription_name, account_id, month, currency, mrr, mrr * 12 AS arr, quantity FROM sub_month
 """
 
-MRR_BY_DAY_SQL = "WITH " + _LIVE_SQL + """,
+MRR_BY_DAY_SQL = "WITH " + REVENUE_LIVE_SQL + """,
 days AS (SELECT CAST(d AS DATE) AS day FROM unnest(generate_series(TIMESTAMP '2024-12-01', TIMESTAMP '2024-12-31', INTERVAL 1 DAY)) t(d))
 SELECT c.sub_account_id AS account_id, d.day, sum(mrr) AS mrr, sum(mrr) * 12 AS arr, count(*) AS charges
 FROM live_charges c JOIN days d ON c.effective_start_date <= d.day AND (c.effective_end_date IS NULL OR d.day < c.effective_end_date)
 GROUP BY ALL
 """
 
-ARR_WATERFALL_SQL = "WITH " + _LIVE_SQL + """,
+ARR_WATERFALL_SQL = "WITH " + REVENUE_LIVE_SQL + """,
 bounds AS (SELECT account_id, min(month) AS lo, max(month) AS hi FROM acct_month GROUP BY ALL),
 grid AS (SELECT b.account_id, s.month FROM bounds b JOIN spine s ON s.month BETWEEN b.lo AND CAST(b.hi + INTERVAL 1 MONTH AS DATE)),
 filled AS (SELECT g.account_id, g.month, coalesce(a.arr, 0) AS arr FROM grid g LEFT JOIN acct_month a USING (account_id, month)),
@@ -334,7 +334,7 @@ SELECT account_id, month, arr, prior_arr, arr - coalesce(prior_arr, 0) AS delta_
 FROM lagged
 """
 
-ARR_CHANGE_REASONS_SQL = "WITH " + _LIVE_SQL + """,
+ARR_CHANGE_REASONS_SQL = "WITH " + REVENUE_LIVE_SQL + """,
 sm AS (SELECT subscription_name, month, mrr * 12 AS arr, quantity AS seats, tier_rank FROM sub_month),
 months AS (SELECT subscription_name, month FROM sm UNION SELECT subscription_name, CAST(month + INTERVAL 1 MONTH AS DATE) FROM sm),
 cmp AS (
@@ -362,13 +362,13 @@ pairs AS (
 )
 """
 
-NET_GROSS_RETENTION_SQL = "WITH " + _LIVE_SQL + _PAIRS_SQL + """
+NET_GROSS_RETENTION_SQL = "WITH " + REVENUE_LIVE_SQL + _PAIRS_SQL + """
 SELECT account_id, month, arr, future_arr, future_arr AS net_retained_arr, least(future_arr, arr) AS gross_retained_arr,
        CASE WHEN future_arr = 0 THEN arr ELSE 0 END AS churned_arr
 FROM pairs
 """
 
-RETENTION_REASONS_SQL = "WITH " + _LIVE_SQL + _PAIRS_SQL + """
+RETENTION_REASONS_SQL = "WITH " + REVENUE_LIVE_SQL + _PAIRS_SQL + """
 SELECT account_id, month,
   CASE WHEN future_arr = 0 THEN 'Cancelled' WHEN future_arr < arr THEN 'Downgraded' WHEN future_arr > arr THEN 'Upgraded'
        ELSE 'Maintained' END AS retention_type,
@@ -393,7 +393,7 @@ WHERE c.charge_type = 'Recurring' AND c.effective_end_date = v.term_end_date
 GROUP BY ALL
 """
 
-SEGMENT_BY_ARR_SQL = "WITH " + _LIVE_SQL + """,
+SEGMENT_BY_ARR_SQL = "WITH " + REVENUE_LIVE_SQL + """,
 cur AS (SELECT account_id, arr FROM acct_month WHERE month = DATE '2025-01-01' AND arr > 0),
 r AS (SELECT *, CAST(rank() OVER (ORDER BY arr DESC) AS INTEGER) AS arr_rank FROM cur)
 SELECT account_id, arr,
@@ -403,7 +403,7 @@ SELECT account_id, arr,
 FROM r
 """
 
-DISCOUNT_ANALYSIS_SQL = "WITH " + _LIVE_SQL + """
+DISCOUNT_ANALYSIS_SQL = "WITH " + REVENUE_LIVE_SQL + """
 SELECT charge_id, subscription_name, product_tier, round(mrr * 12, 2) AS arr, round(mrr * 12 / quantity, 2) AS arr_per_seat,
   round(list_price * quantity * 12, 2) AS list_arr,
   CASE WHEN list_price * quantity * 12 <> 0 THEN 1 - CAST(mrr * 12 AS DOUBLE) / CAST(list_price * quantity * 12 AS DOUBLE) END AS discount_pct
