@@ -1 +1,3 @@
-"""Structured Streaming jobs: incremental twins of the batch jobs with checkpointed state."""
+"""Structured Streaming jobs: file-stream ingest, late-row dedupe, running daily counts, gap
+sessions, sliding-window distinct users, stateful counter deltas, account upserts and a
+time-bounded stream-stream join."""
