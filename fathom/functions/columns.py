@@ -120,3 +120,56 @@ def clean_page_path(col: Column | str) -> Column:
     path = F.regexp_replace(path, r"[0-9]", "")
     path = F.regexp_replace(path, r"\.html$", "")
     return F.when(path == "/", path).otherwise(F.regexp_replace(path, r"/$", ""))
+
+
+# ---------------------------------------------------------------------------------------------
+# Cleaning, banding, rule classification and enum decoding
+
+OPEN_END_DATE = "9999-12-31"
+
+
+def negative_to_null(col: Column | str) -> Column:
+    """Sentinel clean-up: negative numbers (such as -1 for 'unknown') become NULL."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.when(c >= 0, c)
+
+
+def open_end(col: Column | str) -> Column:
+    """A NULL end date becomes the far-future open end 9999-12-31."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.coalesce(c, F.lit(OPEN_END_DATE).cast("date"))
+
+
+def bucketize(col: Column | str, edges: list[float], labels: list[str], shared_edge_to_lower: bool = True) -> Column:
+    """Label of the band a value falls in; ``labels`` has one more entry than ``edges``.
+
+    With ``shared_edge_to_lower`` a value equal to an edge belongs to the lower band (``<=``),
+    otherwise to the upper band (``<``). NULL stays NULL.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    out = F.lit(labels[-1])
+    for edge, label in reversed(list(zip(edges, labels))):
+        test = (c <= edge) if shared_edge_to_lower else (c < edge)
+        out = F.when(test, F.lit(label)).otherwise(out)
+    return F.when(c.isNotNull(), out)
+
+
+def classify_by_rules(rules: list[tuple[Column, str]], default: str | None = None) -> Column:
+    """The label of the first rule whose condition holds, else ``default``."""
+    out = F.lit(default)
+    for cond, label in reversed(rules):
+        out = F.when(cond, F.lit(label)).otherwise(out)
+    return out
+
+
+def decode_enum(col: Column | str, mapping: dict, default: str | None = None) -> Column:
+    """Integer (or code) to label through a literal map; unknown codes give ``default``."""
+    c = F.col(col) if isinstance(col, str) else col
+    m = F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))])
+    return F.coalesce(m[c], F.lit(default))
+
+
+def slug(col: Column | str) -> Column:
+    """Lower-case slug for matching names across systems: runs of non-alphanumerics become '-'."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.regexp_replace(F.regexp_replace(F.lower(F.trim(c)), r"[^a-z0-9]+", "-"), r"^-|-$", "")
