@@ -51,8 +51,10 @@ def walk_pointers(nodes: DataFrame, id_col: str, next_col: str, stop: Column | N
         j = j.withColumn("outcome", outcome)
         done = j.filter(F.col("outcome").isNotNull())
         existing_path = F.when(F.col("outcome") == "missing", F.slice("path", 1, F.size("path") - 1)).otherwise(F.col("path"))
+        # Finished walkers derive from the checkpointed frontier of this step, so their lineage
+        # is one join long and they need no checkpoint of their own.
         finished.append(done.select("start_id", F.element_at(existing_path, -1).alias("end_id"), "steps",
-                                    existing_path.alias("path"), "outcome").checkpoint())
+                                    existing_path.alias("path"), "outcome"))
         active = (j.filter(F.col("outcome").isNull())
                    .select("start_id", F.col("_next").alias("cur"), F.concat("path", F.array("_next")).alias("path"),
                            (F.col("steps") + 1).alias("steps"))
