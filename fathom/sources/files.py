@@ -106,3 +106,31 @@ def export_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (df.repartitionByRange(n, *partition_cols).write.mode("overwrite").format(fmt)
        .option("maxRecordsPerFile", max_rows_per_file).partitionBy(*partition_cols).save(path))
+
+
+def extract_window(last_load: dt.datetime | None, replica_time: dt.datetime, run_time: dt.datetime, hours: int,
+                   overlap_minutes: int = 30) -> tuple[dt.datetime | None, dt.datetime]:
+    """Bounds of an incremental extract: start ``overlap_minutes`` before the last load (no start
+    on a first load) and end at the least of the replica's time, the run time and start + hours."""
+    if last_load is None:
+        return None, min(replica_time, run_time)
+    start = last_load - dt.timedelta(minutes=overlap_minutes)
+    return start, min(replica_time, run_time, start + dt.timedelta(hours=hours))
+
+
+def rows_in_window(df: DataFrame, ts: str, start: dt.datetime | None, end: dt.datetime) -> DataFrame:
+    """Rows with ``start <= ts < end`` (no lower bound when ``start`` is None); the bounds are
+    literals, so the filter is pushed into the source scan."""
+    cond = F.col(ts) < F.lit(end)
+    if start is not None:
+        cond = cond & (F.col(ts) >= F.lit(start))
+    return df.filter(cond)
+
+
+def append_snapshot(df: DataFrame, path: str, batch_id: str, uploaded_at: dt.datetime) -> None:
+    """Append a whole-table copy stamped with its batch and upload time, partitioned by batch;
+    re-running a batch replaces only that batch's partition."""
+    (df.withColumn("_task_instance", F.lit(batch_id))
+       .withColumn("_uploaded_at", F.lit(uploaded_at.timestamp()))
+       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy("_task_instance").parquet(path))

@@ -109,3 +109,9 @@ def test_contacts_references_redaction_entitlements(spark, sf001):
     assert P.filter_by_entitlement(data, grants, "u1", "region").count() == 1
     assert P.check_table_minimums(spark, sf001).count() == 0 and P.check_table_schema(spark, sf001).count() == 0
     assert P.check_schema(spark, sf001, {"no_such_table": ["x"], "pings": ["nope"]}).count() == 2
+
+
+def test_warehouse_counters(spark, sf001):
+    out = {r.counter: (r.value, r.error) for r in P.warehouse_counters(spark, sf001).collect()}
+    assert set(out) == set(P.WAREHOUSE_COUNTERS) and all(e is None for _, e in out.values())
+    assert out["tracker_events"][0] == read_table(spark, sf001, "web_events").count()
