@@ -365,21 +365,23 @@ def check_table_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     return check_schema(spark, base_dir, {t: [f.name for f in s.fields] for t, s in SCHEMAS.items()})
 
 
-# Named counters over the raw tables: name -> (table, aggregate expression).
-WAREHOUSE_COUNTERS = {
-    "accounts_loaded": ("crm_account_loads", F.count_distinct("account_id")),
-    "live_subscription_versions": ("subscription_versions", F.count(F.when(~F.col("is_deleted"), 1))),
-    "open_receivables": ("invoices", F.sum(F.when(F.col("status") == "Posted", F.col("balance")))),
-    "won_opportunities": ("opportunities", F.count(F.when(F.col("is_won") & ~F.col("is_deleted"), 1))),
-    "tracker_events": ("web_events", F.count(F.lit(1))),
-    "reporting_installations": ("pings", F.count_distinct("installation_id")),
-    "tickets": ("ticket_audits", F.count_distinct("ticket_id")),
-    "namespaces": ("namespace_versions", F.count_distinct("namespace_id")),
-}
+def warehouse_counter_definitions() -> dict:
+    """Named counters over the raw tables: name -> (table, aggregate expression)."""
+    return {
+        "accounts_loaded": ("crm_account_loads", F.count_distinct("account_id")),
+        "live_subscription_versions": ("subscription_versions", F.count(F.when(~F.col("is_deleted"), 1))),
+        "open_receivables": ("invoices", F.sum(F.when(F.col("status") == "Posted", F.col("balance")))),
+        "won_opportunities": ("opportunities", F.count(F.when(F.col("is_won") & ~F.col("is_deleted"), 1))),
+        "tracker_events": ("web_events", F.count(F.lit(1))),
+        "reporting_installations": ("pings", F.count_distinct("installation_id")),
+        "tickets": ("ticket_audits", F.count_distinct("ticket_id")),
+        "namespaces": ("namespace_versions", F.count_distinct("namespace_id")),
+    }
 
 
 def warehouse_counters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Named counters over the raw tables, one aggregation pass per table; a counter that fails
     to resolve is reported with its error while the others run."""
-    tables = {t: read_table(spark, base_dir, t) for t in {t for t, _ in WAREHOUSE_COUNTERS.values()}}
-    return compute_counters(tables, WAREHOUSE_COUNTERS)
+    definitions = warehouse_counter_definitions()
+    tables = {t: read_table(spark, base_dir, t) for t in {t for t, _ in definitions.values()}}
+    return compute_counters(tables, definitions)

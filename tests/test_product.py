@@ -113,5 +113,5 @@ def test_contacts_references_redaction_entitlements(spark, sf001):
 
 def test_warehouse_counters(spark, sf001):
     out = {r.counter: (r.value, r.error) for r in P.warehouse_counters(spark, sf001).collect()}
-    assert set(out) == set(P.WAREHOUSE_COUNTERS) and all(e is None for _, e in out.values())
+    assert set(out) == set(P.warehouse_counter_definitions()) and all(e is None for _, e in out.values())
     assert out["tracker_events"][0] == read_table(spark, sf001, "web_events").count()
