@@ -173,8 +173,12 @@ def pattern_rates(df: DataFrame, table_name: str) -> DataFrame:
     aggs = []
     for c in cols:
         x = F.col(c)
-        aggs += [F.count(x).alias(f"{c}__n"), F.sum(x.rlike(EMAIL_PATTERN).cast("long")).alias(f"{c}__e"),
-                 F.sum(is_ip_address(x).cast("long")).alias(f"{c}__i")]
+        # Cheap guards first: only values with an '@' can hold an email, and only short values made
+        # of hex digits, dots and colons can be an address; the regexes run on those alone.
+        email = F.when(x.contains("@"), x.rlike(EMAIL_PATTERN)).otherwise(F.lit(False))
+        ip = F.when((F.length(x) <= 45) & x.rlike(r"^[0-9A-Fa-f.:]+$"), is_ip_address(x)).otherwise(F.lit(False))
+        aggs += [F.count(x).alias(f"{c}__n"), F.sum(email.cast("long")).alias(f"{c}__e"),
+                 F.sum(ip.cast("long")).alias(f"{c}__i")]
     wide = df.agg(*aggs)
     rows = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__n").alias("n"),
                                         F.col(f"{c}__e").alias("e"), F.col(f"{c}__i").alias("i")) for c in cols]))
