@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fathom.operators.history import latest_per_key
+from fathom.operators.joins import asof_join
 from fathom.operators.telemetry_ops import compute_counters
 from fathom.plans.accounts import current_accounts
 from fathom.plans.clickstream import clean_events, flatten_contexts
@@ -385,3 +386,44 @@ def warehouse_counters(spark: SparkSession, base_dir: str) -> DataFrame:
     definitions = warehouse_counter_definitions()
     tables = {t: read_table(spark, base_dir, t) for t in {t for t, _ in definitions.values()}}
     return compute_counters(tables, definitions)
+
+
+# ---------------------------------------------------------------------------------------------
+# Unified event fact
+
+
+def unify_events(sources: Sequence[tuple[str, DataFrame, str, str, str, str]]) -> DataFrame:
+    """Stack entity tables into one event table. Each source is (source name, frame, entity id
+    column, time column, event name column or literal, actor column)."""
+    frames = []
+    for name, df, entity, ts, event, actor in sources:
+        ev = F.col(event) if event in df.columns else F.lit(event)
+        frames.append(df.select(F.col(entity).cast("bigint").alias("namespace_id"), F.col(ts).alias("event_at"),
+                                F.lit(name).alias("event_source"), ev.alias("event_name"),
+                                F.col(actor).cast("string").alias("actor_id")))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def with_plan_at_event(events: DataFrame, versions: DataFrame) -> DataFrame:
+    """Plan in force and namespace age (days since creation) at each event's time, by an as-of
+    join on the namespace's versions; an event after the version's end gets no plan."""
+    v = versions.select("namespace_id", "valid_from", "valid_to", F.lower(F.trim("plan_name")).alias("plan"), "created_at")
+    j = asof_join(events, v, ["namespace_id"], "event_at", "valid_from", ["plan", "valid_to", "created_at"])
+    in_force = F.col("valid_to").isNull() | (F.col("event_at") < F.col("valid_to"))
+    return j.select(*events.columns, F.when(in_force, F.col("plan")).alias("plan_at_event"),
+                    F.datediff(F.to_date("event_at"), F.to_date("created_at")).alias("namespace_age_days"))
+
+
+def namespace_event_facts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tracker events carrying a namespace and namespace version changes as one event fact, with
+    the plan in force and the namespace's age at each event."""
+    events = clean_events(read_table(spark, base_dir, "web_events"))
+    ctx = flatten_contexts(events).filter(F.col("namespace_id").isNotNull()).select("event_id", "namespace_id")
+    tracked = events.join(ctx, "event_id")
+    versions = read_table(spark, base_dir, "namespace_versions")
+    unified = unify_events([("tracker", tracked, "namespace_id", "event_at", "event_name", "domain_userid"),
+                            ("namespace_history", versions, "namespace_id", "valid_from", "version_change", "owner_user_id")])
+    return with_plan_at_event(unified, versions)

@@ -145,3 +145,30 @@ def test_file_sources(spark, tmp_path):
     assert st.count() == 2 and set(st.columns) == {"x", "z", "source_name", "snapshot_date"}
     FS.export_partitioned(st, str(tmp_path / "exp"), ["snapshot_date"], max_rows_per_file=1)
     assert spark.read.parquet(str(tmp_path / "exp")).count() == 2
+
+
+def test_asof_join_matches_brute_force(spark, sf001):
+    from fathom.operators.joins import asof_join
+    from fathom.plans.clickstream import clean_events
+    from fathom.sources.tables import read_table
+
+    events = clean_events(read_table(spark, sf001, "web_events")).select("event_id", "domain_userid", "event_at")
+    marks = (events.filter(F.col("event_id").endswith("0"))
+                   .select("domain_userid", F.col("event_at").alias("mark_at"), F.col("event_id").alias("mark_id")))
+    # Day chunks make many chunk boundaries, including chunks without marks.
+    got = asof_join(events, marks, ["domain_userid"], "event_at", "mark_at", ["mark_id", "mark_at"], chunk="day")
+    g = {r.event_id: r.mark_id for r in got.collect()}
+    ev, mk = events.toPandas(), marks.toPandas()
+    want = {}
+    for e in ev.itertuples():
+        c = mk[(mk.domain_userid == e.domain_userid) & (mk.mark_at <= e.event_at)]
+        want[e.event_id] = c.sort_values(["mark_at"]).mark_id.iloc[-1] if len(c) else None
+    assert len(g) == len(want)
+    mismatched = [k for k in want if g[k] != want[k]]
+    # Marks at the same instant are ties; any of them is a valid match.
+    for k in mismatched:
+        e = ev[ev.event_id == k].iloc[0]
+        c = mk[(mk.domain_userid == e.domain_userid) & (mk.mark_at <= e.event_at)]
+        assert g[k] in set(c[c.mark_at == c.mark_at.max()].mark_id)
+    tol = asof_join(events, marks, ["domain_userid"], "event_at", "mark_at", ["mark_id", "mark_at"], tolerance_seconds=60)
+    assert tol.filter(F.timestamp_diff("SECOND", F.col("mark_at"), F.col("event_at")) > 60).count() == 0

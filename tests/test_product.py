@@ -115,3 +115,24 @@ def test_warehouse_counters(spark, sf001):
     out = {r.counter: (r.value, r.error) for r in P.warehouse_counters(spark, sf001).collect()}
     assert set(out) == set(P.warehouse_counter_definitions()) and all(e is None for _, e in out.values())
     assert out["tracker_events"][0] == read_table(spark, sf001, "web_events").count()
+
+
+def test_event_facts_plan_matches_versions(spark, sf001):
+    facts = P.namespace_event_facts(spark, sf001).toPandas()
+    assert len(facts) > 0 and set(facts.event_source) == {"tracker", "namespace_history"}
+    v = read_table(spark, sf001, "namespace_versions").toPandas()
+    v["p"] = v.plan_name.str.strip().str.lower()
+    checked = 0
+    for e in facts.itertuples():
+        c = v[(v.namespace_id == e.namespace_id) & (v.valid_from <= e.event_at)]
+        if len(c) == 0:
+            assert e.plan_at_event is None
+            continue
+        top = c[c.valid_from == c.valid_from.max()]
+        if len(top) > 1:
+            continue  # versions starting at the same instant: either is in force
+        row = top.iloc[0]
+        in_force = row.valid_to is None or row.valid_to != row.valid_to or e.event_at < row.valid_to
+        assert e.plan_at_event == (row.p if in_force else None), (e, row)
+        checked += 1
+    assert checked > 0
