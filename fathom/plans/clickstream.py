@@ -95,11 +95,17 @@ def _entity_kind(schema_uri: Column) -> Column:
     return F.regexp_extract(schema_uri, r"([^/]*)/jsonschema", 1)
 
 
-def flatten_contexts(events: DataFrame) -> DataFrame:
-    """Route each event's context entities to typed columns by entity kind (first one wins).
+CONTEXT_COLUMNS = ["web_page_id", "experiment_name", "experiment_variant", "namespace_id", "plan_name", "is_trial",
+                   "context_error"]
+
+
+def with_context_columns(events: DataFrame) -> DataFrame:
+    """``events`` with the routed context columns added: a projection, so jobs that need both
+    the event and its contexts never join the events back to themselves.
 
     Inner entity data is read as a string map, so numbers and booleans keep their JSON text and
-    are cast here; a value that does not cast gives NULL rather than failing the row.
+    are cast here; a value that does not cast gives NULL rather than failing the row. If an
+    entity kind occurs twice, the first in array order wins.
     """
     parsed = F.from_json("contexts", CONTEXTS_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
     ok = F.col("contexts").isNotNull() & F.col("_p").isNotNull() & F.col("_p._corrupt").isNull()
@@ -110,15 +116,20 @@ def flatten_contexts(events: DataFrame) -> DataFrame:
     def routed(kind: str, key: str) -> Column:
         return F.when(ok, first(kind)[key])
 
-    return (events.select("event_id", "contexts").withColumn("_p", parsed)
-                  .select("event_id",
-                          routed("web_page", "id").alias("web_page_id"),
-                          routed("experiment", "experiment").alias("experiment_name"),
-                          routed("experiment", "variant").alias("experiment_variant"),
-                          routed("namespace", "namespace_id").try_cast(T.LongType()).alias("namespace_id"),
-                          routed("namespace", "plan").alias("plan_name"),
-                          routed("namespace", "is_trial").try_cast(T.BooleanType()).alias("is_trial"),
-                          (~ok).alias("context_error")))
+    return (events.withColumn("_p", parsed)
+                  .withColumn("web_page_id", routed("web_page", "id"))
+                  .withColumn("experiment_name", routed("experiment", "experiment"))
+                  .withColumn("experiment_variant", routed("experiment", "variant"))
+                  .withColumn("namespace_id", routed("namespace", "namespace_id").try_cast(T.LongType()))
+                  .withColumn("plan_name", routed("namespace", "plan"))
+                  .withColumn("is_trial", routed("namespace", "is_trial").try_cast(T.BooleanType()))
+                  .withColumn("context_error", ~ok)
+                  .drop("_p"))
+
+
+def flatten_contexts(events: DataFrame) -> DataFrame:
+    """Web page, experiment and namespace context columns of each event, routed by entity kind."""
+    return with_context_columns(events.select("event_id", "contexts")).select("event_id", *CONTEXT_COLUMNS)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -187,8 +198,13 @@ def active_users_last_28_days(events: DataFrame, persons: DataFrame) -> DataFram
     is a filter, not a join against a calendar. One rollup computes both grains in one pass.
     """
     in_window = events.filter(F.col("event_date") >= F.date_sub(F.last_day("event_date"), 27))
-    act = (in_window.join(persons.select("domain_sessionid", "person_id"), "domain_sessionid")
-                    .select(F.trunc("event_date", "month").alias("month"), "app_id", "person_id"))
+    # Events collapse per session (map-side) to the set of (month, app) pairs they touch, so the
+    # join with the session table shuffles once, on its own key, and carries one row per session.
+    touched = in_window.groupBy("domain_sessionid").agg(
+        F.collect_set(F.struct(F.trunc("event_date", "month").alias("month"), "app_id")).alias("_slots"))
+    act = (touched.join(persons.select("domain_sessionid", "person_id"), "domain_sessionid")
+                  .select("person_id", F.explode("_slots").alias("_s"))
+                  .select("_s.month", "_s.app_id", "person_id"))
     rolled = act.rollup("month", "app_id").agg(F.count_distinct("person_id").alias("active_users"),
                                                 F.grouping_id().alias("_g"))
     return (rolled.filter(F.col("_g") < 3)
@@ -209,9 +225,9 @@ def weekly_retention(events: DataFrame) -> DataFrame:
 
 
 def experiment_daily(events: DataFrame) -> DataFrame:
-    ctx = flatten_contexts(events).filter(F.col("experiment_name").isNotNull())
-    return (events.select("event_id", "event_date", "domain_userid").join(ctx, "event_id")
-                  .groupBy("event_date", "experiment_name", "experiment_variant")
+    ctx = with_context_columns(events.select("event_date", "domain_userid", "contexts"))
+    return (ctx.filter(F.col("experiment_name").isNotNull())
+               .groupBy("event_date", "experiment_name", "experiment_variant")
                   .agg(F.count_distinct("domain_userid").alias("users"), F.count(F.lit(1)).alias("events")))
 
 

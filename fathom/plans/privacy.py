@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fathom.functions.columns import EMAIL_PATTERN, is_ip_address
-from fathom.plans.clickstream import CLEAN_EVENTS_SQL, ROUTE_CONTEXT_SQL, clean_events, flatten_contexts
+from fathom.plans.clickstream import CLEAN_EVENTS_SQL, ROUTE_CONTEXT_SQL, clean_events, with_context_columns
 from fathom.session import new_scratch_dir
 from fathom.sources.tables import SCHEMAS, read_table
 
@@ -155,9 +155,9 @@ def suppress_small(report: DataFrame, breakout: Sequence[str], count_col: str, h
 
 def experiment_totals(events: DataFrame) -> DataFrame:
     """Distinct cookies and events per experiment and variant over all days."""
-    ctx = flatten_contexts(events).filter(F.col("experiment_name").isNotNull())
-    return (events.select("event_id", "domain_userid").join(ctx, "event_id")
-                  .groupBy("experiment_name", "experiment_variant")
+    ctx = with_context_columns(events.select("domain_userid", "contexts"))
+    return (ctx.filter(F.col("experiment_name").isNotNull())
+               .groupBy("experiment_name", "experiment_variant")
                   .agg(F.count_distinct("domain_userid").alias("users"), F.count(F.lit(1)).alias("events")))
 
 

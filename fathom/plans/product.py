@@ -18,7 +18,7 @@ from fathom.operators.history import latest_per_key
 from fathom.operators.joins import asof_join
 from fathom.operators.telemetry_ops import compute_counters
 from fathom.plans.accounts import current_accounts
-from fathom.plans.clickstream import clean_events, flatten_contexts
+from fathom.plans.clickstream import clean_events, with_context_columns
 from fathom.plans.revenue import AS_OF, live_recurring_charges
 from fathom.plans.sales import CLOSED_STAGES, WON_STAGE, stage_entries
 from fathom.plans.support import first_reply_sla
@@ -32,8 +32,8 @@ from fathom.sources.tables import SCHEMAS, read_table
 def namespace_event_rollup(events: DataFrame) -> DataFrame:
     """Per namespace and month: events, distinct cookies, active days and the plan of the month's
     last event carrying the namespace context."""
-    ctx = flatten_contexts(events).filter(F.col("namespace_id").isNotNull()).select("event_id", "namespace_id", "plan_name")
-    j = events.select("event_id", "event_at", "event_date", "domain_userid").join(ctx, "event_id")
+    j = with_context_columns(events.select("event_id", "event_at", "event_date", "domain_userid", "contexts")) \
+        .filter(F.col("namespace_id").isNotNull())
     return (j.groupBy("namespace_id", F.trunc("event_date", "month").alias("month"))
              .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("domain_userid").alias("users"),
                   F.count_distinct("event_date").alias("active_days"),
@@ -421,8 +421,7 @@ def namespace_event_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tracker events carrying a namespace and namespace version changes as one event fact, with
     the plan in force and the namespace's age at each event."""
     events = clean_events(read_table(spark, base_dir, "web_events"))
-    ctx = flatten_contexts(events).filter(F.col("namespace_id").isNotNull()).select("event_id", "namespace_id")
-    tracked = events.join(ctx, "event_id")
+    tracked = with_context_columns(events).filter(F.col("namespace_id").isNotNull())
     versions = read_table(spark, base_dir, "namespace_versions")
     unified = unify_events([("tracker", tracked, "namespace_id", "event_at", "event_name", "domain_userid"),
                             ("namespace_history", versions, "namespace_id", "valid_from", "version_change", "owner_user_id")])
