@@ -11,7 +11,7 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fathom.operators.history import latest_per_key
@@ -19,10 +19,11 @@ from fathom.operators.joins import asof_join
 from fathom.operators.telemetry_ops import compute_counters
 from fathom.plans.accounts import current_accounts
 from fathom.plans.clickstream import clean_events, with_context_columns
-from fathom.plans.revenue import AS_OF, live_recurring_charges
+from fathom.plans.receivables import aging
+from fathom.plans.revenue import AS_OF, live_recurring_charges, renewable_arr
 from fathom.plans.sales import CLOSED_STAGES, WON_STAGE, stage_entries
 from fathom.plans.support import first_reply_sla
-from fathom.plans.telemetry import distinct_pings, match_installations, ping_metrics
+from fathom.plans.telemetry import account_health, distinct_pings, match_installations, ping_metrics
 from fathom.sources.tables import SCHEMAS, read_table
 
 # ---------------------------------------------------------------------------------------------
@@ -426,3 +427,51 @@ def namespace_event_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     unified = unify_events([("tracker", tracked, "namespace_id", "event_at", "event_name", "domain_userid"),
                             ("namespace_history", versions, "namespace_id", "valid_from", "version_change", "owner_user_id")])
     return with_plan_at_event(unified, versions)
+
+
+# ---------------------------------------------------------------------------------------------
+# Follow-up cases
+
+
+def trigger_cases(facts: DataFrame, rules: Sequence[tuple[str, Column, int]], key: str, owner: str) -> DataFrame:
+    """One case per entity and matching rule (case type, condition, priority), owned by the
+    entity's owner. Rules are a literal list tested in one expression; no join."""
+    hits = F.array(*[F.when(cond, F.struct(F.lit(name).alias("case_type"), F.lit(prio).alias("priority")))
+                     for name, cond, prio in rules])
+    return (facts.select(key, owner, F.explode(F.filter(hits, lambda h: h.isNotNull())).alias("_c"))
+                 .select(key, "_c.case_type", "_c.priority", F.col(owner).alias("owner")))
+
+
+RENEWAL_WINDOW_DAYS = 90
+CASE_AS_OF = dt.date(2024, 12, 1)
+
+
+def follow_up_facts(spark: SparkSession, base_dir: str, as_of: dt.date = CASE_AS_OF) -> DataFrame:
+    """Per current account: owner, health band, balance more than 90 days overdue, and days to
+    its next renewal."""
+    loads = read_table(spark, base_dir, "crm_account_loads")
+    owners = latest_per_key(loads.select("account_id", "account_owner_email", "_uploaded_at"), ["account_id"],
+                            ["_uploaded_at"]).select("account_id", F.col("account_owner_email").alias("owner_email"))
+    accounts = current_accounts(loads).select("account_id").join(owners, "account_id", "left")
+    pings = read_table(spark, base_dir, "pings")
+    versions = read_table(spark, base_dir, "subscription_versions")
+    charges = read_table(spark, base_dir, "rate_plan_charges")
+    health = account_health(pings, ping_metrics(pings), versions, charges).select("account_id", "health_band")
+    overdue = (aging(read_table(spark, base_dir, "invoices"), as_of).filter(F.col("bucket").isin("91-120", ">120"))
+               .groupBy("account_id").agg(F.sum("open_balance").alias("overdue_90")))
+    renewals = (renewable_arr(charges, versions).filter(F.col("renewal_date") >= F.lit(as_of))
+                .groupBy("account_id").agg(F.min("renewal_date").alias("next_renewal")))
+    return (accounts.join(health, "account_id", "left").join(overdue, "account_id", "left")
+                    .join(renewals, "account_id", "left")
+                    .withColumn("days_to_renewal", F.datediff("next_renewal", F.lit(as_of))))
+
+
+def account_follow_up_cases(spark: SparkSession, base_dir: str, as_of: dt.date = CASE_AS_OF) -> DataFrame:
+    """Follow-up cases for account owners: renewals at risk, collections, renewal outreach and
+    low adoption, one per account and case type."""
+    facts = follow_up_facts(spark, base_dir, as_of)
+    soon = F.col("days_to_renewal") <= RENEWAL_WINDOW_DAYS
+    red = F.col("health_band") == "Red"
+    rules = [("renewal_at_risk", soon & red, 1), ("collections", F.col("overdue_90") > 0, 2),
+             ("renewal_outreach", soon, 3), ("low_adoption", red, 4)]
+    return trigger_cases(facts, rules, "account_id", "owner_email")

@@ -136,3 +136,21 @@ def test_event_facts_plan_matches_versions(spark, sf001):
         assert e.plan_at_event == (row.p if in_force else None), (e, row)
         checked += 1
     assert checked > 0
+
+
+def test_follow_up_cases_follow_their_rules(spark, sf001):
+    cases = P.account_follow_up_cases(spark, sf001)
+    assert_unique(cases, ["account_id", "case_type"])
+    facts = P.follow_up_facts(spark, sf001).toPandas().set_index("account_id")
+    got = cases.toPandas()
+    assert len(got) > 0
+    for c in got.itertuples():
+        f = facts.loc[c.account_id]
+        if c.case_type == "collections":
+            assert f.overdue_90 > 0
+        if c.case_type in ("renewal_outreach", "renewal_at_risk"):
+            assert f.days_to_renewal <= P.RENEWAL_WINDOW_DAYS
+        if c.case_type in ("low_adoption", "renewal_at_risk"):
+            assert f.health_band == "Red"
+    n_collect = int((facts.overdue_90.fillna(0) > 0).sum())
+    assert (got.case_type == "collections").sum() == n_collect
