@@ -153,14 +153,26 @@ def read_sliding_users(spark: SparkSession, target: str, window_days: int = 7) -
 # Sessions by an inactivity gap
 
 
-def merge_intervals(df: DataFrame, key: str, gap_seconds: int) -> DataFrame:
-    """Merge (key, first_at, last_at, events) intervals that lie at most ``gap`` apart."""
-    w = Window.partitionBy(key).orderBy("first_at", "last_at")
+def _merge_runs(df: DataFrame, keys: list[str], gap_seconds: int) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy("first_at", "last_at")
     reach = F.max("last_at").over(w.rowsBetween(Window.unboundedPreceding, -1))
     new = F.when(reach.isNull() | (F.col("first_at") > F.timestamp_add("SECOND", F.lit(gap_seconds), reach)), 1).otherwise(0)
     d = df.withColumn("_new", new).withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return d.groupBy(key, "_run").agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"),
-                                      F.sum("events").alias("events")).drop("_run")
+    return d.groupBy(*keys, "_run").agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"),
+                                        F.sum("events").alias("events")).drop("_run")
+
+
+def merge_intervals(df: DataFrame, key: str, gap_seconds: int) -> DataFrame:
+    """Merge (key, first_at, last_at, events) intervals that lie at most ``gap`` apart.
+
+    Two passes keep a busy key from landing in one task: intervals are first merged within
+    (key, day of first_at) slices, in parallel across a key's days; the per-slice results, far
+    fewer rows, are then merged per key, which joins runs that cross midnight. Merging is
+    associative, so the two passes give the same intervals as one.
+    """
+    sliced = df.withColumn("_day", F.to_date("first_at"))
+    per_day = _merge_runs(sliced, [key, "_day"], gap_seconds).drop("_day")
+    return _merge_runs(per_day, [key], gap_seconds)
 
 
 def sessions_stream(events: DataFrame, target: str, checkpoint: str, gap_minutes: int = 30,
