@@ -1,5 +1,16 @@
 """Reusable DataFrame operators."""
 
+from fathom.operators.checks import (
+    check_accepted_values,
+    check_expression,
+    check_not_null,
+    check_orphans,
+    check_unique,
+    daily_volume,
+    freshness,
+    repeated_keys,
+    volume_outliers,
+)
 from fathom.operators.graph import min_reaching_label, shortest_paths_from, walk_pointers
 from fathom.operators.history import (
     batch_times,
@@ -10,11 +21,45 @@ from fathom.operators.history import (
     scd2_from_loads,
     upsert_latest,
 )
-from fathom.operators.joins import band_join
+from fathom.operators.joins import asof_join, band_join, match_by_fallback_keys
 from fathom.operators.ranking import distributed_rank
+from fathom.operators.sequence import lag_by_chunks
+from fathom.operators.snapshots import (
+    audit_columns,
+    blend_at_cutover,
+    build_dimension,
+    change_timestamp,
+    dedupe_with_multiplicity,
+    events_to_intervals,
+    evolve_schema,
+    fiscal_calendar,
+    golden_record,
+    history_to_spine,
+    mark_deleted,
+    retain_rolling_window,
+    snapshot_check,
+    snapshot_timestamp,
+    surrogate_key,
+    weekly_snapshot_dates,
+)
+from fathom.operators.telemetry_ops import (
+    audit_sensitive_access,
+    compute_counters,
+    event_outcomes,
+    event_parameters,
+    merge_metric_sources,
+    workload_efficiency,
+)
+from fathom.operators.windows import conditional_true_event, fill
 
 __all__ = [
-    "band_join", "batch_times", "collapse_islands", "compact_loads", "distributed_rank", "latest_per_key",
-    "min_reaching_label", "newest_batch_rows", "scd2_from_loads", "shortest_paths_from", "upsert_latest",
-    "walk_pointers",
+    "asof_join", "audit_columns", "audit_sensitive_access", "band_join", "batch_times", "blend_at_cutover",
+    "build_dimension", "change_timestamp", "check_accepted_values", "check_expression", "check_not_null",
+    "check_orphans", "check_unique", "collapse_islands", "compact_loads", "compute_counters",
+    "conditional_true_event", "daily_volume", "dedupe_with_multiplicity", "distributed_rank", "event_outcomes",
+    "event_parameters", "events_to_intervals", "evolve_schema", "fill", "fiscal_calendar", "freshness",
+    "golden_record", "history_to_spine", "lag_by_chunks", "latest_per_key", "mark_deleted", "match_by_fallback_keys",
+    "merge_metric_sources", "min_reaching_label", "newest_batch_rows", "repeated_keys", "retain_rolling_window",
+    "scd2_from_loads", "shortest_paths_from", "snapshot_check", "snapshot_timestamp", "surrogate_key",
+    "upsert_latest", "volume_outliers", "walk_pointers", "weekly_snapshot_dates", "workload_efficiency",
 ]
