@@ -117,7 +117,7 @@ def daily_counts_stream(events: DataFrame, target: str, checkpoint: str, buckets
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         counts = batch_clean(batch).groupBy(*COUNT_KEYS).agg(F.count(F.lit(1)).alias("events"))
-        merge_batch(counts, target, COUNT_KEYS, buckets, batch_id, add)
+        merge_batch(counts, target, COUNT_KEYS, buckets, batch_id, add, partition="event_date")
 
     run_available(events.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
 
@@ -137,7 +137,7 @@ def sliding_users_stream(events: DataFrame, target: str, checkpoint: str, window
         starts = F.sequence(F.date_sub(day, window_days - 1), day)
         sketches = (clean.select("domain_userid", F.explode(starts).alias("window_start"))
                          .groupBy("window_start").agg(F.hll_sketch_agg("domain_userid", HLL_LG_K).alias("sketch")))
-        merge_batch(sketches, target, ["window_start"], buckets, batch_id, union)
+        merge_batch(sketches, target, ["window_start"], buckets, batch_id, union, partition="window_start")
 
     run_available(events.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
 
