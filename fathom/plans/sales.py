@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from fathom.functions.columns import crm_id_18, url_param
 from fathom.operators.history import latest_per_key
 from fathom.operators.joins import band_join
-from fathom.plans.revenue import account_months
+from fathom.plans.accounts import crm_id_18_sql
+from fathom.plans.revenue import REVENUE_LIVE_SQL, account_months
 from fathom.sources.tables import read_table
 
 MONEY = "decimal(18,2)"
@@ -422,10 +423,10 @@ def account_feature_table(spark: SparkSession, base_dir: str, cutoff: dt.date =
 # Reference SQL (DuckDB)
 
 _STATES_SQL = """
-live AS (SELECT opportunity_id, stage_name, close_date, net_arr FROM opportunities WHERE NOT is_deleted),
+live_opps AS (SELECT opportunity_id, stage_name, close_date, net_arr FROM opportunities WHERE NOT is_deleted),
 h AS (SELECT * FROM opportunity_field_history
       WHERE field IN ('created', 'StageName', 'CloseDate', 'Net_ARR__c')
-        AND opportunity_id IN (SELECT opportunity_id FROM live)),
+        AND opportunity_id IN (SELECT opportunity_id FROM live_opps)),
 pt AS (SELECT opportunity_id, created_at AS valid_from,
               arg_min({'v': old_value}, history_id) FILTER (WHERE field = 'StageName') AS c_stage,
               arg_min({'v': old_value}, history_id) FILTER (WHERE field = 'CloseDate') AS c_close,
@@ -441,7 +442,7 @@ states AS (
          CASE WHEN n_stage IS NOT NULL THEN n_stage.v ELSE l.stage_name END AS stage_name,
          CASE WHEN n_close IS NOT NULL THEN TRY_CAST(n_close.v AS DATE) ELSE l.close_date END AS close_date,
          CASE WHEN n_arr IS NOT NULL THEN TRY_CAST(n_arr.v AS DECIMAL(18,2)) ELSE l.net_arr END AS net_arr
-  FROM nx JOIN live l USING (opportunity_id))
+  FROM nx JOIN live_opps l USING (opportunity_id))
 """
 
 OPPORTUNITY_STATE_HISTORY_SQL = "WITH " + _STATES_SQL + "SELECT * FROM states"
@@ -546,3 +547,26 @@ SELECT subscription_name, opportunity_id, CAST(dd AS INTEGER) AS day_distance FR
   SELECT *, row_number() OVER (PARTITION BY subscription_name ORDER BY dd, net_arr DESC NULLS LAST, opportunity_id) AS rn
   FROM c) WHERE rn = 1
 """
+
+_CUTOFF = FEATURE_CUTOFF
+_LAST_INSTANT = (dt.datetime.combine(_CUTOFF, dt.time()) - dt.timedelta(microseconds=1)).isoformat(sep=" ")
+_LABEL_MONTH = (FEATURE_CUTOFF + dt.timedelta(days=90)).replace(day=1)
+
+ACCOUNT_FEATURE_TABLE_SQL = "WITH " + REVENUE_LIVE_SQL + "," + _STATES_SQL + f""",
+now AS (SELECT account_id, arr FROM acct_month WHERE month = DATE '{_CUTOFF}' AND arr > 0),
+ago AS (SELECT account_id, arr AS a FROM acct_month WHERE month = DATE '{_CUTOFF.replace(year=_CUTOFF.year - 1)}'),
+lat AS (SELECT account_id, arr AS l FROM acct_month WHERE month = DATE '{_LABEL_MONTH}'),
+o AS (SELECT opportunity_id, {crm_id_18_sql("account_id")} AS account_id, created_date, close_date, is_won
+      FROM opportunities WHERE NOT is_deleted),
+openat AS (SELECT opportunity_id, net_arr FROM states
+           WHERE valid_from <= TIMESTAMP '{_LAST_INSTANT}' AND (valid_to IS NULL OR TIMESTAMP '{_LAST_INSTANT}' < valid_to)
+             AND stage_name NOT IN ('Closed Won', '8-Closed Lost', '9-Unqualified', '10-Duplicate')),
+pipe AS (SELECT o.account_id, sum(openat.net_arr) AS p FROM o JOIN openat USING (opportunity_id)
+         WHERE o.created_date < DATE '{_CUTOFF}' GROUP BY 1),
+won AS (SELECT account_id, count(*) AS w FROM o WHERE is_won AND close_date < DATE '{_CUTOFF}'
+          AND close_date >= DATE '{_CUTOFF}' - INTERVAL 365 DAY GROUP BY 1)
+SELECT now.account_id, now.arr, coalesce(a, 0) AS arr_12m_ago, coalesce(p, 0) AS open_pipeline,
+       coalesce(w, 0) AS won_last_365d, coalesce(l, 0) > now.arr AS label_expanded
+FROM now LEFT JOIN ago USING (account_id) LEFT JOIN lat USING (account_id) LEFT JOIN pipe USING (account_id)
+LEFT JOIN won USING (account_id)
+"""

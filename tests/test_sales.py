@@ -17,6 +17,7 @@ CASES = [
     (S.attribution_last_touch, S.ATTRIBUTION_LAST_TOUCH_SQL, ["opportunity_id"]),
     (S.campaign_dimension, S.CAMPAIGN_DIMENSION_SQL, ["utm_campaign"]),
     (S.map_subscription_opportunity, S.MAP_SUBSCRIPTION_OPPORTUNITY_SQL, ["subscription_name"]),
+    (S.account_feature_table, S.ACCOUNT_FEATURE_TABLE_SQL, ["account_id"]),
 ]
 
 
