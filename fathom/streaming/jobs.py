@@ -26,7 +26,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fathom.functions.columns import parse_tracker_time
 from fathom.operators.history import latest_per_key
-from fathom.plans.clickstream import EPOCH_DAY_END, classify_events
+from fathom.plans.clickstream import CLEAN_EVENTS_SQL, DAILY_USER_EVENTS_SQL, EPOCH_DAY_END, classify_events
 from fathom.plans.telemetry import flatten_numeric_leaves, is_monthly_metric
 from fathom.session import new_scratch_dir
 from fathom.sources.tables import SCHEMAS
@@ -339,3 +339,42 @@ def stream_correlate_logs(spark: SparkSession, base_dir: str, within_minutes: in
         F.col("event_at").alias("access_at"), "page_url")
     correlate_stream(downloads, accesses, f"{root}/out", f"{root}/checkpoint", within_minutes)
     return spark.read.parquet(f"{root}/out")
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the final result after all input is processed
+
+STREAM_INGEST_EVENTS_SQL = "WITH " + CLEAN_EVENTS_SQL + """,
+timed AS (SELECT *, CASE WHEN derived_at > TIMESTAMP '1970-01-01 23:59:59.999' THEN derived_at ELSE collector_at END
+                    AS event_at FROM parsed WHERE collector_at IS NOT NULL)
+SELECT event_id, event_at, collector_at, event_name, domain_userid FROM timed
+"""
+
+STREAM_DEDUPE_LATE_SQL = "WITH " + CLEAN_EVENTS_SQL + """,
+timed AS (SELECT *, CASE WHEN derived_at > TIMESTAMP '1970-01-01 23:59:59.999' THEN derived_at ELSE collector_at END
+                    AS event_at FROM parsed WHERE collector_at IS NOT NULL),
+on_time AS (SELECT * FROM timed WHERE collector_at <= event_at + INTERVAL 7 DAY)
+SELECT event_id, event_at, collector_at, event_name FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY collector_at, _uploaded_at, event_at, event_name) AS rn
+  FROM on_time) WHERE rn = 1
+"""
+
+STREAM_DAILY_COUNTS_SQL = DAILY_USER_EVENTS_SQL
+
+STREAM_SESSIONS_GAP_SQL = "WITH " + CLEAN_EVENTS_SQL + """,
+g AS (SELECT domain_userid, event_at,
+             CASE WHEN lag(event_at) OVER w IS NULL OR event_at - lag(event_at) OVER w > INTERVAL 30 MINUTE
+                  THEN 1 ELSE 0 END AS new_session
+      FROM clean WINDOW w AS (PARTITION BY domain_userid ORDER BY event_at)),
+s AS (SELECT *, sum(new_session) OVER (PARTITION BY domain_userid ORDER BY event_at ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT domain_userid, min(event_at) AS session_start, max(event_at) + INTERVAL 30 MINUTE AS session_end,
+       count(*) AS events
+FROM s GROUP BY domain_userid, sid
+"""
+
+STREAM_ACCOUNT_UPSERT_SQL = """
+SELECT account_id, account_name, sales_segment, is_deleted, last_modified_at, _uploaded_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY last_modified_at DESC, _uploaded_at DESC,
+                               account_name DESC, sales_segment DESC NULLS LAST, is_deleted DESC NULLS LAST) AS rn
+  FROM crm_account_loads) WHERE rn = 1
+"""

@@ -131,3 +131,19 @@ def test_replayed_batch_is_applied_once(spark, tmp_path):
     merge_batch(df, target, ["k"], 4, 1, add)
     merge_batch(df, target, ["k"], 4, 1, add)  # a replay of batch 1
     assert sorted(tuple(r) for r in read_target(spark, target).collect()) == [("a", 2), ("b", 4)]
+
+
+SQL_CASES = [
+    (J.stream_ingest_events, J.STREAM_INGEST_EVENTS_SQL, ["event_id", "event_at", "collector_at"]),
+    (J.stream_dedupe_late, J.STREAM_DEDUPE_LATE_SQL, ["event_id"]),
+    (J.stream_daily_counts, J.STREAM_DAILY_COUNTS_SQL, ["event_date", "domain_userid", "event_name"]),
+    (J.stream_sessions_gap, J.STREAM_SESSIONS_GAP_SQL, ["domain_userid", "session_start"]),
+    (J.stream_counter_delta, M.COUNTER_DELTAS_SQL, ["installation_id", "metric_path", "created_at"]),
+    (J.stream_account_upsert, J.STREAM_ACCOUNT_UPSERT_SQL, ["account_id"]),
+]
+
+
+@pytest.mark.parametrize("job,sql,keys", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
+def test_matches_reference_sql(spark, base, job, sql, keys):
+    from tests.compare import assert_matches_sql
+    assert_matches_sql(job(spark, base), sql, base, keys, tol=1e-9)
