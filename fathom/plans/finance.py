@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fathom.plans.revenue import live_recurring_charges, live_versions
+from fathom.plans.revenue import REVENUE_LIVE_SQL, live_recurring_charges, live_versions
 from fathom.sources.tables import read_table
 
 MONEY = "decimal(18,2)"
@@ -142,9 +142,8 @@ def billed_by_division(invoices: DataFrame, accounts: DataFrame) -> DataFrame:
 def schedule_lines(charges: DataFrame, versions: DataFrame) -> DataFrame:
     """Revenue schedule from live recurring charges: each service month's MRR is scheduled when
     its subscription version was created and recognised in that month."""
-    lv = live_versions(versions).select("subscription_id")
     created = versions.select("subscription_id", F.trunc("created_at", "month").alias("created_period"))
-    live = live_recurring_charges(charges, versions).join(lv, "subscription_id").join(created, "subscription_id")
+    live = live_recurring_charges(charges, versions).join(created, "subscription_id")
     first = F.trunc("effective_start_date", "month")
     last = F.when(F.col("effective_end_date").isNull(), F.add_months(first, 11)).otherwise(
         F.add_months(F.trunc("effective_end_date", "month"), -1))
@@ -181,3 +180,40 @@ def revenue_schedule_waterfall(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scheduled recurring revenue by period known and period recognised."""
     return schedule_waterfall(schedule_lines(read_table(spark, base_dir, "rate_plan_charges"),
                                              read_table(spark, base_dir, "subscription_versions")))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB)
+
+_MONTHS_BETWEEN_SQL = ("((year(e) - year(s)) * 12 + (month(e) - month(s)) + CASE WHEN day(e) = day(s) OR "
+                       "(e = last_day(e) AND s = last_day(s)) THEN 0 ELSE (day(e) - day(s)) / 31.0 END)")
+
+AMORTIZE_ADJUSTMENTS_SQL = f"""
+WITH lv AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY subscription_name ORDER BY version DESC,
+                                                        subscription_id DESC) AS rn
+                           FROM subscription_versions WHERE NOT is_deleted) WHERE rn = 1 AND term_end_date IS NOT NULL),
+memos AS (SELECT i.invoice_id, i.account_id, i.subscription_name, i.currency, i.amount,
+                 greatest(i.invoice_date, lv.term_start_date) AS s, lv.term_end_date AS e
+          FROM invoices i JOIN lv USING (subscription_name) WHERE i.status = 'Posted' AND i.amount < 0),
+m AS (SELECT *, CAST(greatest(round({_MONTHS_BETWEEN_SQL}), 1) AS INTEGER) AS n FROM memos)
+SELECT invoice_id, account_id, subscription_name, currency,
+       CAST(date_trunc('month', s) + to_months(CAST(i AS INTEGER)) AS DATE) AS month, n AS service_months,
+       amount / n AS mrr
+FROM m, range(n) t(i)
+"""
+
+REVENUE_SCHEDULE_WATERFALL_SQL = "WITH " + REVENUE_LIVE_SQL + """,
+lines AS (SELECT c.currency, CAST(date_trunc('month', v.created_at) AS DATE) AS created_period, c.mrr,
+                 CAST(date_trunc('month', c.effective_start_date) AS TIMESTAMP) AS f,
+                 CASE WHEN c.effective_end_date IS NULL
+                      THEN CAST(date_trunc('month', c.effective_start_date) AS TIMESTAMP) + INTERVAL 11 MONTH
+                      ELSE CAST(date_trunc('month', c.effective_end_date) AS TIMESTAMP) - INTERVAL 1 MONTH END AS l
+          FROM live_charges c JOIN subscription_versions v USING (subscription_id)),
+rec AS (SELECT currency, created_period, mrr, CAST(r AS DATE) AS recognition_period
+        FROM lines, unnest(generate_series(f, l, INTERVAL 1 MONTH)) u(r) WHERE f <= l),
+summed AS (SELECT currency, created_period, recognition_period, sum(mrr) AS amount FROM rec GROUP BY ALL),
+spread AS (SELECT currency, recognition_period, amount, CAST(a AS DATE) AS as_of_period
+           FROM summed, unnest(generate_series(CAST(least(created_period, recognition_period) AS TIMESTAMP),
+                                               CAST(recognition_period AS TIMESTAMP), INTERVAL 1 MONTH)) u(a))
+SELECT as_of_period, recognition_period, currency, sum(amount) AS scheduled_amount FROM spread GROUP BY ALL
+"""

@@ -475,3 +475,28 @@ def account_follow_up_cases(spark: SparkSession, base_dir: str, as_of: dt.date =
     rules = [("renewal_at_risk", soon & red, 1), ("collections", F.col("overdue_90") > 0, 2),
              ("renewal_outreach", soon, 3), ("low_adoption", red, 4)]
     return trigger_cases(facts, rules, "account_id", "owner_email")
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB)
+
+NAMESPACE_ONBOARDING_SQL = """
+WITH v AS (SELECT *, lower(trim(plan_name)) AS plan FROM namespace_versions),
+per AS (SELECT namespace_id, min(created_at) AS created_at,
+               min(valid_from) FILTER (WHERE plan = 'trial') AS first_trial_at,
+               min(valid_from) FILTER (WHERE plan IS NOT NULL AND plan NOT IN ('free', 'trial')) AS first_paid_at
+        FROM v GROUP BY 1)
+SELECT *, CAST(CAST(first_trial_at AS DATE) - CAST(created_at AS DATE) AS INTEGER) AS days_to_trial,
+       CAST(CAST(first_paid_at AS DATE) - CAST(created_at AS DATE) AS INTEGER) AS days_to_paid
+FROM per
+"""
+
+TICKET_CYCLE_TIME_SQL = """
+WITH t AS (SELECT ticket_id, min(created_at) AS created_at,
+                  min(created_at) FILTER (WHERE event_type = 'Comment' AND author_role = 'agent' AND is_public) AS r,
+                  min(created_at) FILTER (WHERE field_name = 'status' AND value IN ('solved', 'closed')) AS solved_at
+           FROM ticket_audits GROUP BY 1)
+SELECT ticket_id, created_at, CAST(floor((epoch_us(r) - epoch_us(created_at)) / 60000000) AS BIGINT) AS minutes_to_reply,
+       solved_at, floor((epoch_us(solved_at) - epoch_us(created_at)) / 1000000) / 3600.0 AS hours_to_solve
+FROM t
+"""

@@ -1,5 +1,7 @@
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from fathom.plans import finance as FN
@@ -92,3 +94,15 @@ def test_rules_most_specific_wins(spark):
                                   "project string, service string, sku string, target string, pct double")
     out = {(r.cost_id, r.target): r.allocated_cost for r in O.allocate_by_rules(costs, rules, ["project", "service", "sku"]).collect()}
     assert out == {("c1", "a"): 6.0, ("c1", "b"): 4.0, ("c2", "t_s2"): 5.0, ("c3", "t_p1"): 1.0}
+
+
+@pytest.mark.parametrize("job,sql,keys", [
+    (FN.amortize_adjustments, FN.AMORTIZE_ADJUSTMENTS_SQL, ["invoice_id", "month"]),
+    (FN.revenue_schedule_waterfall, FN.REVENUE_SCHEDULE_WATERFALL_SQL, ["as_of_period", "recognition_period", "currency"]),
+], ids=["amortize_adjustments", "revenue_schedule_waterfall"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_finance_matches_reference_sql(spark, job, sql, keys, scale):
+    import os
+    from tests.compare import assert_matches_sql
+    base = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_matches_sql(job(spark, base), sql, base, keys)

@@ -154,3 +154,15 @@ def test_follow_up_cases_follow_their_rules(spark, sf001):
             assert f.health_band == "Red"
     n_collect = int((facts.overdue_90.fillna(0) > 0).sum())
     assert (got.case_type == "collections").sum() == n_collect
+
+
+@pytest.mark.parametrize("job,sql,keys", [
+    (P.namespace_onboarding, P.NAMESPACE_ONBOARDING_SQL, ["namespace_id"]),
+    (P.ticket_cycle_time, P.TICKET_CYCLE_TIME_SQL, ["ticket_id"]),
+], ids=["namespace_onboarding", "ticket_cycle_time"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_matches_reference_sql(spark, job, sql, keys, scale):
+    import os
+    from tests.compare import assert_matches_sql
+    base = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_matches_sql(job(spark, base), sql, base, keys, tol=1e-6)
