@@ -18,11 +18,11 @@ from fathom.operators.history import latest_per_key
 from fathom.operators.joins import asof_join
 from fathom.operators.telemetry_ops import compute_counters
 from fathom.plans.accounts import current_accounts
-from fathom.plans.clickstream import clean_events, with_context_columns
+from fathom.plans.clickstream import CLEAN_EVENTS_SQL, clean_events, with_context_columns
 from fathom.plans.receivables import aging
 from fathom.plans.revenue import AS_OF, live_recurring_charges, renewable_arr
-from fathom.plans.sales import CLOSED_STAGES, WON_STAGE, stage_entries
-from fathom.plans.support import first_reply_sla
+from fathom.plans.sales import CLOSED_STAGES, ENTRIES_SQL, WON_STAGE, stage_entries
+from fathom.plans.support import SLA_SQL_BODY, first_reply_sla
 from fathom.plans.telemetry import account_health, distinct_pings, match_installations, ping_metrics
 from fathom.sources.tables import SCHEMAS, read_table
 
@@ -500,3 +500,32 @@ SELECT ticket_id, created_at, CAST(floor((epoch_us(r) - epoch_us(created_at)) /
        solved_at, floor((epoch_us(solved_at) - epoch_us(created_at)) / 1000000) / 3600.0 AS hours_to_solve
 FROM t
 """
+
+_METRIC_CASES_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS metric, * FROM clean WHERE event_name = '{event}'"
+    + (f" AND regexp_matches(page_url, '{pattern}')" if pattern else "")
+    for name, event, pattern in EVENT_METRICS)
+
+EVENT_METRIC_COUNTS_SQL = "WITH " + CLEAN_EVENTS_SQL + f""",
+tagged AS ({_METRIC_CASES_SQL}),
+monthly AS (SELECT metric, CAST(date_trunc('month', event_date) AS DATE) AS month, count(*) AS monthly_count,
+                   count(DISTINCT domain_userid) AS monthly_users FROM tagged GROUP BY ALL)
+SELECT *, sum(monthly_count) OVER (PARTITION BY metric ORDER BY month ROWS UNBOUNDED PRECEDING) AS cumulative_count
+FROM monthly
+"""
+
+OPPORTUNITY_STAGE_FUNNEL_SQL = "WITH " + ENTRIES_SQL + """,
+e AS (SELECT *, lead(stage_name) OVER w AS next_stage, lead(entered_at) OVER w AS next_at FROM entries
+      WINDOW w AS (PARTITION BY opportunity_id ORDER BY entered_at, stage_name))
+SELECT e.opportunity_id, e.stage_name, e.entered_at, e.next_stage,
+       CAST(CAST(next_at AS DATE) - CAST(entered_at AS DATE) AS INTEGER) AS days_in_stage,
+       e.next_stage IS NULL AND coalesce(o.is_closed AND NOT o.is_won, false) AND e.stage_name <> 'Closed Won' AS is_drop_out
+FROM e LEFT JOIN opportunities o USING (opportunity_id)
+"""
+
+SLA_ROLLING_3M_SQL = "WITH " + SLA_SQL_BODY + """,
+s AS (SELECT CAST(date_trunc('month', created_at) AS DATE) AS month, sum(CAST(sla_met AS INTEGER)) AS met, count(*) AS n
+      FROM sla WHERE sla_met IS NOT NULL GROUP BY 1)
+SELECT month, met, n, CAST(sum(met) OVER w AS DOUBLE) / sum(n) OVER w AS ratio FROM s
+WINDOW w AS (ORDER BY year(month) * 12 + month(month) RANGE BETWEEN 2 PRECEDING AND CURRENT ROW)
+"""

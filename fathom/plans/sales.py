@@ -447,7 +447,7 @@ states AS (
 
 OPPORTUNITY_STATE_HISTORY_SQL = "WITH " + _STATES_SQL + "SELECT * FROM states"
 
-_ENTRIES_SQL = """
+ENTRIES_SQL = """
 sr AS (SELECT * FROM opportunity_field_history WHERE field = 'StageName'),
 fc AS (SELECT opportunity_id, arg_min({'t': created_at, 'v': old_value}, (created_at, history_id)) AS f
        FROM sr GROUP BY 1),
@@ -460,9 +460,9 @@ entries AS (
     WHERE fc.f.v IS NOT NULL) GROUP BY ALL)
 """
 
-STAGE_ENTRY_DATES_SQL = "WITH " + _ENTRIES_SQL + "SELECT * FROM entries"
+STAGE_ENTRY_DATES_SQL = "WITH " + ENTRIES_SQL + "SELECT * FROM entries"
 
-LEAD_FUNNEL_VELOCITY_SQL = "WITH " + _ENTRIES_SQL + """,
+LEAD_FUNNEL_VELOCITY_SQL = "WITH " + ENTRIES_SQL + """,
 ft AS (SELECT opportunity_id, min(touchpoint_at) AS first_touch_at FROM touchpoints
        WHERE opportunity_id IS NOT NULL GROUP BY 1),
 acc AS (SELECT opportunity_id, entered_at AS accepted_at FROM entries WHERE stage_name = '1-Discovery')

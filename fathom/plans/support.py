@@ -109,22 +109,24 @@ def open_ticket_backlog(spark: SparkSession, base_dir: str, as_of: dt.date = BAC
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB)
 
-TICKET_SLA_COMPLIANCE_SQL = """
-WITH t AS (SELECT ticket_id, min(created_at) AS created_at,
-                  min(created_at) FILTER (WHERE event_type = 'Comment' AND author_role = 'agent' AND is_public)
-                    AS first_reply_at
-           FROM ticket_audits GROUP BY 1),
+SLA_SQL_BODY = """
+t AS (SELECT ticket_id, min(created_at) AS created_at,
+             min(created_at) FILTER (WHERE event_type = 'Comment' AND author_role = 'agent' AND is_public)
+               AS first_reply_at
+      FROM ticket_audits GROUP BY 1),
 p AS (SELECT t.ticket_id, arg_max({'v': a.value}, (a.created_at, a.audit_event_id)).v AS priority
       FROM t JOIN ticket_audits a ON a.ticket_id = t.ticket_id AND a.field_name = 'priority'
        AND a.created_at <= t.first_reply_at GROUP BY 1),
 m AS (SELECT t.*, p.priority,
              CAST(floor((epoch_us(first_reply_at) - epoch_us(created_at)) / 60000000) AS BIGINT) AS minutes_to_reply
-      FROM t LEFT JOIN p USING (ticket_id))
-SELECT *, minutes_to_reply <= CASE priority WHEN 'urgent' THEN 30 WHEN 'high' THEN 240 WHEN 'normal' THEN 480
-                                             WHEN 'low' THEN 1440 END AS sla_met
-FROM m
+      FROM t LEFT JOIN p USING (ticket_id)),
+sla AS (SELECT *, minutes_to_reply <= CASE priority WHEN 'urgent' THEN 30 WHEN 'high' THEN 240 WHEN 'normal' THEN 480
+                                                     WHEN 'low' THEN 1440 END AS sla_met
+        FROM m)
 """
 
+TICKET_SLA_COMPLIANCE_SQL = "WITH " + SLA_SQL_BODY + "SELECT * FROM sla"
+
 OPEN_TICKET_BACKLOG_SQL = f"""
 WITH t AS (SELECT ticket_id, CAST(min(created_at) AS DATE) AS c FROM ticket_audits GROUP BY 1),
 days AS (SELECT CAST(d AS DATE) AS day FROM unnest(generate_series(

@@ -166,3 +166,16 @@ def test_matches_reference_sql(spark, job, sql, keys, scale):
     from tests.compare import assert_matches_sql
     base = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_matches_sql(job(spark, base), sql, base, keys, tol=1e-6)
+
+
+@pytest.mark.parametrize("job,sql,keys", [
+    (P.event_metric_counts, P.EVENT_METRIC_COUNTS_SQL, ["metric", "month"]),
+    (P.opportunity_stage_funnel, P.OPPORTUNITY_STAGE_FUNNEL_SQL, ["opportunity_id", "stage_name"]),
+    (P.sla_rolling_3m, P.SLA_ROLLING_3M_SQL, ["month"]),
+], ids=["event_metric_counts", "opportunity_stage_funnel", "sla_rolling_3m"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_more_reference_sql(spark, job, sql, keys, scale):
+    import os
+    from tests.compare import assert_matches_sql
+    base = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_matches_sql(job(spark, base), sql, base, keys, tol=1e-6)
