@@ -570,3 +570,31 @@ SELECT now.account_id, now.arr, coalesce(a, 0) AS arr_12m_ago, coalesce(p, 0) AS
 FROM now LEFT JOIN ago USING (account_id) LEFT JOIN lat USING (account_id) LEFT JOIN pipe USING (account_id)
 LEFT JOIN won USING (account_id)
 """
+
+_Q0 = QUARTER_START
+_Q1 = (QUARTER_START.replace(day=1) + dt.timedelta(days=95)).replace(day=1)
+_Q_END = (dt.datetime.combine(_Q1, dt.time()) - dt.timedelta(microseconds=1)).isoformat(sep=" ")
+_CLOSED_SQL = ", ".join(f"'{x}'" for x in CLOSED_STAGES)
+
+OPPORTUNITY_QUARTER_WATERFALL_SQL = "WITH " + _STATES_SQL + f""",
+s AS (SELECT opportunity_id, coalesce(stage_name NOT IN ({_CLOSED_SQL}) AND close_date >= DATE '{_Q0}'
+                                      AND close_date < DATE '{_Q1}', false) AS s_in, net_arr AS s_arr
+      FROM states WHERE valid_from <= TIMESTAMP '{_Q0}' AND (valid_to IS NULL OR TIMESTAMP '{_Q0}' < valid_to)),
+e AS (SELECT opportunity_id, coalesce(stage_name NOT IN ({_CLOSED_SQL}) AND close_date >= DATE '{_Q0}'
+                                      AND close_date < DATE '{_Q1}', false) AS e_in, net_arr AS e_arr,
+             CASE WHEN stage_name = 'Closed Won' THEN 'won' WHEN stage_name IN ({_CLOSED_SQL}) THEN 'lost' END AS closed_as
+      FROM states WHERE valid_from <= TIMESTAMP '{_Q_END}' AND (valid_to IS NULL OR TIMESTAMP '{_Q_END}' < valid_to)),
+c AS (SELECT opportunity_id, created_date >= DATE '{_Q0}' AND created_date < DATE '{_Q1}' AS created
+      FROM opportunities WHERE NOT is_deleted),
+j AS (SELECT c.opportunity_id, c.created, coalesce(s.s_in, false) AS s_in, s.s_arr, coalesce(e.e_in, false) AS e_in,
+             e.e_arr, e.closed_as
+      FROM c LEFT JOIN s USING (opportunity_id) LEFT JOIN e USING (opportunity_id)),
+f AS (SELECT *, NOT s_in AND created AS entered, NOT s_in AND NOT created AND e_in AS pulled,
+             CASE WHEN NOT e_in THEN coalesce(closed_as, 'slipped') END AS exit_as FROM j)
+SELECT opportunity_id, 'start' AS movement, s_arr AS net_arr, CAST(NULL AS DECIMAL(18,2)) AS value_change FROM f WHERE s_in
+UNION ALL SELECT opportunity_id, 'created', e_arr, NULL FROM f WHERE entered
+UNION ALL SELECT opportunity_id, 'pulled_in', e_arr, NULL FROM f WHERE pulled
+UNION ALL SELECT opportunity_id, exit_as, CASE WHEN s_in THEN s_arr ELSE e_arr END, NULL FROM f
+          WHERE (s_in OR entered OR pulled) AND exit_as IS NOT NULL
+UNION ALL SELECT opportunity_id, 'end', e_arr, CASE WHEN s_in THEN e_arr - s_arr END FROM f WHERE e_in
+"""

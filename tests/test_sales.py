@@ -18,6 +18,7 @@ CASES = [
     (S.campaign_dimension, S.CAMPAIGN_DIMENSION_SQL, ["utm_campaign"]),
     (S.map_subscription_opportunity, S.MAP_SUBSCRIPTION_OPPORTUNITY_SQL, ["subscription_name"]),
     (S.account_feature_table, S.ACCOUNT_FEATURE_TABLE_SQL, ["account_id"]),
+    (S.opportunity_quarter_waterfall, S.OPPORTUNITY_QUARTER_WATERFALL_SQL, ["opportunity_id", "movement"]),
 ]
 
 
