@@ -8,13 +8,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: ANSI semantics, UTC wall clock, adaptive execution with
-# skew-join splitting and partition coalescing.
+# skew-join splitting and partition coalescing, and size-checked broadcasts.
 DEFAULT_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Joins without a hint broadcast a side only when its size is known to be small: estimated
+    # at planning time, measured at run time by adaptive execution. Larger sides shuffle.
+    "spark.sql.autoBroadcastJoinThreshold": "10MB",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
