@@ -154,8 +154,9 @@ def pseudonymize_emails(loads: DataFrame, salt: str = DEFAULT_SALT) -> tuple[Dat
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` (replacing it) and return the written table."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as Parquet at a new ``path`` (an existing one is refused, never replaced) and
+    return the written table."""
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

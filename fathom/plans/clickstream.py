@@ -59,23 +59,24 @@ def clean_events(raw: DataFrame) -> DataFrame:
 
 
 def ingest_events(raw: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Write clean events partitioned by ``event_date`` and quarantined rows with their reason.
+    """Write clean events partitioned by ``event_date`` and quarantined rows with their reason, to
+    new paths (existing ones are refused, never replaced).
 
-    The classified rows are written once to a staging table so the window count runs once for
+    The classified rows are written once to a staging table so the repeated-id test runs once for
     both outputs; clean rows are range-partitioned on (date, id) before the partitioned write, so
     each task writes one contiguous slice of days instead of a file for every day it touches.
     """
     spark = raw.sparkSession
     staged_path = new_scratch_dir(spark, "ingest-staged")
     classify_events(raw).select(*RAW_COLUMNS, "collector_at", "event_at", "event_date", "reason") \
-        .write.mode("overwrite").parquet(staged_path)
+        .write.mode("errorifexists").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     clean = staged.filter(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (clean.repartitionByRange(n, "event_date", "event_id")
-          .write.mode("overwrite").partitionBy("event_date").parquet(clean_path))
+          .write.mode("errorifexists").partitionBy("event_date").parquet(clean_path))
     staged.filter(F.col("reason").isNotNull()).select(*RAW_COLUMNS, "reason") \
-        .write.mode("overwrite").parquet(quarantine_path)
+        .write.mode("errorifexists").parquet(quarantine_path)
     return spark.read.parquet(clean_path).select(*CLEAN_COLUMNS)
 
 
@@ -287,7 +288,7 @@ def export_window_csv(events: DataFrame, start: str, end: str, path: str,
     """Write events with ``start <= event_at <= end`` as headed CSV files and read them back."""
     window = events.filter(F.col("event_at").between(F.lit(start).cast("timestamp_ntz"),
                                                      F.lit(end).cast("timestamp_ntz")))
-    (window.select(*EXPORT_COLUMNS).write.mode("overwrite").options(**CSV_OPTIONS)
+    (window.select(*EXPORT_COLUMNS).write.mode("errorifexists").options(**CSV_OPTIONS)
            .option("maxRecordsPerFile", max_rows_per_file).csv(path))
     return events.sparkSession.read.schema(EXPORT_SCHEMA).options(**CSV_OPTIONS).csv(path)
 
@@ -365,7 +366,7 @@ def incremental_event_lookback(spark: SparkSession, base_dir: str, new_batch_fro
     new = events.filter(F.col("_uploaded_at") >= cut)
     target_path = new_scratch_dir(spark, "daily-event-counts")
     (day_event_counts(old).select("event_name", "events", "users", "event_date")
-        .write.mode("overwrite").partitionBy("event_date").parquet(target_path))
+        .write.mode("errorifexists").partitionBy("event_date").parquet(target_path))
     return refresh_day_counts(target_path, events, new, lookback_days)
 
 

@@ -93,8 +93,8 @@ def erase_and_rewrite(events: DataFrame, requests: DataFrame, table_path: str,
     """Write the table without erased rows and the per-request report; return both as written."""
     spark = events.sparkSession
     remaining, report = erase_by_email_hash(events, requests)
-    remaining.write.mode("overwrite").parquet(table_path)
-    report.write.mode("overwrite").parquet(report_path)
+    remaining.write.mode("errorifexists").parquet(table_path)
+    report.write.mode("errorifexists").parquet(report_path)
     return spark.read.parquet(table_path), spark.read.parquet(report_path)
 
 

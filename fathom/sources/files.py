@@ -101,10 +101,11 @@ def stack_dated_copies(copies: dict[tuple[str, dt.date], DataFrame]) -> DataFram
 
 def export_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], fmt: str = "parquet",
                        max_rows_per_file: int = 1_000_000) -> None:
-    """Bulk export partitioned by ``partition_cols``; rows are range-partitioned on those columns
-    first so each task writes few partitions, and files are capped at ``max_rows_per_file``."""
+    """Bulk export to a new ``path`` partitioned by ``partition_cols``; rows are range-partitioned
+    on those columns first so each task writes few partitions, and files are capped at
+    ``max_rows_per_file``. An existing path is refused rather than replaced."""
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (df.repartitionByRange(n, *partition_cols).write.mode("overwrite").format(fmt)
+    (df.repartitionByRange(n, *partition_cols).write.mode("errorifexists").format(fmt)
        .option("maxRecordsPerFile", max_rows_per_file).partitionBy(*partition_cols).save(path))
 
 
