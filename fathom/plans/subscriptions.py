@@ -67,10 +67,13 @@ def lineage(versions: DataFrame) -> DataFrame:
     starts = nodes.join(edges.select(F.col("dst").alias("node")), "node", "left_anti").select(
         F.col("node").alias("root"))
     from_starts = shortest_paths_from(starts, edges)
-    unreached = nodes.join(from_starts.select("node"), "node", "left_anti")
-    labels = min_reaching_label(unreached, edges).filter(F.col("label").isNotNull())
+    unreached = nodes.join(from_starts.select("node"), "node", "left_anti").checkpoint()
+    # Every predecessor of an unreached name is unreached too, so the cycle search needs only the
+    # edges leaving unreached names (none at all when every name hangs below a start).
+    cycle_edges = edges.join(unreached.select(F.col("node").alias("src")), "src", "left_semi")
+    labels = min_reaching_label(unreached, cycle_edges).filter(F.col("label").isNotNull())
     roots = labels.select(F.col("label").alias("root")).distinct()
-    from_cycles = (shortest_paths_from(roots, edges)
+    from_cycles = (shortest_paths_from(roots, cycle_edges)
                    .join(labels.select("node", F.col("label").alias("root")), ["root", "node"]))
     paths = from_starts.unionByName(from_cycles)
     return paths.select(F.col("node").alias("subscription_name"), F.col("root").alias("ultimate_parent"),
