@@ -131,7 +131,8 @@ def _deal_touches(touches: DataFrame, opps: DataFrame) -> DataFrame:
 
 
 def linear_attribution(touches: DataFrame, opps: DataFrame) -> DataFrame:
-    """weight = deals of the touch / distinct touches of the deal (the source system's definition)."""
+    """weight = deals of the touch / distinct touches of the deal, the marketing team's long-standing
+    definition, so one deal's weights need not sum to 1."""
     t = _deal_touches(touches, opps)
     deals_per_touch = t.groupBy("touchpoint_id").agg(F.count_distinct("opportunity_id").alias("_deals"))
     touches_per_deal = t.groupBy("opportunity_id").agg(F.count_distinct("touchpoint_id").alias("_touches"))
