@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fathom.operators.history import latest_per_key
+from fathom.operators.sequence import lag_by_chunks
 
 OPEN = "valid_to"
 
@@ -99,11 +100,19 @@ def history_to_spine(history: DataFrame, key: str, grain: str, start: Column, en
 
 def events_to_intervals(events: DataFrame, key: str, ts: str, tail: str | None = None) -> DataFrame:
     """Each event is valid from its time until the key's next event; the last one stays open, or
-    ends ``tail`` (an interval such as '7 days') after its own time."""
-    w = Window.partitionBy(key).orderBy(ts)
-    nxt = F.lead(ts).over(w)
+    ends ``tail`` (an interval such as '7 days') after its own time.
+
+    The next event is found as the previous row in reversed time order with the month-chunked
+    lookup, so a key with a very long event history is spread over its months.
+    """
+    rev = events.withColumn("_rev", -F.unix_micros(F.col(ts).cast("timestamp"))) \
+                .withColumn("_nxt_src", F.col(ts))
+    chunk = -(F.year(ts) * 12 + F.month(ts))
+    looked = lag_by_chunks(rev, [key], ["_rev"], ["_nxt_src"], chunk, prefix="_next_")
     last_end = F.lit(None).cast(events.schema[ts].dataType) if tail is None else F.col(ts) + F.expr(f"interval {tail}")
-    return events.withColumn("valid_from", F.col(ts)).withColumn("valid_to", F.coalesce(nxt, last_end))
+    return (looked.withColumn("valid_from", F.col(ts))
+                  .withColumn("valid_to", F.coalesce(F.col("_next__nxt_src"), last_end))
+                  .drop("_rev", "_nxt_src", "_next__nxt_src", "has_previous"))
 
 
 def retain_rolling_window(df: DataFrame, ts: str, period: str, n: int, as_of: Column) -> DataFrame:

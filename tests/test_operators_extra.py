@@ -172,3 +172,17 @@ def test_asof_join_matches_brute_force(spark, sf001):
         assert g[k] in set(c[c.mark_at == c.mark_at.max()].mark_id)
     tol = asof_join(events, marks, ["domain_userid"], "event_at", "mark_at", ["mark_id", "mark_at"], tolerance_seconds=60)
     assert tol.filter(F.timestamp_diff("SECOND", F.col("mark_at"), F.col("event_at")) > 60).count() == 0
+
+
+def test_events_to_intervals_on_pings(spark, sf001):
+    from fathom.plans.telemetry import distinct_pings
+    from fathom.sources.tables import read_table
+
+    p = distinct_pings(read_table(spark, sf001, "pings")).select("installation_id", "created_at")
+    got = sorted((r.installation_id, r.valid_from, r.valid_to) for r in S.events_to_intervals(p, "installation_id", "created_at").collect())
+    pdf = p.toPandas().sort_values(["installation_id", "created_at"])
+    want = []
+    for inst, g in pdf.groupby("installation_id"):
+        times = [t.to_pydatetime() for t in g.created_at]
+        want += [(inst, t, times[i + 1] if i + 1 < len(times) else None) for i, t in enumerate(times)]
+    assert sorted(got, key=repr) == sorted(want, key=repr) and len(got) > 0
