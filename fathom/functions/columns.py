@@ -173,3 +173,9 @@ def slug(col: Column | str) -> Column:
     """Lower-case slug for matching names across systems: runs of non-alphanumerics become '-'."""
     c = F.col(col) if isinstance(col, str) else col
     return F.regexp_replace(F.regexp_replace(F.lower(F.trim(c)), r"[^a-z0-9]+", "-"), r"^-|-$", "")
+
+
+def ntz_micros(col: Column | str) -> Column:
+    """Microseconds of a naive timestamp since 1970-01-01 00:00, independent of the session zone."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fathom.functions.columns import ntz_micros
 from fathom.operators.history import latest_per_key
 from fathom.operators.sequence import lag_by_chunks
 
@@ -105,7 +106,7 @@ def events_to_intervals(events: DataFrame, key: str, ts: str, tail: str | None =
     The next event is found as the previous row in reversed time order with the month-chunked
     lookup, so a key with a very long event history is spread over its months.
     """
-    rev = events.withColumn("_rev", -F.unix_micros(F.col(ts).cast("timestamp"))) \
+    rev = events.withColumn("_rev", -ntz_micros(F.col(ts).cast("timestamp_ntz"))) \
                 .withColumn("_nxt_src", F.col(ts))
     chunk = -(F.year(ts) * 12 + F.month(ts))
     looked = lag_by_chunks(rev, [key], ["_rev"], ["_nxt_src"], chunk, prefix="_next_")
@@ -230,6 +231,6 @@ def golden_record(sources: DataFrame, key: str, fields: Sequence[str], precedenc
     """Merge records of one entity from several systems field by field: each field takes the
     value of the highest-precedence system (lowest number) that has it, newest first within a
     system. ``sources`` is the union of the systems' rows with ``precedence`` and ``recency``."""
-    aggs = [F.min(F.when(F.col(f).isNotNull(), F.struct(F.col(precedence), (-F.unix_micros(
-        F.col(recency).cast("timestamp"))).alias("_r"), F.col(f).alias("v")))).alias(f) for f in fields]
+    aggs = [F.min(F.when(F.col(f).isNotNull(), F.struct(F.col(precedence), (-ntz_micros(
+        F.col(recency).cast("timestamp_ntz"))).alias("_r"), F.col(f).alias("v")))).alias(f) for f in fields]
     return sources.groupBy(key).agg(*aggs).select(key, *[F.col(f"{f}.v").alias(f) for f in fields])

@@ -12,6 +12,8 @@ reason.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -361,7 +363,9 @@ def incremental_event_lookback(spark: SparkSession, base_dir: str, new_batch_fro
     """Daily counts built from events uploaded before ``new_batch_from``, then refreshed for the
     days the later batch touches within the lookback; other days keep their earlier counts."""
     events = clean_events(_raw(spark, base_dir))
-    cut = F.unix_micros(F.to_timestamp(F.lit(new_batch_from))) / F.lit(1_000_000.0)
+    # Upload times are epoch seconds; the cut-over is a UTC wall-clock time, converted here without
+    # the session time zone.
+    cut = F.lit(dt.datetime.fromisoformat(new_batch_from).replace(tzinfo=dt.timezone.utc).timestamp())
     old = events.filter(F.col("_uploaded_at") < cut)
     new = events.filter(F.col("_uploaded_at") >= cut)
     target_path = new_scratch_dir(spark, "daily-event-counts")
