@@ -112,14 +112,16 @@ def with_context_columns(events: DataFrame) -> DataFrame:
     """
     parsed = F.from_json("contexts", CONTEXTS_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
     ok = F.col("contexts").isNotNull() & F.col("_p").isNotNull() & F.col("_p._corrupt").isNull()
+    # Each entity's kind is extracted once; the routed columns then compare plain strings.
+    kinds = F.transform(F.col("_p.data"), lambda e: F.struct(_entity_kind(e["schema"]).alias("k"), e["data"].alias("d")))
 
     def first(kind: str) -> Column:
-        return F.get(F.filter(F.col("_p.data"), lambda e: _entity_kind(e["schema"]) == kind), 0)["data"]
+        return F.get(F.filter(F.col("_k"), lambda e: e["k"] == kind), 0)["d"]
 
     def routed(kind: str, key: str) -> Column:
         return F.when(ok, first(kind)[key])
 
-    return (events.withColumn("_p", parsed)
+    return (events.withColumn("_p", parsed).withColumn("_k", kinds)
                   .withColumn("web_page_id", routed("web_page", "id"))
                   .withColumn("experiment_name", routed("experiment", "experiment"))
                   .withColumn("experiment_variant", routed("experiment", "variant"))
@@ -127,7 +129,7 @@ def with_context_columns(events: DataFrame) -> DataFrame:
                   .withColumn("plan_name", routed("namespace", "plan"))
                   .withColumn("is_trial", routed("namespace", "is_trial").try_cast(T.BooleanType()))
                   .withColumn("context_error", ~ok)
-                  .drop("_p"))
+                  .drop("_p", "_k"))
 
 
 def flatten_contexts(events: DataFrame) -> DataFrame:
