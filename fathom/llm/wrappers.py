@@ -107,14 +107,20 @@ def _flag(optional: bool, repeated: bool) -> str:
     return "*" if optional and repeated else "?" if optional else "+" if repeated else "1"
 
 
+def _alike(a: list, b: list) -> bool:
+    """Whether two neighbours can be rounds of one repeated group: of one form, and with a form in common inside, if any."""
+    inside = {p[0] for p in a[2]}, {p[0] for p in b[2]}
+    return a[0] == b[0] and (not any(inside) or not inside[0].isdisjoint(inside[1]))
+
+
 def fold(parts: list, flags: str) -> tuple[list, str]:
-    """Fold neighbouring groups of one to _MAX_UNIT parts with the same forms into one repeated group."""
+    """Fold neighbouring groups of one to _MAX_UNIT alike parts into one repeated group."""
     for unit in range(1, _MAX_UNIT + 1):
         done, marks = [], []
         for part, flag in zip(parts, flags):
             done.append(part)
             marks.append(flag)
-            if len(done) >= 2 * unit and all(done[-i][0] == done[-i - unit][0] for i in range(1, unit + 1)):
+            if len(done) >= 2 * unit and all(_alike(done[-i], done[-i - unit]) for i in range(1, unit + 1)):
                 group, group_marks = done[-unit:], marks[-unit:]
                 del done[-unit:], marks[-unit:]
                 for i in range(unit):
