@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fathom.session import scratch_root
+
 
 def distributed_rank(df: DataFrame, group: Sequence[str], order: Sequence[Column], out: str,
                      method: str = "row_number", partitions: int | None = None) -> DataFrame:
@@ -29,12 +31,15 @@ def distributed_rank(df: DataFrame, group: Sequence[str], order: Sequence[Column
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     group_cols = [F.col(g) for g in group]
-    sliced = df.repartitionByRange(n, *group_cols, *order).withColumn("_slice", F.spark_partition_id())
+    # Range partitioning samples its bounds anew each time it is planned. The slices are written once, so that the
+    # counts and the rows see the same ones.
+    scratch_root(spark)
+    sliced = df.repartitionByRange(n, *group_cols, *order).withColumn("_slice", F.spark_partition_id()).checkpoint()
     local_w = Window.partitionBy("_slice", *group).orderBy(*order)
     local_fn = F.row_number() if method == "row_number" else F.rank()
     local = sliced.withColumn("_local", local_fn.over(local_w))
     counts = local.groupBy("_slice", *group).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    joined = local.join(offsets, ["_slice", *group]) if group else local.join(F.broadcast(offsets), ["_slice"])
+    joined = local.join(offsets, ["_slice", *group]) if group else local.join(offsets, ["_slice"])
     return joined.withColumn(out, (F.col("_local") + F.col("_offset")).cast("int")).drop("_slice", "_local", "_offset")

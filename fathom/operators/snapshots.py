@@ -152,14 +152,12 @@ def mark_deleted(target: DataFrame, live_keys: DataFrame, key: str, flag: str =
 
 def dedupe_with_multiplicity(df: DataFrame, array_cols: Sequence[str], measures: Sequence[str],
                              count_col: str = "multiplicity") -> DataFrame:
-    """Group records that are equal once their arrays are sorted; keep one with the count and the
-    measures multiplied by it."""
+    """Group records that are equal in every column, measures included, once their arrays are sorted;
+    keep one with the count and the measures multiplied by it."""
     norm = df
     for c in array_cols:
         norm = norm.withColumn(c, F.array_sort(c))
-    keys = [c for c in norm.columns if c not in measures]
-    agg = [F.count(F.lit(1)).alias(count_col)] + [F.first(m).alias(m) for m in measures]
-    out = norm.groupBy(*keys).agg(*agg)
+    out = norm.groupBy(*norm.columns).agg(F.count(F.lit(1)).alias(count_col))
     for m in measures:
         out = out.withColumn(m, F.col(m) * F.col(count_col))
     return out

@@ -47,7 +47,7 @@ def compute_counters(tables: dict[str, DataFrame], definitions: dict[str, tuple[
         try:
             tables[table].select(expr.alias("_probe")).schema  # resolves the expression without running it
         except AnalysisException as exc:
-            rows.append((name, None, str(exc).splitlines()[0][:200]))
+            rows.append((name, None, str(exc)))
             continue
         by_table.setdefault(table, []).append((name, expr))
     errors = spark.createDataFrame(rows, "counter string, value double, error string")

@@ -15,6 +15,7 @@ from fathom.functions.columns import clean_sales_segment, crm_id_18, epoch_to_nt
 from fathom.operators.graph import walk_pointers
 from fathom.operators.history import (batch_times, compact_loads, latest_per_key, newest_batch_rows,
                                       scd2_from_loads, upsert_latest)
+from fathom.session import new_scratch_dir
 from fathom.sources.tables import read_table
 
 META = ["_uploaded_at", "_task_instance"]
@@ -165,8 +166,8 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def account_history_from_loads(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Account history table (SCD type 2) from the weekly full loads."""
-    return account_history(_loads(spark, base_dir))
+    """Write the account history table (SCD type 2) from the weekly full loads, and return it."""
+    return write_table(account_history(_loads(spark, base_dir)), new_scratch_dir(spark, "account-history"))
 
 
 def latest_account_state(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -185,11 +186,11 @@ def compact_account_loads(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def incremental_account_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Latest row per account kept current by merging only the last two loads past the watermark."""
+    """Write the latest row per account, kept current by merging only the last two loads past the watermark."""
     loads = _loads(spark, base_dir)
     old, new = split_last_batches(loads, 2)
     target = latest_per_key(old.select(*UPSERT_COLUMNS), ["account_id"], UPSERT_ORDER)
-    return upsert_accounts(target, new)
+    return write_table(upsert_accounts(target, new), new_scratch_dir(spark, "accounts-latest"))
 
 
 def account_merge_survivor(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -208,8 +209,12 @@ def resolve_crm_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def pseudonymize_owner_emails(spark: SparkSession, base_dir: str, salt: str = DEFAULT_SALT) -> DataFrame:
-    """Account load rows with the owner email replaced by a salted SHA-256 hash."""
-    hashed, _ = pseudonymize_emails(_loads(spark, base_dir), salt)
+    """Account load rows with the owner email replaced by a salted SHA-256 hash.
+
+    The map from hashes to emails is written to a folder of its own, which only those allowed to resolve them may read.
+    """
+    hashed, emails = pseudonymize_emails(_loads(spark, base_dir), salt)
+    write_table(emails, new_scratch_dir(spark, "restricted-owner-emails"))
     return hashed.select("account_id", "_uploaded_at", "email_hash")
 
 

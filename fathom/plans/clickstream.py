@@ -282,19 +282,19 @@ def refresh_day_counts(target_path: str, all_events: DataFrame, new_events: Data
 # Export
 
 EXPORT_COLUMNS = ["event_id", "event_at", "event_name", "domain_userid", "page_url"]
-EXPORT_SCHEMA = "event_id string, event_at timestamp_ntz, event_name string, domain_userid string, page_url string"
-CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "nullValue": "",
+CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "multiLine": "true",
                "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 def export_window_csv(events: DataFrame, start: str, end: str, path: str,
                       max_rows_per_file: int = 1_000_000) -> DataFrame:
-    """Write events with ``start <= event_at <= end`` as headed CSV files and read them back."""
+    """Write events with ``start <= event_at <= end`` as headed CSV files, and return them."""
     window = events.filter(F.col("event_at").between(F.lit(start).cast("timestamp_ntz"),
-                                                     F.lit(end).cast("timestamp_ntz")))
-    (window.select(*EXPORT_COLUMNS).write.mode("errorifexists").options(**CSV_OPTIONS)
+                                                     F.lit(end).cast("timestamp_ntz"))).select(*EXPORT_COLUMNS)
+    (window.write.mode("errorifexists").options(**CSV_OPTIONS)
            .option("maxRecordsPerFile", max_rows_per_file).csv(path))
-    return events.sparkSession.read.schema(EXPORT_SCHEMA).options(**CSV_OPTIONS).csv(path)
+    return window
 
 
 # ---------------------------------------------------------------------------------------------

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fathom.plans.revenue import REVENUE_LIVE_SQL, live_recurring_charges, live_versions
+from fathom.plans.revenue import AS_OF, REVENUE_LIVE_SQL, live_recurring_charges, live_versions
 from fathom.sources.tables import read_table
 
 MONEY = "decimal(18,2)"
@@ -139,13 +139,14 @@ def billed_by_division(invoices: DataFrame, accounts: DataFrame) -> DataFrame:
                       F.coalesce("division", F.lit("Unknown")).alias("division"), F.col("amount").alias("actual"))
 
 
-def schedule_lines(charges: DataFrame, versions: DataFrame) -> DataFrame:
+def schedule_lines(charges: DataFrame, versions: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     """Revenue schedule from live recurring charges: each service month's MRR is scheduled when
-    its subscription version was created and recognised in that month."""
+    its subscription version was created and recognised in that month. Open-ended charges are scheduled up to the month of
+    ``as_of``, and for their first month at least."""
     created = versions.select("subscription_id", F.trunc("created_at", "month").alias("created_period"))
     live = live_recurring_charges(charges, versions).join(created, "subscription_id")
     first = F.trunc("effective_start_date", "month")
-    last = F.when(F.col("effective_end_date").isNull(), F.add_months(first, 11)).otherwise(
+    last = F.when(F.col("effective_end_date").isNull(), F.greatest(first, F.trunc(F.lit(as_of), "month"))).otherwise(
         F.add_months(F.trunc("effective_end_date", "month"), -1))
     return live.select("charge_id", "currency", "created_period", "mrr",
                        F.explode(F.when(first <= last, F.sequence(first, last, F.expr("interval 1 month")))
@@ -202,11 +203,11 @@ SELECT invoice_id, account_id, subscription_name, currency,
 FROM m, range(n) t(i)
 """
 
-REVENUE_SCHEDULE_WATERFALL_SQL = "WITH " + REVENUE_LIVE_SQL + """,
+REVENUE_SCHEDULE_WATERFALL_SQL = "WITH " + REVENUE_LIVE_SQL + f""",
 lines AS (SELECT c.currency, CAST(date_trunc('month', v.created_at) AS DATE) AS created_period, c.mrr,
                  CAST(date_trunc('month', c.effective_start_date) AS TIMESTAMP) AS f,
                  CASE WHEN c.effective_end_date IS NULL
-                      THEN CAST(date_trunc('month', c.effective_start_date) AS TIMESTAMP) + INTERVAL 11 MONTH
+                      THEN CAST(greatest(date_trunc('month', c.effective_start_date), date_trunc('month', DATE '{AS_OF}')) AS TIMESTAMP)
                       ELSE CAST(date_trunc('month', c.effective_end_date) AS TIMESTAMP) - INTERVAL 1 MONTH END AS l
           FROM live_charges c JOIN subscription_versions v USING (subscription_id)),
 rec AS (SELECT currency, created_period, mrr, CAST(r AS DATE) AS recognition_period

@@ -78,8 +78,8 @@ def allocate_by_rules(costs: DataFrame, rules: DataFrame, fields: Sequence[str],
     """
     fields = list(fields)
     subsets = [s for k in range(len(fields) + 1) for s in combinations(fields, k)]
-    keys = F.explode(F.array(*[F.struct(*[(F.col(f) if f in s else F.lit(None).cast("string")).alias(f"_k_{f}")
-                                          for f in fields]) for s in subsets])).alias("_k")
+    keys = F.explode(F.array_distinct(F.array(*[F.struct(*[(F.col(f) if f in s else F.lit(None).cast("string")).alias(f"_k_{f}")
+                                          for f in fields]) for s in subsets]))).alias("_k")
     general = costs.select(cost_id, amount, keys).select(cost_id, amount, "_k.*")
     spec = sum((F.col(f).isNotNull().cast("int") for f in fields), F.lit(0))
     r = rules.select(*[F.col(f).alias(f"_k_{f}") for f in fields], "target", "pct", spec.alias("_spec"))

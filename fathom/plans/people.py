@@ -16,10 +16,12 @@ def promotion_and_pay_bands(employees: DataFrame, changes: DataFrame, keys: Sequ
     band, per group.
 
     ``employees``: employee_id, salary, band_min, band_max and the ``keys`` columns (headcount at
-    the period end). ``changes``: employee_id, change_type ('promotion' or other), raise_pct.
+    the period end). ``changes``: employee_id, change_type ('promotion' or other), raise_pct. An
+    employee promoted more than once counts once, with the mean raise.
     """
     keys = list(keys)
-    promos = changes.filter(F.col("change_type") == "promotion").select("employee_id", "raise_pct")
+    promos = changes.filter(F.col("change_type") == "promotion").groupBy("employee_id").agg(
+        F.avg(F.coalesce("raise_pct", F.lit(0))).alias("raise_pct"))
     j = employees.join(promos, "employee_id", "left")
     outside = (F.col("salary") < F.col("band_min")) | (F.col("salary") > F.col("band_max"))
     return j.groupBy(*keys).agg(

@@ -45,6 +45,10 @@ FORM_SCHEMA = ("struct<schema:string,data:struct<schema:string,data:struct<formI
                "_corrupt:string>")
 
 
+# A "value" member with a text, number or other scalar; text within strings has its quotes escaped and can't match.
+FORM_VALUE = r'("value"\s*:\s*)(?:"(?:[^"\\]|\\.)*+"|[^\s"\[{,}\]]++)'
+
+
 def _form(col: str = "unstruct_event") -> Column:
     return F.from_json(F.col(col), FORM_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
 
@@ -103,12 +107,11 @@ REDACTED = "REDACTED"
 
 def redact_form_values(events: DataFrame, older_than: Column, col: str = "unstruct_event") -> DataFrame:
     """In rows where ``older_than`` holds, replace every form element value with 'REDACTED',
-    keeping names and structure; unparsable JSON in those rows becomes NULL."""
+    keeping everything else of the document; unparsable JSON in those rows becomes NULL."""
     p = _form(col)
     parsed_ok = F.col(col).isNotNull() & F.col("_p").isNotNull() & F.col("_p._corrupt").isNull()
     elements = F.col("_p.data.data.elements")
-    rewritten = F.to_json(F.col("_p").dropFields("_corrupt").withField(
-        "data.data.elements", F.transform(elements, lambda e: e.withField("value", F.lit(REDACTED)))))
+    rewritten = F.regexp_replace(F.col(col), FORM_VALUE, f'$1"{REDACTED}"')
     new_value = (F.when(~parsed_ok, F.lit(None).cast("string"))
                   .when(elements.isNull(), F.col(col))
                   .otherwise(rewritten))

@@ -94,6 +94,7 @@ def seat_usage(pings: DataFrame, versions: DataFrame, charges: DataFrame, as_of:
         "installation_id", F.col("instance_user_count").alias("users"))
     match = match_installations(pings, versions).select("installation_id", "subscription_name")
     seats = (live_recurring_charges(charges, versions).filter(F.col("unit_of_measure") == "Seats")
+             .filter(F.col("effective_start_date") <= F.lit(as_of))
              .filter(F.col("effective_end_date").isNull() | (F.col("effective_end_date") > F.lit(as_of)))
              .groupBy("subscription_name").agg(F.sum("quantity").cast("bigint").alias("seats")))
     j = latest.join(match, "installation_id").join(seats, "subscription_name", "left")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fathom.functions.columns import crm_id_18
-from fathom.operators.graph import min_reaching_label, shortest_paths_from
+from fathom.operators.graph import shortest_paths_from
 from fathom.operators.history import latest_per_key
 from fathom.operators.joins import band_join
 from fathom.plans.accounts import CURRENT_ACCOUNTS_SQL, crm_id_18_sql, current_accounts
@@ -71,28 +71,30 @@ def lineage(versions: DataFrame) -> DataFrame:
     # Every predecessor of an unreached name is unreached too, so the cycle search needs only the
     # edges leaving unreached names (none at all when every name hangs below a start).
     cycle_edges = edges.join(unreached.select(F.col("node").alias("src")), "src", "left_semi")
-    labels = min_reaching_label(unreached, cycle_edges).filter(F.col("label").isNotNull())
-    roots = labels.select(F.col("label").alias("root")).distinct()
-    from_cycles = (shortest_paths_from(roots, cycle_edges)
-                   .join(labels.select("node", F.col("label").alias("root")), ["root", "node"]))
+    # A name lies on a cycle if an edge leads back to it from a name it reaches. Everything on or
+    # below a cycle belongs to the smallest such name that reaches it.
+    reached = shortest_paths_from(unreached.select(F.col("node").alias("root")), cycle_edges).checkpoint()
+    back = cycle_edges.select(F.col("src").alias("node"), F.col("dst").alias("root"))
+    members = reached.join(back, ["root", "node"], "left_semi").select("root").distinct()
+    labels = reached.join(members, "root", "left_semi").groupBy("node").agg(F.min("root").alias("root"))
+    from_cycles = reached.join(labels, ["root", "node"])
     paths = from_starts.unionByName(from_cycles)
     return paths.select(F.col("node").alias("subscription_name"), F.col("root").alias("ultimate_parent"),
                         F.col("depth").cast("int").alias("depth"), F.array_join("path", ",").alias("lineage"))
 
 
-def descendants(lineage_rows: DataFrame) -> DataFrame:
-    """Distinct (ancestor, name) pairs: every name at or below each member of a lineage path."""
-    path = F.split("lineage", ",")
-    pairs = lineage_rows.select("subscription_name", F.explode(path).alias("ancestor"))
-    return pairs.select("ancestor", "subscription_name").distinct()
+def descendants(versions: DataFrame) -> DataFrame:
+    """Distinct (ancestor, name) pairs: every name that renewals lead to from each name, itself included."""
+    names = versions.select(F.col("subscription_name").alias("root")).distinct()
+    return shortest_paths_from(names, renewal_edges(versions)).select(
+        F.col("root").alias("ancestor"), F.col("node").alias("subscription_name"))
 
 
-def lineage_arr_retention(charges: DataFrame, versions: DataFrame, lineage_rows: DataFrame,
+def lineage_arr_retention(charges: DataFrame, versions: DataFrame,
                           as_of: dt.date = AS_OF) -> DataFrame:
     arr = monthly_mrr(charges, versions, as_of).select("subscription_name", "month", "arr")
     now = arr.filter((F.col("arr") > 0) & (F.add_months("month", 12) <= F.lit(as_of)))
-    below = descendants(lineage_rows).unionByName(
-        versions.select(F.col("subscription_name").alias("ancestor"), "subscription_name").distinct()).distinct()
+    below = descendants(versions)
     later = arr.select(F.col("subscription_name").alias("_d"), F.add_months("month", -12).alias("month"),
                        F.col("arr").alias("_f"))
     fut = (now.select("subscription_name", "month").join(below, now.subscription_name == below.ancestor)
@@ -224,7 +226,7 @@ def subscription_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
 def lineage_retention(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """ARR of each subscription's renewal descendants a year later."""
     versions = _versions(spark, base_dir)
-    return lineage_arr_retention(read_table(spark, base_dir, "rate_plan_charges"), versions, lineage(versions), as_of)
+    return lineage_arr_retention(read_table(spark, base_dir, "rate_plan_charges"), versions, as_of)
 
 
 BASE_RANGE = (dt.date(2024, 1, 1), dt.date(2024, 12, 31))
@@ -285,11 +287,8 @@ best AS (SELECT root, node, min(depth) AS depth, arg_min(path, (depth, path)) AS
 starts AS (SELECT node FROM nodes WHERE node NOT IN (SELECT dst FROM edges)),
 from_starts AS (SELECT * FROM best WHERE root IN (SELECT node FROM starts)),
 unreached AS (SELECT node FROM nodes WHERE node NOT IN (SELECT node FROM from_starts)),
-cand AS (SELECT b.node, b.root FROM best b JOIN unreached u USING (node) WHERE b.depth > 0
-         UNION ALL
-         SELECT u.node, u.node FROM unreached u WHERE EXISTS (
-           SELECT 1 FROM best x JOIN best y ON x.root = y.node AND x.node = y.root
-           WHERE x.node = u.node AND x.depth > 0 AND y.depth > 0)),
+members AS (SELECT DISTINCT b.root FROM best b JOIN edges e ON e.src = b.node AND e.dst = b.root),
+cand AS (SELECT b.node, b.root FROM best b JOIN unreached u USING (node) JOIN members USING (root)),
 label AS (SELECT node, min(root) AS root FROM cand GROUP BY 1),
 lin AS (SELECT node AS subscription_name, root AS ultimate_parent, CAST(depth AS INTEGER) AS depth,
                array_to_string(path, ',') AS lineage FROM from_starts
@@ -302,9 +301,7 @@ SUBSCRIPTION_LINEAGE_SQL = "WITH RECURSIVE " + _LINEAGE_SQL + "SELECT * FROM lin
 
 LINEAGE_RETENTION_SQL = "WITH RECURSIVE " + REVENUE_LIVE_SQL + "," + _LINEAGE_SQL + f""",
 arr AS (SELECT subscription_name, month, mrr * 12 AS arr FROM sub_month),
-below AS (SELECT DISTINCT ancestor, subscription_name FROM (
-            SELECT unnest(string_split(lineage, ',')) AS ancestor, subscription_name FROM lin
-            UNION ALL SELECT subscription_name, subscription_name FROM subscription_versions)),
+below AS (SELECT root AS ancestor, node AS subscription_name FROM best),
 now AS (SELECT * FROM arr WHERE arr > 0 AND month + INTERVAL 12 MONTH <= DATE '{AS_OF}'),
 fut AS (SELECT n.subscription_name, n.month, sum(a.arr) AS f
         FROM now n JOIN below b ON b.ancestor = n.subscription_name

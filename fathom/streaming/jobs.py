@@ -226,7 +226,17 @@ def _deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> I
 
 
 def counter_delta_stream(pings: DataFrame, output: str, checkpoint: str) -> None:
-    leaves = flatten_numeric_leaves(pings, "payload", ["ping_id", "installation_id", "created_at"])
+    """Flatten the payloads batch by batch into a staged table, then compare each reading with the last one."""
+    columns = ["ping_id", "installation_id", "created_at"]
+    staged = f"{checkpoint}-readings"
+
+    def flatten(batch: DataFrame, batch_id: int) -> None:
+        # A replayed batch replaces its own part.
+        flatten_numeric_leaves(batch, "payload", columns).write.mode("overwrite").parquet(f"{staged}/batch={batch_id}")
+
+    run_available(pings.writeStream.foreachBatch(flatten).option("checkpointLocation", f"{checkpoint}-flat"))
+    leaves = pings.sparkSession.readStream.schema(
+        "ping_id string, installation_id string, created_at timestamp_ntz, metric_path string, raw_value long").parquet(f"{staged}/batch=*")
     counters = (leaves.filter(~is_monthly_metric(F.col("metric_path")) & (F.col("raw_value") != -1))
                       .select("installation_id", "metric_path", "created_at", "ping_id", F.col("raw_value").alias("value")))
     deltas = counters.groupBy("installation_id", "metric_path").applyInPandasWithState(
