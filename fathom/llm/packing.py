@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,10 +40,16 @@ class WordEncoder:
                 self._known = {}
                 new = list(set(words))
             found = self._tokenizer.encode_batch(new, add_special_tokens=False)
-            self._known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(new, found))
+            self._known.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, found))
         return b"".join(map(self._known.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder of this Python worker, which keeps its words from task to task."""
+    return WordEncoder(tokenizer_json)
+
+
 class SequencePacker:
     """Places documents online: each goes to the fill level that keeps the sum of squared level counts smallest.
 
@@ -120,7 +128,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = WordEncoder(tokenizer_json), SequencePacker(sequence_tokens)
+        encoder, packer = worker_encoder(tokenizer_json), SequencePacker(sequence_tokens)
         sequence_id = TaskContext.get().partitionId() << 33
         kind, rows, held = None, [], 0
 
