@@ -17,12 +17,18 @@ SEQUENCE_TOKENS = 2048
 END_ID = 1
 #: Open sequences a task holds at once. Beyond it they are closed by cutting documents, so memory stays bounded.
 MAX_OPEN = 4096
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 1_000_000
+_CLOSING = frozenset(".,;:!?")
+#: From here on, a letter can become a letter and a mark when the tokenizer normalises it.
+_FIRST_UNSTABLE = "\u0130"
 _PIECE = "start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that never joins characters across a space, remembering each word's ids."""
+    """Encodes texts with a tokenizer that never joins characters across a space, nor a letter with a closing mark.
+
+    It remembers each word's ids, so a tokenizer run is needed for new words only; ``words,`` and ``words.`` share one.
+    """
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -34,15 +40,24 @@ class WordEncoder:
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
         words = text.replace("\n", " ").split(" ")
-        new = list(set(words).difference(self._known))
+        new = set(words).difference(self._known)
         if new:
             if len(self._known) > _CACHED_WORDS:
                 self._known = {}
-                new = list(set(words))
-            found = self._tokenizer.encode_batch(new, add_special_tokens=False)
-            self._known.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, found))
+                new = set(words)
+            self._learn(new)
         return b"".join(map(self._known.__getitem__, words))
 
+    def _learn(self, new: set[str]) -> None:
+        closed = {w for w in new if w[-1:] in _CLOSING and w[-2:-1].isalpha() and w[-2] < _FIRST_UNSTABLE}
+        plain = new - closed
+        plain.update(w[:-1] for w in closed)
+        plain.update(w[-1] for w in closed)
+        plain = list(plain.difference(self._known))
+        found = self._tokenizer.encode_batch_fast(plain, add_special_tokens=False)
+        self._known.update((w, array("I", e.ids).tobytes()) for w, e in zip(plain, found))
+        self._known.update((w, self._known[w[:-1]] + self._known[w[-1]]) for w in closed)
+
 
 @lru_cache(maxsize=1)
 def worker_encoder(tokenizer_json: str) -> WordEncoder:
@@ -120,7 +135,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
     ``sequence_id``, ``offset`` (in the sequence, gapless) and ``token_ids`` (little-endian unsigned 32-bit). Every
     token is in exactly one piece. Each task packs its own part of the input as it streams by; only its last sequences
     are shorter, and their lengths are powers of two. An empty or null text is the end token alone; a repeated row is
-    packed again. The tokenizer may not join characters across a space.
+    packed again. The tokenizer may join neither characters across a space nor a letter with a closing mark.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer_json = f.read()
