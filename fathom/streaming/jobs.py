@@ -26,7 +26,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fathom.functions.columns import parse_tracker_time
 from fathom.operators.history import latest_per_key
-from fathom.plans.clickstream import CLEAN_EVENTS_SQL, DAILY_USER_EVENTS_SQL, EPOCH_DAY_END, classify_events
+from fathom.plans.clickstream import CLEAN_EVENTS_SQL, DAILY_USER_EVENTS_SQL, EPOCH_DAY_END
 from fathom.plans.telemetry import flatten_numeric_leaves, is_monthly_metric
 from fathom.session import new_scratch_dir
 from fathom.sources.tables import SCHEMAS
@@ -99,54 +99,78 @@ def dedupe_stream(events: DataFrame, target: str, checkpoint: str, delay_days: i
 
 
 # ---------------------------------------------------------------------------------------------
-# Mergeable summaries of the clean events of each micro-batch
+# Counts of clean events that stay right when a copy of an event arrives later
 
+EVENT_COLUMNS = ["event_date", "event_at", "domain_userid", "event_name"]
+EVENT_SCHEMA = ("event_id string, event_date date, event_at timestamp_ntz, domain_userid string, event_name string, "
+                "batch long")
 
-def batch_clean(batch: DataFrame) -> DataFrame:
-    """The clean-event rule applied to one micro-batch (a static DataFrame)."""
-    return classify_events(batch).filter(F.col("reason").isNull())
 
+def clean_event_changes(batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
+    """How a micro-batch changes the set of clean events: rows to add (``change`` 1) and to take back (-1).
 
-COUNT_KEYS = ["event_date", "domain_userid", "event_name"]
-
-
-def daily_counts_stream(events: DataFrame, target: str, checkpoint: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Event counts per day, cookie and event name; each batch's counts are added by key."""
+    An event is clean while its id is on one raw row only, so its second copy takes the first one back, in
+    whichever batch it arrives. All ids are appended to the table at ``seen_path``. Only earlier batches are looked
+    up there, so a replayed batch gives the same changes. A row without an id is an event of its own.
+    """
+    timed = with_times(batch)
+    usable = F.col("collector_at").isNotNull()
+    (timed.select("event_id", *[F.when(usable, F.col(c)).alias(c) for c in EVENT_COLUMNS])
+          .write.mode("overwrite").parquet(f"{seen_path}/batch={batch_id}"))
+    seen = batch.sparkSession.read.schema(EVENT_SCHEMA).parquet(seen_path)
+
+    def copies(rows: DataFrame, prefix: str) -> DataFrame:
+        return rows.groupBy("event_id").agg(F.count(F.lit(1)).alias(f"{prefix}_copies"),
+                                            F.any_value(F.struct(*EVENT_COLUMNS)).alias(f"{prefix}_event"))
+
+    now = seen.filter(F.col("batch") == batch_id)
+    named = now.filter(F.col("event_id").isNotNull())
+    earlier = seen.filter(F.col("batch") < batch_id).join(named.select("event_id").distinct(), "event_id", "left_semi")
+    both = copies(named, "new").join(copies(earlier, "old"), "event_id", "left")
+    first = F.col("old_copies").isNull()
+    changes = (both.filter((first & (F.col("new_copies") == 1)) | (F.col("old_copies") == 1))
+                   .select(F.when(first, F.col("new_event")).otherwise(F.col("old_event")).alias("event"),
+                           F.when(first, 1).otherwise(-1).cast("bigint").alias("change"))
+                   .select("event.*", "change"))
+    unnamed = now.filter(F.col("event_id").isNull()).select(*EVENT_COLUMNS, F.lit(1).cast("bigint").alias("change"))
+    return changes.unionByName(unnamed).filter(F.col("event_date").isNotNull())
+
+
+def clean_counts_stream(events: DataFrame, keys: list[str], target: str, checkpoint: str) -> None:
+    """Keep the number of clean events per ``keys``, one of which is ``event_date``: a batch rewrites its days only."""
     def add(df: DataFrame) -> DataFrame:
-        return df.groupBy(*COUNT_KEYS).agg(F.sum("events").alias("events"))
+        return df.groupBy(*keys).agg(F.sum("events").alias("events"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        counts = batch_clean(batch).groupBy(*COUNT_KEYS).agg(F.count(F.lit(1)).alias("events"))
-        merge_batch(counts, target, COUNT_KEYS, buckets, batch_id, add, partition="event_date")
+        changes = clean_event_changes(batch, f"{checkpoint}-seen", batch_id)
+        merge_batch(add(changes.withColumnRenamed("change", "events")), target, keys, DEFAULT_BUCKETS, batch_id, add,
+                    partition="event_date")
 
     run_available(events.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
 
 
-HLL_LG_K = 14  # about 0.8% relative standard error per window
-
+def read_counts(spark: SparkSession, target: str) -> DataFrame:
+    """The counts kept by ``clean_counts_stream``, without those that fell back to zero."""
+    return read_target(spark, target).filter(F.col("events") > 0)
 
-def sliding_users_stream(events: DataFrame, target: str, checkpoint: str, window_days: int = 7,
-                         buckets: int = 8) -> None:
-    """HyperLogLog sketches of distinct cookies per window [d, d + 7 days), unioned by window."""
-    def union(df: DataFrame) -> DataFrame:
-        return df.groupBy("window_start").agg(F.hll_union_agg("sketch").alias("sketch"))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        clean = batch_clean(batch)
-        day = F.to_date("event_at")
-        starts = F.sequence(F.date_sub(day, window_days - 1), day)
-        sketches = (clean.select("domain_userid", F.explode(starts).alias("window_start"))
-                         .groupBy("window_start").agg(F.hll_sketch_agg("domain_userid", HLL_LG_K).alias("sketch")))
-        merge_batch(sketches, target, ["window_start"], buckets, batch_id, union, partition="window_start")
+COUNT_KEYS = ["event_date", "domain_userid", "event_name"]
+USER_KEYS = ["event_date", "domain_userid"]
+INSTANT_KEYS = ["event_date", "domain_userid", "event_at"]
 
-    run_available(events.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
+HLL_LG_K = 14  # about 0.8% relative standard error per window
 
 
 def read_sliding_users(spark: SparkSession, target: str, window_days: int = 7) -> DataFrame:
-    t = read_target(spark, target)
-    start = F.col("window_start").cast("timestamp_ntz")
-    return t.select(start.alias("window_start"), F.timestamp_add("DAY", F.lit(window_days), start).alias("window_end"),
-                    F.hll_sketch_estimate("sketch").alias("users_approx"))
+    """Distinct cookies per window [d, d + 7 days), from counts per ``USER_KEYS``: one HyperLogLog sketch a day, then
+    the union of each window's days."""
+    days = read_counts(spark, target).groupBy("event_date").agg(F.hll_sketch_agg("domain_userid", HLL_LG_K).alias("sketch"))
+    starts = F.sequence(F.date_sub("event_date", window_days - 1), F.col("event_date"))
+    windows = (days.select("sketch", F.explode(starts).alias("first_day"))
+                   .groupBy("first_day").agg(F.hll_union_agg("sketch").alias("sketch")))
+    start = F.col("first_day").cast("timestamp_ntz")
+    return windows.select(start.alias("window_start"), F.timestamp_add("DAY", F.lit(window_days), start).alias("window_end"),
+                          F.hll_sketch_estimate("sketch").alias("users_approx"))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -175,23 +199,11 @@ def merge_intervals(df: DataFrame, key: str, gap_seconds: int) -> DataFrame:
     return _merge_runs(per_day, [key], gap_seconds)
 
 
-def sessions_stream(events: DataFrame, target: str, checkpoint: str, gap_minutes: int = 30,
-                    buckets: int = DEFAULT_BUCKETS) -> None:
-    """Gap sessions per cookie: each batch's clean events become one-point intervals, merged with
-    the stored sessions of the same cookies."""
-    gap = gap_minutes * 60
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        points = batch_clean(batch).select("domain_userid", F.col("event_at").alias("first_at"),
-                                           F.col("event_at").alias("last_at"), F.lit(1).cast("bigint").alias("events"))
-        merge_batch(merge_intervals(points, "domain_userid", gap), target, ["domain_userid"], buckets, batch_id,
-                    lambda df: merge_intervals(df, "domain_userid", gap))
-
-    run_available(events.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
-
-
 def read_sessions(spark: SparkSession, target: str, gap_minutes: int = 30) -> DataFrame:
-    return read_target(spark, target).select(
+    """Gap sessions per cookie, from counts per ``INSTANT_KEYS``."""
+    points = read_counts(spark, target).select("domain_userid", F.col("event_at").alias("first_at"),
+                                               F.col("event_at").alias("last_at"), "events")
+    return merge_intervals(points, "domain_userid", gap_minutes * 60).select(
         "domain_userid", F.col("first_at").alias("session_start"),
         F.timestamp_add("MINUTE", F.lit(gap_minutes), F.col("last_at")).alias("session_end"), "events")
 
@@ -304,21 +316,21 @@ def stream_dedupe_late(spark: SparkSession, base_dir: str, delay_days: int = 7)
 def stream_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily event counts per cookie and event name kept by a streaming aggregation."""
     root = new_scratch_dir(spark, "stream-daily")
-    daily_counts_stream(stream_table(spark, base_dir, "web_events"), f"{root}/target", f"{root}/checkpoint")
-    return read_target(spark, f"{root}/target").select("event_date", "domain_userid", "event_name", "events")
+    clean_counts_stream(stream_table(spark, base_dir, "web_events"), COUNT_KEYS, f"{root}/target", f"{root}/checkpoint")
+    return read_counts(spark, f"{root}/target").select(*COUNT_KEYS, "events")
 
 
 def stream_sessions_gap(spark: SparkSession, base_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Inactivity-gap sessions per cookie maintained from a stream."""
     root = new_scratch_dir(spark, "stream-sessions")
-    sessions_stream(stream_table(spark, base_dir, "web_events"), f"{root}/target", f"{root}/checkpoint", gap_minutes)
+    clean_counts_stream(stream_table(spark, base_dir, "web_events"), INSTANT_KEYS, f"{root}/target", f"{root}/checkpoint")
     return read_sessions(spark, f"{root}/target", gap_minutes)
 
 
 def stream_sliding_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct cookies per sliding 7-day window."""
     root = new_scratch_dir(spark, "stream-sliding")
-    sliding_users_stream(stream_table(spark, base_dir, "web_events"), f"{root}/target", f"{root}/checkpoint")
+    clean_counts_stream(stream_table(spark, base_dir, "web_events"), USER_KEYS, f"{root}/target", f"{root}/checkpoint")
     return read_sliding_users(spark, f"{root}/target")
 
 

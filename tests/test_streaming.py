@@ -99,19 +99,18 @@ def test_restart_neither_loses_nor_repeats(spark, sf001, tmp_path):
     src = str(tmp_path / "src")
     raw = C._raw(spark, sf001)
     staged = str(tmp_path / "staged")
-    raw.repartition(6, "event_id").write.parquet(staged)
+    raw.repartition(6).write.parquet(staged)
     files = sorted(f for f in os.listdir(staged) if f.endswith(".parquet"))
     os.makedirs(os.path.join(src, "web_events.parquet"))
     for f in files[:3]:
         shutil.copy(os.path.join(staged, f), os.path.join(src, "web_events.parquet", f))
     out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
-    J.daily_counts_stream(J.stream_table(spark, src, "web_events", max_files_per_trigger=1), out, cp)
+    J.clean_counts_stream(J.stream_table(spark, src, "web_events", max_files_per_trigger=1), J.COUNT_KEYS, out, cp)
     for f in files[3:]:
         shutil.copy(os.path.join(staged, f), os.path.join(src, "web_events.parquet", f))
-    J.daily_counts_stream(J.stream_table(spark, src, "web_events", max_files_per_trigger=2), out, cp)
-    J.daily_counts_stream(J.stream_table(spark, src, "web_events"), out, cp)  # nothing new: a no-op
-    got = J.read_target(spark, out)
-    # Files split by event id keep all copies of an id together, so the batch rule holds exactly.
+    J.clean_counts_stream(J.stream_table(spark, src, "web_events", max_files_per_trigger=2), J.COUNT_KEYS, out, cp)
+    J.clean_counts_stream(J.stream_table(spark, src, "web_events"), J.COUNT_KEYS, out, cp)  # nothing new: a no-op
+    got = J.read_counts(spark, out)
     _same(got.select(*J.COUNT_KEYS, "events"), C.daily_user_events(spark, sf001))
     clean, quarantine, cp2 = str(tmp_path / "clean"), str(tmp_path / "q"), str(tmp_path / "cp2")
     J.ingest_stream(J.stream_table(spark, src, "web_events", max_files_per_trigger=2), clean, quarantine, cp2)
@@ -119,6 +118,20 @@ def test_restart_neither_loses_nor_repeats(spark, sf001, tmp_path):
     assert spark.read.parquet(clean).count() + spark.read.parquet(quarantine).count() == raw.count()
 
 
+def test_later_copies_take_events_back(spark, tmp_path):
+    # Made-up events: "a" comes back in a later batch and "b" in the same one; rows without an id are events of their own.
+    def batch(*rows):
+        return spark.createDataFrame([(i, f"2024-01-0{d} 10:00:00.000", None, "u", "view") for i, d in rows],
+                                     "event_id string, collector_tstamp string, derived_tstamp string, domain_userid string, event_name string")
+
+    seen = str(tmp_path / "seen")
+    batches = [batch(("a", 1), ("b", 1), ("b", 2), ("c", 1), (None, 3), (None, 3)), batch(("a", 2), ("b", 1), ("d", 2)), batch(("a", 1), ("d", 2))]
+    want = [[(1, 1), (1, 1), (3, 1), (3, 1)], [(1, -1), (2, 1)], [(2, -1)]]
+    for number in (0, 1, 1, 2, 1):  # with replays
+        got = J.clean_event_changes(batches[number], seen, number).collect()
+        assert sorted((r.event_date.day, r.change) for r in got) == want[number]
+
+
 def test_replayed_batch_is_applied_once(spark, tmp_path):
     from fathom.streaming.merge import merge_batch, read_target
     df = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n long")
