@@ -21,7 +21,7 @@ from fathom.operators.history import (
     scd2_from_loads,
     upsert_latest,
 )
-from fathom.operators.joins import asof_join, band_join, match_by_fallback_keys
+from fathom.operators.joins import asof_join, band_join, match_by_fallback_keys, match_by_patterns, range_lookup
 from fathom.operators.ranking import distributed_rank
 from fathom.operators.sequence import lag_by_chunks
 from fathom.operators.snapshots import (
@@ -40,26 +40,24 @@ from fathom.operators.snapshots import (
     snapshot_check,
     snapshot_timestamp,
     surrogate_key,
-    weekly_snapshot_dates,
+    value_dimension,
 )
 from fathom.operators.telemetry_ops import (
-    audit_sensitive_access,
     compute_counters,
-    event_outcomes,
     event_parameters,
     merge_metric_sources,
-    workload_efficiency,
+    suggestion_outcomes,
 )
 from fathom.operators.windows import conditional_true_event, fill
 
 __all__ = [
-    "asof_join", "audit_columns", "audit_sensitive_access", "band_join", "batch_times", "blend_at_cutover",
+    "asof_join", "audit_columns", "band_join", "batch_times", "blend_at_cutover",
     "build_dimension", "change_timestamp", "check_accepted_values", "check_expression", "check_not_null",
     "check_orphans", "check_unique", "collapse_islands", "compact_loads", "compute_counters",
-    "conditional_true_event", "daily_volume", "dedupe_with_multiplicity", "distributed_rank", "event_outcomes",
+    "conditional_true_event", "daily_volume", "dedupe_with_multiplicity", "distributed_rank",
     "event_parameters", "events_to_intervals", "evolve_schema", "fill", "fiscal_calendar", "freshness",
-    "golden_record", "history_to_spine", "lag_by_chunks", "latest_per_key", "mark_deleted", "match_by_fallback_keys",
-    "merge_metric_sources", "min_reaching_label", "newest_batch_rows", "repeated_keys", "retain_rolling_window",
-    "scd2_from_loads", "shortest_paths_from", "snapshot_check", "snapshot_timestamp", "surrogate_key",
-    "upsert_latest", "volume_outliers", "walk_pointers", "weekly_snapshot_dates", "workload_efficiency",
+    "golden_record", "history_to_spine", "lag_by_chunks", "latest_per_key", "mark_deleted", "match_by_fallback_keys", "match_by_patterns",
+    "merge_metric_sources", "min_reaching_label", "newest_batch_rows", "range_lookup", "repeated_keys", "retain_rolling_window",
+    "scd2_from_loads", "shortest_paths_from", "snapshot_check", "snapshot_timestamp", "suggestion_outcomes", "surrogate_key",
+    "upsert_latest", "value_dimension", "volume_outliers", "walk_pointers",
 ]

@@ -167,28 +167,48 @@ def dedupe_with_multiplicity(df: DataFrame, array_cols: Sequence[str], measures:
 # Dimensions
 
 
-def fiscal_calendar(spark, start: str, end: str, first_month: int = 2) -> DataFrame:
-    """Date dimension: fiscal year (named for its ending year) and quarter, Sunday-start week, day
-    of fiscal quarter and the normalised quarter day (90 minus the days left in the quarter)."""
-    days = spark.range(1).select(F.explode(F.sequence(F.to_date(F.lit(start)), F.to_date(F.lit(end)))).alias("date_day"))
-    shifted = F.add_months(F.col("date_day"), 12 - first_month + 1)
-    fq_start = F.add_months(F.trunc(shifted, "quarter"), -(12 - first_month + 1))
-    fq_end = F.date_sub(F.add_months(fq_start, 3), 1)
-    return days.select(
-        "date_day", F.year(shifted).alias("fiscal_year"), F.quarter(shifted).alias("fiscal_quarter"),
-        F.concat(F.lit("FY"), F.substring(F.year(shifted).cast("string"), 3, 2), F.lit("-Q"),
-                 F.quarter(shifted).cast("string")).alias("fiscal_quarter_name"),
-        fq_start.alias("first_day_of_fiscal_quarter"), fq_end.alias("last_day_of_fiscal_quarter"),
-        (F.datediff("date_day", fq_start) + 1).alias("day_of_fiscal_quarter"),
-        (F.lit(90) - F.datediff(fq_end, "date_day")).alias("day_of_fiscal_quarter_normalised"),
-        F.date_sub("date_day", F.dayofweek("date_day") - 1).alias("first_day_of_week"))
-
-
-def weekly_snapshot_dates(calendar: DataFrame) -> DataFrame:
+def fiscal_quarter_start(day: Column | str, first_month: int = 2) -> Column:
+    """First day of the fiscal quarter that holds ``day``; the fiscal year starts with ``first_month``."""
+    ahead = (13 - first_month) % 12
+    return F.add_months(F.trunc(F.add_months(day, ahead), "quarter"), -ahead)
+
+
+def fiscal_year_start(day: Column | str, first_month: int = 2) -> Column:
+    ahead = (13 - first_month) % 12
+    return F.add_months(F.trunc(F.add_months(day, ahead), "year"), -ahead)
+
+
+def week_start(day: Column | str) -> Column:
+    """The Sunday on or before ``day``."""
+    return F.date_sub(day, F.dayofweek(day) - 1)
+
+
+def is_weekly_snapshot(day: Column, first_month: int = 2) -> Column:
     """Snapshot days: every 7th day of a fiscal quarter except day 91, plus each quarter's last day."""
-    c = calendar.filter(((F.col("day_of_fiscal_quarter") % 7 == 0) & (F.col("day_of_fiscal_quarter") != 91))
-                        | (F.col("date_day") == F.col("last_day_of_fiscal_quarter")))
-    return c.select("date_day", "fiscal_year", "fiscal_quarter", "day_of_fiscal_quarter")
+    start = fiscal_quarter_start(day, first_month)
+    position = F.datediff(day, start) + 1
+    return ((position % 7 == 0) & (position != 91)) | (F.date_add(day, 1) == F.add_months(start, 3))
+
+
+def fiscal_calendar(bounds: DataFrame, start: str, end: str, first_month: int = 2) -> DataFrame:
+    """Date dimension for the days from ``start`` to ``end`` of the one row of ``bounds``.
+
+    The fiscal year is named for the calendar year it ends in and weeks start on Sunday. The normalised day and week of
+    a quarter count back from its last day, which is day 90 of week 12, so that quarters of unequal length line up.
+    """
+    day = F.col("date_day")
+    ahead = F.add_months(day, (13 - first_month) % 12)
+    quarter, year = fiscal_quarter_start(day, first_month), fiscal_year_start(day, first_month)
+    last = F.date_sub(F.add_months(quarter, 3), 1)
+    left = F.datediff(last, day)
+    return bounds.select(F.explode(F.sequence(start, end)).alias("date_day")).select(
+        "date_day", F.year(ahead).alias("fiscal_year"), F.quarter(ahead).alias("fiscal_quarter"),
+        F.concat(F.lit("FY"), F.date_format(ahead, "yy"), F.lit("-Q"), F.quarter(ahead)).alias("fiscal_quarter_name"),
+        F.month(ahead).alias("month_of_fiscal_year"), (F.datediff(day, quarter) + 1).alias("day_of_fiscal_quarter"),
+        (F.datediff(day, year) + 1).alias("day_of_fiscal_year"), quarter.alias("first_day_of_fiscal_quarter"),
+        last.alias("last_day_of_fiscal_quarter"), week_start(day).alias("first_day_of_week"),
+        (90 - left).alias("normalised_day"), (12 - F.floor(left / 7)).cast("int").alias("normalised_week"),
+        is_weekly_snapshot(day, first_month).alias("is_weekly_snapshot"))
 
 
 MISSING_KEY = "-1"
@@ -203,6 +223,13 @@ def surrogate_key(cols: Sequence[str]) -> Column:
     return F.when(all_null, F.md5(F.lit(MISSING_KEY))).otherwise(F.md5(F.concat_ws("-", *parts)))
 
 
+def value_dimension(df: DataFrame, column: str) -> DataFrame:
+    """The distinct values of a column with their surrogate keys, and a member named for the missing value."""
+    values = df.filter(F.col(column).isNotNull() & (F.col(column) != MISSING_KEY)).select(column).distinct()
+    missing = df.sparkSession.range(1).select(F.md5(F.lit(MISSING_KEY)).alias("dim_key"), F.lit(f"Missing {column}").alias(column))
+    return values.select(surrogate_key([column]).alias("dim_key"), column).unionByName(missing)
+
+
 def build_dimension(df: DataFrame, id_col: str, attrs: Sequence[str], missing_label: str = "Missing") -> DataFrame:
     """Distinct members with a surrogate key, plus a 'Missing' member (key md5('-1')) for NULL
     references."""
@@ -225,10 +252,17 @@ def audit_columns(df: DataFrame, existing: DataFrame | None, key: str, as_of: Co
     return out.join(prev, key, "left").withColumn("created_at", F.coalesce("_created", as_of)).drop("_created")
 
 
-def golden_record(sources: DataFrame, key: str, fields: Sequence[str], precedence: str, recency: str) -> DataFrame:
-    """Merge records of one entity from several systems field by field: each field takes the
-    value of the highest-precedence system (lowest number) that has it, newest first within a
-    system. ``sources`` is the union of the systems' rows with ``precedence`` and ``recency``."""
-    aggs = [F.min(F.when(F.col(f).isNotNull(), F.struct(F.col(precedence), (-ntz_micros(
-        F.col(recency).cast("timestamp_ntz"))).alias("_r"), F.col(f).alias("v")))).alias(f) for f in fields]
-    return sources.groupBy(key).agg(*aggs).select(key, *[F.col(f"{f}.v").alias(f) for f in fields])
+def golden_record(records: DataFrame, key: str, system: str, latest_by: Sequence[str],
+                  precedence: dict[str, Sequence[str]]) -> DataFrame:
+    """Merge the records that several systems hold of one entity, field by field.
+
+    Of each system only the latest record counts (greatest ``latest_by``), even where its fields are NULL.
+    ``precedence`` lists for each field the systems to take it from; the first one that has a value wins. ``sources``
+    is the number of systems that know the entity.
+    """
+    latest = latest_per_key(records.select(key, system, *dict.fromkeys([*latest_by, *precedence])), [key, system], latest_by)
+    of_system = [F.max(F.when(F.col(system) == s, F.col(field))).alias(f"_{field}_{i}")
+                 for field, systems in precedence.items() for i, s in enumerate(systems)]
+    merged = latest.groupBy(key).agg(*of_system, F.count("*").cast("int").alias("sources"))
+    return merged.select(key, *[F.coalesce(*[F.col(f"_{field}_{i}") for i in range(len(systems))]).alias(field)
+                                for field, systems in precedence.items()], "sources")

@@ -1,6 +1,5 @@
-"""Telemetry building blocks: request outcomes from step events, named counters computed per
-table with per-counter failure isolation, merging of metric sources, event parameter tables, and
-query-log scores and sensitive-access audits."""
+"""Telemetry building blocks: outcomes of code suggestions from their steps, named counters computed per
+table with per-counter failure isolation, merging of metric sources and event parameter tables."""
 
 from __future__ import annotations
 
@@ -10,27 +9,34 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fathom.functions.columns import ntz_micros
 
-def event_outcomes(events: DataFrame, request: str, step: str, ts: str, steps: Sequence[str],
-                   precedence: Sequence[str]) -> DataFrame:
-    """One row per request: a flag and the latency (seconds from the first step) of each step, and
-    the outcome (the first step of ``precedence`` present). Requests with any step recorded more
-    than once are dropped. One conditional aggregate, no self-joins."""
-    aggs = [F.min(ts).alias("_start")]
-    for s in steps:
-        aggs += [F.count(F.when(F.col(step) == s, 1)).alias(f"_{s}_n"), F.min(F.when(F.col(step) == s, F.col(ts))).alias(f"_{s}_at")]
-    per = events.groupBy(request).agg(*aggs)
-    repeated = F.lit(False)
-    for s in steps:
-        repeated = repeated | (F.col(f"_{s}_n") > 1)
-    outcome = F.lit(None).cast("string")
-    for s in reversed(list(precedence)):
-        outcome = F.when(F.col(f"_{s}_n") > 0, F.lit(s)).otherwise(outcome)
-    cols = [request, outcome.alias("outcome")]
-    for s in steps:
-        cols += [(F.col(f"_{s}_n") > 0).alias(f"has_{s}"),
-                 (F.timestamp_diff("MICROSECOND", F.col("_start"), F.col(f"_{s}_at")) / 1e6).alias(f"seconds_to_{s}")]
-    return per.filter(~repeated).select(*cols)
+
+SUGGESTION_ACTIONS = ["accepted", "rejected", "cancelled", "stream_completed", "error", "shown", "loaded", "requested"]
+
+
+def suggestion_outcomes(steps: DataFrame) -> DataFrame:
+    """One row per code suggestion from its steps (suggestion_id, action, language, created_at).
+
+    The outcome is the first of SUGGESTION_ACTIONS that occurred. Suggestions without a request, or with any action more
+    than once, are left out; an accepted suggestion's rejection is ignored. Waiting times are whole milliseconds.
+    """
+    of = lambda action, value: F.max(F.when(F.col("action") == action, value))
+    per = steps.groupBy("suggestion_id").agg(
+        *[F.count_if(F.col("action") == a).alias(f"{a}_n") for a in SUGGESTION_ACTIONS],
+        *[of(a, F.floor(ntz_micros("created_at") / 1000)).alias(f"{a}_at") for a in SUGGESTION_ACTIONS],
+        of("requested", F.col("created_at")).alias("request_time"),
+        *[of(a, F.when(F.col("language") != "", F.col("language"))).alias(f"{a}_in") for a in SUGGESTION_ACTIONS])
+    once = per.filter((F.col("requested_n") == 1) & (F.greatest(*[f"{a}_n" for a in SUGGESTION_ACTIONS]) == 1))
+    happened = F.coalesce(*[F.when(F.col(f"{a}_n") > 0, F.lit(a)) for a in SUGGESTION_ACTIONS])
+    if_not_accepted = lambda value: F.when(F.col("accepted_n") == 0, value)
+    wait = lambda start, end: end - F.col(start)
+    return once.select(
+        "suggestion_id", happened.alias("outcome"),
+        F.coalesce("requested_in", "loaded_in", "accepted_in", if_not_accepted(F.col("rejected_in")), "cancelled_in").alias("language"),
+        F.col("request_time").alias("requested_at"), wait("requested_at", F.col("loaded_at")).alias("load_ms"),
+        wait("requested_at", F.col("shown_at")).alias("time_to_show_ms"),
+        wait("shown_at", F.coalesce("accepted_at", "rejected_at")).alias("display_ms"))
 
 
 def compute_counters(tables: dict[str, DataFrame], definitions: dict[str, tuple[str, Column]]) -> DataFrame:
@@ -84,23 +90,3 @@ def event_parameters(events: DataFrame, id_col: str, params_col: str, skip: Sequ
     value_fields = [f.name for f in p.schema["p"].dataType["value"].dataType.fields]
     vals = [F.col(f"p.value.{f}").cast("string") for f in PARAM_TYPES if f in value_fields]
     return p.select(id_col, F.col("p.key").alias("key"), F.coalesce(*vals).alias("value"))
-
-
-def workload_efficiency(query_log: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Score per workload: 25% share of queries without local spill, 50% without remote spill,
-    25% mean partition-pruning ratio (scanned / total partitions, inverted)."""
-    pruning = 1 - F.col("partitions_scanned") / F.greatest(F.col("partitions_total"), F.lit(1))
-    per = query_log.groupBy(*keys).agg(
-        F.avg((F.col("bytes_spilled_local") == 0).cast("double")).alias("no_local_spill"),
-        F.avg((F.col("bytes_spilled_remote") == 0).cast("double")).alias("no_remote_spill"),
-        F.avg(pruning).alias("pruning"))
-    return per.withColumn("efficiency_score",
-                          100 * (0.25 * F.col("no_local_spill") + 0.5 * F.col("no_remote_spill") + 0.25 * F.col("pruning")))
-
-
-def audit_sensitive_access(access_log: DataFrame, tags: DataFrame) -> DataFrame:
-    """Queries that read tagged columns: each logged query's accessed columns (an array of
-    'table.column') are exploded and joined to the tag table."""
-    acc = access_log.select("query_id", "user_name", "query_at", F.explode("columns_accessed").alias("column_ref"))
-    t = tags.select(F.concat_ws(".", "table_name", "column_name").alias("column_ref"), "tag")
-    return acc.join(t, "column_ref")

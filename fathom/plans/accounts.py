@@ -154,6 +154,30 @@ def pseudonymize_emails(loads: DataFrame, salt: str = DEFAULT_SALT) -> tuple[Dat
     return hashed, mapping
 
 
+TERRITORY = ["sales_segment", "billing_country", "account_owner_email"]
+
+
+def territory_history(loads: DataFrame) -> DataFrame:
+    """Versions of each account's territory: a new one at each change, and at each return after missing from a load.
+
+    ``valid_to`` is the time of the first later load where the account differs or is missing. A load that is applied
+    again changes nothing.
+    """
+    # One row per load: its place in time and the time of the next one.
+    in_time = Window.orderBy("batch_time", "_task_instance")
+    times = batch_times(loads).select("_task_instance", "batch_time", F.row_number().over(in_time).alias("_n"),
+                                      F.lead("batch_time").over(in_time).alias("next_time"))
+    rows = loads.select("account_id", "_task_instance", "_uploaded_at", "last_modified_at", *TERRITORY)
+    rows = latest_per_key(rows, ["account_id", "_task_instance"], ["_uploaded_at", "last_modified_at"]).join(times, "_task_instance")
+    # An account has one row per load here.
+    by_load = Window.partitionBy("account_id").orderBy("_n")
+    same = F.struct("_n", *TERRITORY).eqNullSafe(F.lag(F.struct((F.col("_n") + 1).alias("_n"), *TERRITORY)).over(by_load))
+    versions = rows.withColumn("_opens", (~same).cast("int")).withColumn("_version", F.sum("_opens").over(by_load))
+    return (versions.groupBy("account_id", "_version", *TERRITORY)
+            .agg(F.min("batch_time").alias("start"), F.max(F.struct("_n", "next_time"))["next_time"].alias("end"))
+            .select("account_id", *TERRITORY, epoch_to_ntz("start").alias("valid_from"), epoch_to_ntz("end").alias("valid_to")))
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at a new ``path`` (an existing one is refused, never replaced) and
     return the written table."""
@@ -170,6 +194,11 @@ def account_history_from_loads(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_table(account_history(_loads(spark, base_dir)), new_scratch_dir(spark, "account-history"))
 
 
+def account_territory_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the history of each account's segment, country and owner, and return it."""
+    return write_table(territory_history(_loads(spark, base_dir)), new_scratch_dir(spark, "account-territories"))
+
+
 def latest_account_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current account table: rows of the newest load only, one per account."""
     return current_accounts(_loads(spark, base_dir))
@@ -358,3 +387,19 @@ PSEUDONYMIZE_OWNER_EMAILS_SQL = f"""
 SELECT account_id, _uploaded_at, sha256(lower(trim(account_owner_email)) || '{DEFAULT_SALT}') AS email_hash
 FROM crm_account_loads
 """
+
+ACCOUNT_TERRITORY_SNAPSHOT_SQL = """
+WITH bt AS (SELECT _task_instance, max(_uploaded_at) AS t FROM crm_account_loads GROUP BY ALL),
+n AS (SELECT *, row_number() OVER (ORDER BY t, _task_instance) AS n FROM bt),
+r AS (SELECT account_id, sales_segment, billing_country, account_owner_email, n FROM crm_account_loads JOIN n USING (_task_instance)
+      QUALIFY row_number() OVER (PARTITION BY account_id, n ORDER BY _uploaded_at DESC, last_modified_at DESC,
+        sales_segment DESC NULLS LAST, billing_country DESC NULLS LAST, account_owner_email DESC NULLS LAST) = 1),
+f AS (SELECT r.*, p.account_id IS NULL AS opens FROM r LEFT JOIN r p ON p.account_id = r.account_id AND p.n = r.n - 1
+        AND p.sales_segment IS NOT DISTINCT FROM r.sales_segment AND p.billing_country IS NOT DISTINCT FROM r.billing_country
+        AND p.account_owner_email IS NOT DISTINCT FROM r.account_owner_email),
+v AS (SELECT *, sum(opens::INT) OVER (PARTITION BY account_id ORDER BY n) AS v FROM f),
+e AS (SELECT account_id, sales_segment, billing_country, account_owner_email, min(n) AS a, max(n) AS b FROM v GROUP BY account_id, sales_segment, billing_country, account_owner_email, v)
+SELECT account_id, sales_segment, billing_country, account_owner_email,
+  make_timestamp(CAST(round(x.t * 1000000) AS BIGINT)) AS valid_from, make_timestamp(CAST(round(y.t * 1000000) AS BIGINT)) AS valid_to
+FROM e JOIN n x ON x.n = e.a LEFT JOIN n y ON y.n = e.b + 1
+"""

@@ -13,6 +13,7 @@ reason.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,9 @@ from pyspark.sql import types as T
 
 from fathom.functions.columns import clean_page_path, parse_tracker_time
 from fathom.operators.checks import repeated_keys
+from fathom.operators.joins import range_lookup
 from fathom.operators.ranking import distributed_rank
+from fathom.plans.accounts import write_table
 from fathom.session import new_scratch_dir
 from fathom.sources.tables import SCHEMAS, read_table
 
@@ -297,6 +300,30 @@ def export_window_csv(events: DataFrame, start: str, end: str, path: str,
     return window
 
 
+_OCTET = "(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+
+
+def ip_number(address: Column) -> Column:
+    """An IPv4 address as a number; NULL for anything else."""
+    parts = F.split(address, r"\.")
+    number = reduce(lambda total, i: total * 256 + F.get(parts, F.lit(i)).cast("bigint"), range(4), F.lit(0).cast("bigint"))
+    return F.when(address.rlike(rf"\A{_OCTET}(\.{_OCTET}){{3}}\z"), number)
+
+
+def locate_visitors(events: DataFrame, ranges: DataFrame, map_path: str) -> DataFrame:
+    """Events and distinct visitors per country, located by the smallest address range (start_ip, end_ip, country).
+
+    The map from hashed address to country is written to ``map_path``, so that later jobs need no addresses.
+    """
+    visits = events.groupBy(F.sha2("user_ipaddress", 256).alias("ip_hash"), ip_number(F.col("user_ipaddress")).alias("address"),
+                            "domain_userid").agg(F.count("*").alias("events"))
+    located = range_lookup(visits, "address", ranges, "start_ip", "end_ip", ["country"])
+    write_table(visits.select("ip_hash", "address").distinct().join(located, "address").select("ip_hash", "country"), map_path)
+    countries = events.sparkSession.read.parquet(map_path)
+    return visits.join(countries, "ip_hash", "left").groupBy("country").agg(
+        F.sum("events").alias("events"), F.count_distinct("domain_userid").alias("visitors"))
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs over the raw tables
 

@@ -69,63 +69,6 @@ def commitment_tracking(assignments: DataFrame, iterations: DataFrame) -> DataFr
              .withColumn("say_do_ratio", F.when(F.col("committed") > 0, F.col("delivered") / F.col("committed")).cast("double")))
 
 
-PLAN_RANK = {"free": 0, "trial": 1, "premium": 2, "ultimate": 3}
-
-
-def effective_memberships(members: DataFrame, shares: DataFrame, ancestry: DataFrame,
-                          plans: DataFrame, billable_levels: Sequence[int] = (20, 30, 40, 50)) -> DataFrame:
-    """Per user and namespace: how access is held (direct, inherited from an ancestor, or shared
-    from another group), whether it is billable, and the user's highest plan over all of them.
-
-    ``members``: user_id, namespace_id, access_level. ``shares``: namespace_id, shared_with_id
-    (a group whose members gain access to the namespace). ``ancestry``: ancestor_id,
-    namespace_id (every ancestor-descendant pair, a namespace being its own ancestor).
-    ``plans``: namespace_id, plan.
-    """
-    direct = members.select("user_id", "namespace_id", "access_level", F.lit("direct").alias("access_type"))
-    inherited = (members.join(ancestry.withColumnRenamed("namespace_id", "_desc"),
-                              members.namespace_id == ancestry.ancestor_id)
-                        .filter(F.col("_desc") != F.col("ancestor_id"))
-                        .select("user_id", F.col("_desc").alias("namespace_id"), "access_level",
-                                F.lit("inherited").alias("access_type")))
-    shared = (members.join(shares.withColumnRenamed("namespace_id", "_target"),
-                           members.namespace_id == shares.shared_with_id)
-                     .select("user_id", F.col("_target").alias("namespace_id"), "access_level",
-                             F.lit("shared").alias("access_type")))
-    rank = F.create_map(*[x for k, v in PLAN_RANK.items() for x in (F.lit(k), F.lit(v))])
-    order = F.create_map(F.lit("direct"), F.lit(0), F.lit("inherited"), F.lit(1), F.lit("shared"), F.lit(2))
-    allx = direct.unionByName(inherited).unionByName(shared)
-    best = (allx.groupBy("user_id", "namespace_id")
-                .agg(F.max("access_level").alias("access_level"),
-                     F.min(F.struct(order[F.col("access_type")].alias("_o"), F.col("access_type").alias("t")))["t"]
-                      .alias("access_type")))
-    with_plan = best.join(plans, "namespace_id", "left").withColumn("_rank", F.coalesce(rank[F.col("plan")], F.lit(-1)))
-    # A per-user maximum joined back (combined map-side), so a user with very many namespaces is
-    # never gathered into one window partition.
-    top = with_plan.groupBy("user_id").agg(F.max("_rank").alias("highest_plan_rank"))
-    return (with_plan.withColumn("is_billable", F.col("access_level").isin(*billable_levels))
-                     .join(top, "user_id").drop("_rank"))
-
-
-ROLE_WEIGHTS = {"creator": 3.0, "owner": 2.0, "user": 1.0}
-
-
-def match_by_affiliation(members: DataFrame, affiliations: DataFrame, weights: dict[str, float] = ROLE_WEIGHTS) -> DataFrame:
-    """The account that most likely owns each group: every member's account scores the weight of
-    the member's role; the top score wins (ties: smaller account id), with its share of the total.
-
-    ``members``: group_id, user_id, role. ``affiliations``: user_id, account_id.
-    """
-    w = F.create_map(*[x for k, v in weights.items() for x in (F.lit(k), F.lit(v))])
-    scored = (members.join(affiliations, "user_id")
-                     .groupBy("group_id", "account_id").agg(F.sum(F.coalesce(w[F.col("role")], F.lit(0.0))).alias("score")))
-    total = scored.groupBy("group_id").agg(F.sum("score").alias("_total"),
-                                           F.min(F.struct((-F.col("score")).alias("_neg"), F.col("account_id").alias("a")))
-                                            .alias("_top"))
-    return total.select("group_id", F.col("_top.a").alias("account_id"), (-F.col("_top._neg")).alias("score"),
-                        (-F.col("_top._neg") / F.col("_total")).cast("double").alias("share"))
-
-
 def prioritize_requests(links: DataFrame, accounts: DataFrame, as_of: Column,
                         weights: tuple[float, float, float] = (0.5, 0.3, 0.2)) -> DataFrame:
     """Score feature requests by the ARR of the accounts asking (log-scaled), the share of them

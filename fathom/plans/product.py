@@ -1,8 +1,8 @@
 """Product and people reports beyond the core jobs: namespace event roll-ups, onboarding
 milestones, metrics mapped from events, a wide metric table, seat usage (paid and free users,
 over-quota), the opportunity stage funnel, ticket cycle times and a rolling SLA ratio; plus
-reusable pieces for target spreading, pipeline coverage, usage-based cost sharing, contact
-segmentation, reference mining, history redaction, row entitlements and table checks.
+reusable pieces for usage-based cost sharing, contact segmentation, reference mining, demand for
+features, history redaction and table checks.
 """
 
 from __future__ import annotations
@@ -14,8 +14,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fathom.functions.columns import crm_id_18
 from fathom.operators.history import latest_per_key
 from fathom.operators.joins import asof_join
+from fathom.operators.ranking import distributed_rank
 from fathom.operators.telemetry_ops import compute_counters
 from fathom.plans.accounts import current_accounts
 from fathom.plans.clickstream import CLEAN_EVENTS_SQL, clean_events, with_context_columns
@@ -152,41 +154,6 @@ def sla_rolling(audits: DataFrame) -> DataFrame:
     return rolling_ratio(sla, "month", "met", "n", 3)
 
 
-def spread_targets(targets: DataFrame, calendar: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Monthly targets spread evenly over the month's days, with week-, month-, quarter- and
-    year-to-date sums (fiscal periods from the calendar)."""
-    days = calendar.select("date_day", "fiscal_year", "fiscal_quarter", "first_day_of_week",
-                           F.trunc("date_day", "month").alias("month"))
-    j = targets.join(days, "month")
-    daily = j.withColumn("daily_target", F.col("target") / F.dayofmonth(F.last_day("month")))
-    out = daily
-    # Each window spans one key's days of one period, so its size is bounded by the calendar.
-    for name, part in (("wtd", "first_day_of_week"), ("mtd", "month"), ("qtd", "fiscal_quarter"), ("ytd", "fiscal_year")):
-        scope = [*keys, "fiscal_year", part] if part != "fiscal_year" else [*keys, "fiscal_year"]
-        w = Window.partitionBy(*scope).orderBy("date_day").rowsBetween(Window.unboundedPreceding, 0)
-        out = out.withColumn(f"target_{name}", F.sum("daily_target").over(w))
-    return out.drop("target")
-
-
-STAGES = ["0-Pending Acceptance", "1-Discovery", "2-Scoping", "3-Technical Evaluation", "4-Proposal", "5-Negotiating",
-          "6-Awaiting Signature", "7-Closing", "Closed Won", "8-Closed Lost", "9-Unqualified", "10-Duplicate"]
-
-
-def pipeline_coverage(opps: DataFrame, targets: DataFrame, period_col: str, keys: Sequence[str],
-                      stages: Sequence[str] = tuple(STAGES)) -> DataFrame:
-    """Booked and open pipeline by stage against targets on a dense grid: every (period, keys)
-    present on either side gets a row for each stage of the (literal) stage list."""
-    o = opps.withColumn("_booked", F.when(F.col("stage_name") == WON_STAGE, F.col("net_arr")).otherwise(0)) \
-            .withColumn("_open", F.when(~F.col("stage_name").isin(*CLOSED_STAGES), F.col("net_arr")).otherwise(0))
-    agg = o.groupBy(period_col, *keys, "stage_name").agg(F.sum("_booked").alias("booked"), F.sum("_open").alias("open_pipeline"))
-    grid = (agg.select(period_col, *keys).unionByName(targets.select(period_col, *keys)).distinct()
-               .withColumn("stage_name", F.explode(F.array(*[F.lit(x) for x in stages]))))
-    full = grid.join(agg, [period_col, *keys, "stage_name"], "left").fillna(0, ["booked", "open_pipeline"])
-    t = targets.groupBy(period_col, *keys).agg(F.sum("target").alias("target"))
-    return (full.join(t, [period_col, *keys], "left")
-                .withColumn("coverage", F.when(F.col("target") > 0, (F.col("open_pipeline") / F.col("target")).cast("double"))))
-
-
 def allocate_by_usage(pool: DataFrame, usage: DataFrame, keys: Sequence[str], consumer: str) -> DataFrame:
     """Spread each day's shared cost over consumers by their share of that day's usage, with the
     unit cost (cost per usage unit)."""
@@ -239,34 +206,47 @@ def extract_references(docs: DataFrame, text: str, id_patterns: dict[str, str])
     return out
 
 
-def redact_history(history: DataFrame, requests: DataFrame, email_col: str, keep: Sequence[str],
-                   hash_fn) -> DataFrame:
-    """History rows of requested subjects stay, with every text column outside ``keep`` blanked
-    and the email replaced by its hash; other rows are unchanged."""
-    tagged = history.withColumn("_h", hash_fn(F.col(email_col)))
-    hit = tagged.join(requests.select(F.col("email_hash").alias("_h")).distinct().withColumn("_hit", F.lit(True)), "_h", "left")
-    out = hit
-    for f in history.schema.fields:
-        if f.name in keep:
-            continue
-        if f.name == email_col:
-            out = out.withColumn(f.name, F.when(F.col("_hit"), F.col("_h")).otherwise(F.col(f.name)))
-        elif f.dataType.simpleString() == "string":
-            out = out.withColumn(f.name, F.when(F.col("_hit"), F.lit("[redacted]")).otherwise(F.col(f.name)))
-    return out.drop("_h", "_hit")
-
-
-def row_entitlements(rules: DataFrame, users: DataFrame, all_regions: Sequence[str]) -> DataFrame:
-    """User x region grants from role rules (role, region; region '*' = every region of
-    ``all_regions``, expanded from the literal list rather than joined)."""
-    direct = users.join(rules.filter(F.col("region") != "*"), "role").select("user_id", "region")
-    wild = users.join(rules.filter(F.col("region") == "*").select("role"), "role").select(
-        "user_id", F.explode(F.array(*[F.lit(r) for r in all_regions])).alias("region"))
-    return direct.unionByName(wild).distinct()
-
-
-def filter_by_entitlement(df: DataFrame, grants: DataFrame, user_id: str, region_col: str) -> DataFrame:
-    mine = grants.filter(F.col("user_id") == user_id).select(F.col("region").alias(region_col))
+def redact_history(history: DataFrame, requests: DataFrame, email_col: str, text_cols: Sequence[str], hash_fn,
+                   mask: str = "GDPR Redacted") -> DataFrame:
+    """History rows of requested subjects (``email_hash``) stay, with their email replaced by its hash and the
+    ``text_cols`` by ``mask``, NULLs included; other rows are unchanged."""
+    wanted = requests.select(F.col("email_hash").alias("_wanted")).distinct()
+    tagged = history.withColumn("_hash", hash_fn(F.col(email_col))).join(wanted, F.col("_hash") == F.col("_wanted"), "left")
+    named = F.col("_wanted").isNotNull()
+    out = tagged.withColumns({c: F.when(named, F.lit(mask)).otherwise(F.col(c)) for c in text_cols})
+    return out.withColumn(email_col, F.when(named, F.col("_hash")).otherwise(F.col(email_col))).select(*history.columns)
+
+
+CRM_LINK_ID = r"(?<=https://crm\.example\.test/)[A-Za-z0-9]++"
+
+
+def request_demand(comments: DataFrame, opps: DataFrame, accounts: DataFrame, arr: DataFrame, id_pattern: str = CRM_LINK_ID) -> DataFrame:
+    """Rank feature requests by the revenue of the customers whose CRM records their comments link to.
+
+    ``comments``: request_id, text. ``accounts``: account_id. ``arr``: account_id, arr. A link to a deal also counts its
+    account. Ids have 15 or 18 characters and are compared in their longer form; unknown ones are ignored.
+    """
+    ids = extract_references(comments, "text", {"ids": id_pattern}).select("request_id", F.explode("ids").alias("id"))
+    linked = ids.filter(F.length("id").isin(15, 18)).select("request_id", crm_id_18("id").alias("id")).distinct()
+    known = accounts.select(crm_id_18("account_id").alias("account_id")).distinct()
+    deals = opps.filter(~F.col("is_deleted")).select(crm_id_18("opportunity_id").alias("id"), crm_id_18("account_id").alias("account_id"),
+                                                     "is_closed", "net_arr")
+    linked_deals = linked.join(deals, "id")
+    asking = (linked.select("request_id", F.col("id").alias("account_id")).unionByName(linked_deals.select("request_id", "account_id"))
+              .distinct().join(known, "account_id", "left_semi"))
+    revenue = arr.groupBy(crm_id_18("account_id").alias("account_id")).agg(F.sum("arr").alias("arr"))
+    by_account = asking.join(revenue, "account_id", "left").groupBy("request_id").agg(F.count("*").alias("accounts"), F.sum("arr").alias("arr"))
+    is_open = ~F.col("is_closed")
+    by_deal = linked_deals.groupBy("request_id").agg(F.count_if(is_open).alias("open_deals"), F.sum(F.when(is_open, F.col("net_arr"))).alias("open_net_arr"))
+    or_zero = lambda c, kind: F.coalesce(F.col(c), F.lit(0)).cast(kind).alias(c)
+    per = by_account.join(by_deal, "request_id", "full").select(
+        "request_id", or_zero("accounts", "bigint"), or_zero("arr", "decimal(18,2)"), or_zero("open_deals", "bigint"), or_zero("open_net_arr", "decimal(18,2)"))
+    return distributed_rank(per, [], [F.desc(F.col("arr") + F.col("open_net_arr"))], "demand_rank", method="rank")
+
+
+def filter_by_entitlement(df: DataFrame, grants: DataFrame, user_id, region_col: str) -> DataFrame:
+    """Rows of the regions that ``grants`` (user_id, geo) give to one viewer."""
+    mine = grants.filter(F.col("user_id") == user_id).select(F.col("geo").alias(region_col))
     return df.join(mine, region_col, "left_semi")
 
 

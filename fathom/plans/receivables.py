@@ -34,6 +34,23 @@ def aging(invoices: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
                .agg(F.sum("balance").cast(MONEY).alias("open_balance"), F.count(F.lit(1)).alias("invoices")))
 
 
+def call_list(invoices: DataFrame, payments: DataFrame, as_of: dt.date = AS_OF, k: int = 20) -> DataFrame:
+    """The ``k`` accounts of each currency that owe most overdue money, with their oldest debt and last payment.
+
+    Only the accounts on the list are looked up among the payments.
+    """
+    day = F.lit(as_of)
+    overdue = (invoices.filter((F.col("status") == "Posted") & (F.col("balance") > 0) & (F.col("invoice_date") <= day) & (F.col("due_date") < day))
+               .groupBy("currency", "account_id").agg(F.sum("balance").cast(MONEY).alias("overdue"), F.min("due_date").alias("oldest_due_date")))
+    by_debt = Window.partitionBy("currency").orderBy(F.desc("overdue"), "account_id")
+    top = overdue.withColumn("position", F.row_number().over(by_debt)).filter(F.col("position") <= k)
+    paid = (payments.filter((F.col("status") == "Processed") & (F.col("amount") > 0) & (F.col("payment_date") <= day))
+            .join(top.select("account_id").distinct(), "account_id", "left_semi")
+            .groupBy("account_id").agg(F.max("payment_date").alias("last_payment_date")))
+    return (top.join(paid, "account_id", "left")
+            .select("currency", "position", "account_id", "overdue", "oldest_due_date", "last_payment_date").orderBy("currency", "position"))
+
+
 def _posted_cash(invoices: DataFrame, payments: DataFrame) -> DataFrame:
     """Processed payments applied to Posted invoices, in the invoice's currency."""
     posted = invoices.filter(F.col("status") == "Posted").select(
@@ -145,6 +162,13 @@ def collections_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) with the default parameters.
+
+
+def collections_call_list(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF, k: int = 20) -> DataFrame:
+    """Ranked call list for the collections team."""
+    return call_list(read_table(spark, base_dir, "invoices"), read_table(spark, base_dir, "payments"), as_of, k)
+
+
 RECEIVABLES_AGING_SQL = """
 SELECT account_id, currency,
   CASE WHEN d <= 0 THEN 'Current' WHEN d <= 30 THEN '1-30' WHEN d <= 60 THEN '31-60' WHEN d <= 90 THEN '61-90'
@@ -210,3 +234,13 @@ SELECT p.currency, p.cohort_month, CAST(p.months_after AS INTEGER) AS months_aft
 FROM paid p JOIN billed b USING (currency, cohort_month)
 GROUP BY p.currency, p.cohort_month, p.months_after, b.billed
 """
+
+COLLECTIONS_CALL_LIST_SQL = f"""
+WITH o AS (SELECT currency, account_id, sum(balance) AS overdue, min(due_date) AS oldest_due_date FROM invoices
+           WHERE status = 'Posted' AND balance > 0 AND invoice_date <= DATE '{AS_OF}' AND due_date < DATE '{AS_OF}' GROUP BY ALL),
+p AS (SELECT account_id, max(payment_date) AS last_payment_date FROM payments
+      WHERE status = 'Processed' AND amount > 0 AND payment_date <= DATE '{AS_OF}' GROUP BY ALL)
+SELECT currency, CAST(row_number() OVER (PARTITION BY currency ORDER BY overdue DESC, account_id) AS INTEGER) AS position,
+       account_id, overdue, oldest_due_date, last_payment_date
+FROM o LEFT JOIN p USING (account_id) QUALIFY position <= 20
+"""

@@ -423,7 +423,7 @@ def account_feature_table(spark: SparkSession, base_dir: str, cutoff: dt.date =
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB)
 
-_STATES_SQL = """
+STATES_SQL = """
 live_opps AS (SELECT opportunity_id, stage_name, close_date, net_arr FROM opportunities WHERE NOT is_deleted),
 h AS (SELECT * FROM opportunity_field_history
       WHERE field IN ('created', 'StageName', 'CloseDate', 'Net_ARR__c')
@@ -446,7 +446,7 @@ states AS (
   FROM nx JOIN live_opps l USING (opportunity_id))
 """
 
-OPPORTUNITY_STATE_HISTORY_SQL = "WITH " + _STATES_SQL + "SELECT * FROM states"
+OPPORTUNITY_STATE_HISTORY_SQL = "WITH " + STATES_SQL + "SELECT * FROM states"
 
 ENTRIES_SQL = """
 sr AS (SELECT * FROM opportunity_field_history WHERE field = 'StageName'),
@@ -553,7 +553,7 @@ _CUTOFF = FEATURE_CUTOFF
 _LAST_INSTANT = (dt.datetime.combine(_CUTOFF, dt.time()) - dt.timedelta(microseconds=1)).isoformat(sep=" ")
 _LABEL_MONTH = (FEATURE_CUTOFF + dt.timedelta(days=90)).replace(day=1)
 
-ACCOUNT_FEATURE_TABLE_SQL = "WITH " + REVENUE_LIVE_SQL + "," + _STATES_SQL + f""",
+ACCOUNT_FEATURE_TABLE_SQL = "WITH " + REVENUE_LIVE_SQL + "," + STATES_SQL + f""",
 now AS (SELECT account_id, arr FROM acct_month WHERE month = DATE '{_CUTOFF}' AND arr > 0),
 ago AS (SELECT account_id, arr AS a FROM acct_month WHERE month = DATE '{_CUTOFF.replace(year=_CUTOFF.year - 1)}'),
 lat AS (SELECT account_id, arr AS l FROM acct_month WHERE month = DATE '{_LABEL_MONTH}'),
@@ -577,7 +577,7 @@ _Q1 = (QUARTER_START.replace(day=1) + dt.timedelta(days=95)).replace(day=1)
 _Q_END = (dt.datetime.combine(_Q1, dt.time()) - dt.timedelta(microseconds=1)).isoformat(sep=" ")
 _CLOSED_SQL = ", ".join(f"'{x}'" for x in CLOSED_STAGES)
 
-OPPORTUNITY_QUARTER_WATERFALL_SQL = "WITH " + _STATES_SQL + f""",
+OPPORTUNITY_QUARTER_WATERFALL_SQL = "WITH " + STATES_SQL + f""",
 s AS (SELECT opportunity_id, coalesce(stage_name NOT IN ({_CLOSED_SQL}) AND close_date >= DATE '{_Q0}'
                                       AND close_date < DATE '{_Q1}', false) AS s_in, net_arr AS s_arr
       FROM states WHERE valid_from <= TIMESTAMP '{_Q0}' AND (valid_to IS NULL OR TIMESTAMP '{_Q0}' < valid_to)),

@@ -74,6 +74,19 @@ SCHEMAS: dict[str, T.StructType] = {
         ("namespace_id", L), ("parent_id", L), ("namespace_name", S), ("namespace_type", S), ("plan_name", S),
         ("owner_user_id", L), ("visibility_level", I), ("created_at", TS), ("valid_from", TS),
         ("valid_to", TS)),
+    "product_users": _schema(
+        ("user_id", L), ("email", S), ("state", S), ("user_type", S), ("account_id", S), ("created_at", TS)),
+    "namespace_members": _schema(
+        ("member_id", L), ("namespace_id", L), ("user_id", L), ("invited_namespace_id", L), ("access_level", I),
+        ("invited_at", TS), ("requested_at", TS)),
+    "sales_targets": _schema(
+        ("target_id", L), ("kpi_name", S), ("target_month", D), ("sales_segment", S), ("order_type", S),
+        ("deal_path", S), ("allocated_target", MONEY)),
+    "query_history": _schema(
+        ("query_id", S), ("warehouse", S), ("user_name", S), ("query_type", S), ("execution_status", S),
+        ("model_name", S), ("started_at", TS), ("ended_at", TS), ("bytes_scanned", L), ("bytes_spilled_local", L),
+        ("bytes_spilled_remote", L), ("partitions_total", L), ("partitions_scanned", L),
+        ("accessed_columns", T.ArrayType(S))),
 }
 
 

@@ -70,12 +70,13 @@ def test_intervals_retention_blend_schema_deletes_multiplicity(spark):
 
 
 def test_calendar_keys_dimensions_golden(spark):
-    cal = S.fiscal_calendar(spark, "2024-01-25", "2024-05-05")
+    days = spark.createDataFrame([(dt.date(2024, 1, 25), dt.date(2024, 5, 5))], "first date, last date")
+    cal = S.fiscal_calendar(days, "first", "last")
     feb1 = cal.filter(F.col("date_day") == dt.date(2024, 2, 1)).first()
     assert (feb1.fiscal_year, feb1.fiscal_quarter, feb1.day_of_fiscal_quarter, feb1.fiscal_quarter_name) == (2025, 1, 1, "FY25-Q1")
     apr30 = cal.filter(F.col("date_day") == dt.date(2024, 4, 30)).first()
-    assert apr30.day_of_fiscal_quarter_normalised == 90 and apr30.first_day_of_week == dt.date(2024, 4, 28)
-    snaps = [r.date_day for r in S.weekly_snapshot_dates(cal).filter(F.col("fiscal_year") == 2025).collect()]
+    assert (apr30.normalised_day, apr30.normalised_week) == (90, 12) and apr30.first_day_of_week == dt.date(2024, 4, 28)
+    snaps = [r.date_day for r in cal.filter("is_weekly_snapshot and fiscal_year = 2025").collect()]
     assert dt.date(2024, 2, 7) in snaps and dt.date(2024, 4, 30) in snaps
     df = spark.createDataFrame([("x", "A"), ("y", None), (None, "B")], "id string, name string")
     dim = S.build_dimension(df, "id", ["name"])
@@ -83,11 +84,11 @@ def test_calendar_keys_dimensions_golden(spark):
     keys = df.select(S.surrogate_key(["id"]).alias("k")).collect()
     assert keys[2].k == dim.filter(F.col("id").isNull()).first().dim_key
     src = spark.createDataFrame(
-        [("e1", "Ann", None, 2, _ts("2024-01-01 00:00:00")), ("e1", "Annie", "NL", 1, _ts("2023-01-01 00:00:00")),
-         ("e1", None, "DE", 1, _ts("2024-01-01 00:00:00"))],
-        f"email string, name string, country string, prec int, seen {TS}")
-    g = S.golden_record(src, "email", ["name", "country"], "prec", "seen").first()
-    assert (g.name, g.country) == ("Annie", "DE")
+        [("e1", "Ann", None, "crm", _ts("2024-01-01 00:00:00")), ("e1", "Annie", "NL", "billing", _ts("2023-01-01 00:00:00")),
+         ("e1", None, "DE", "billing", _ts("2024-01-01 00:00:00"))],
+        f"email string, name string, country string, system string, seen {TS}")
+    g = S.golden_record(src, "email", "system", ["seen"], {"name": ["billing", "crm"], "country": ["crm", "billing"]}).first()
+    assert (g.name, g.country, g.sources) == ("Ann", "DE", 2)  # billing's latest record has no name
     audit = S.audit_columns(df.filter("id is not null"), spark.createDataFrame([("x", dt.date(2020, 1, 1))], "id string, created_at date"),
                             "id", F.lit(dt.date(2024, 1, 1)))
     assert {r.id: r.created_at for r in audit.collect()} == {"x": dt.date(2020, 1, 1), "y": dt.date(2024, 1, 1)}

@@ -11,15 +11,17 @@ def _t(s):
     return dt.datetime.fromisoformat(s)
 
 
-def test_event_outcomes(spark):
-    ev = spark.createDataFrame([("r1", "shown", _t("2024-01-01 00:00:00")), ("r1", "accepted", _t("2024-01-01 00:00:02")),
-                                ("r1", "rejected", _t("2024-01-01 00:00:03")), ("r2", "shown", _t("2024-01-01 00:00:00")),
-                                ("r3", "shown", _t("2024-01-01 00:00:00")), ("r3", "shown", _t("2024-01-01 00:00:01"))],
-                               "req string, step string, at timestamp_ntz")
-    out = {r.req: r for r in T.event_outcomes(ev, "req", "step", "at", ["shown", "accepted", "rejected"],
-                                               ["accepted", "rejected", "shown"]).collect()}
-    assert set(out) == {"r1", "r2"} and out["r1"].outcome == "accepted" and out["r1"].seconds_to_accepted == 2.0
-    assert out["r2"].outcome == "shown" and not out["r2"].has_accepted
+def test_suggestion_outcomes(spark):
+    # Made-up steps: one accepted after a rejection, one shown twice, one without a request.
+    steps = spark.createDataFrame(
+        [(1, "requested", "", _t("2024-01-01 00:00:00.000900")), (1, "shown", "go", _t("2024-01-01 00:00:01.002100")),
+         (1, "rejected", "c", _t("2024-01-01 00:00:02")), (1, "accepted", None, _t("2024-01-01 00:00:03")),
+         (2, "requested", "py", _t("2024-01-01 00:00:00")), (2, "shown", "py", _t("2024-01-01 00:00:01")), (2, "shown", "py", _t("2024-01-01 00:00:02")),
+         (3, "shown", "py", _t("2024-01-01 00:00:00")), (4, "requested", "py", _t("2024-01-01 00:00:00"))],
+        "suggestion_id long, action string, language string, created_at timestamp_ntz")
+    out = {r.suggestion_id: r for r in T.suggestion_outcomes(steps).collect()}
+    assert set(out) == {1, 4} and out[4].outcome == "requested" and out[4].time_to_show_ms is None
+    assert (out[1].outcome, out[1].language, out[1].time_to_show_ms, out[1].display_ms) == ("accepted", None, 1002, 1998)
 
 
 def test_counters_isolate_failures(spark, sf001):
@@ -32,7 +34,7 @@ def test_counters_isolate_failures(spark, sf001):
     assert out["broken"][0] is None and out["broken"][1] and out["missing_table"][1]
 
 
-def test_merge_sources_params_efficiency_audit(spark):
+def test_merge_sources_and_parameters(spark):
     p = spark.createDataFrame([("a", 1.0), ("b", 2.0), ("x", 9.0)], "path string, value double")
     s = spark.createDataFrame([("a", 1.0), ("b", 3.0), ("c", 4.0)], "path string, value double")
     got = {r.path: (r.value, r.source, r.is_conflict) for r in T.merge_metric_sources(p, s, ["a", "b", "c"]).collect()}
@@ -40,14 +42,6 @@ def test_merge_sources_params_efficiency_audit(spark):
     ev = spark.createDataFrame([("e1", [("k1", ("v", None)), ("set_timestamp_micros", (None, 5)), ("k2", (None, 7))])],
                                "id string, params array<struct<key:string,value:struct<string_value:string,int_value:long>>>")
     assert sorted((r.key, r.value) for r in T.event_parameters(ev, "id", "params").collect()) == [("k1", "v"), ("k2", "7")]
-    log = spark.createDataFrame([("w", 0, 0, 1, 4), ("w", 5, 0, 4, 4)],
-                                "wh string, bytes_spilled_local long, bytes_spilled_remote long, partitions_scanned long, partitions_total long")
-    score = T.workload_efficiency(log, ["wh"]).first().efficiency_score
-    assert abs(score - 100 * (0.25 * 0.5 + 0.5 * 1.0 + 0.25 * 0.375)) < 1e-9
-    acc = spark.createDataFrame([("q1", "u", _t("2024-01-01 00:00:00"), ["crm.email", "crm.id"])],
-                                "query_id string, user_name string, query_at timestamp_ntz, columns_accessed array<string>")
-    tags = spark.createDataFrame([("crm", "email", "email")], "table_name string, column_name string, tag string")
-    assert [r.column_ref for r in T.audit_sensitive_access(acc, tags).collect()] == ["crm.email"]
 
 
 def test_extract_window_and_snapshot(spark, tmp_path):

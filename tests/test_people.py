@@ -36,18 +36,7 @@ def test_throughput_and_commitments(spark):
     assert (c.committed, c.removed, c.added, c.delivered, c.say_do_ratio) == (2, 1, 1, 1, 0.5)
 
 
-def test_memberships_affiliation_priority(spark):
-    members = spark.createDataFrame([("u1", 1, 30), ("u2", 5, 10)], "user_id string, namespace_id long, access_level int")
-    shares = spark.createDataFrame([(9, 5)], "namespace_id long, shared_with_id long")
-    anc = spark.createDataFrame([(1, 1), (1, 2), (2, 2), (5, 5), (9, 9)], "ancestor_id long, namespace_id long")
-    plans = spark.createDataFrame([(1, "premium"), (2, "free"), (9, "ultimate")], "namespace_id long, plan string")
-    got = {(r.user_id, r.namespace_id): (r.access_type, r.is_billable, r.highest_plan_rank)
-           for r in H.effective_memberships(members, shares, anc, plans).collect()}
-    assert got[("u1", 2)] == ("inherited", True, 2) and got[("u2", 9)] == ("shared", False, 3)
-    m = spark.createDataFrame([("g", "a", "creator"), ("g", "b", "user"), ("g", "c", "user")], "group_id string, user_id string, role string")
-    aff = spark.createDataFrame([("a", "acc1"), ("b", "acc2"), ("c", "acc2")], "user_id string, account_id string")
-    r = H.match_by_affiliation(m, aff).first()
-    assert (r.account_id, r.score, r.share) == ("acc1", 3.0, 0.6)
+def test_request_priority(spark):
     links = spark.createDataFrame([("r1", "a1"), ("r1", "a2"), ("r2", "a3")], "request_id string, account_id string")
     acc = spark.createDataFrame([("a1", 1000.0, "Red", dt.date(2024, 2, 1)), ("a2", 10.0, "Green", None),
                                  ("a3", 10.0, "Green", dt.date(2025, 6, 1))],

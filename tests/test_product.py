@@ -65,22 +65,9 @@ def test_rolling_ratio_and_spread(spark):
                                "month date, met int, n int")
     got = {r.month.month: r.ratio for r in P.rolling_ratio(df, "month", "met", "n", 3).collect()}
     assert got[3] == pytest.approx(15 / 30) and got[4] == pytest.approx(15 / 30) and got[1] == 1.0
-    from fathom.operators.snapshots import fiscal_calendar
-    cal = fiscal_calendar(spark, "2024-02-01", "2024-03-31")
-    t = spark.createDataFrame([("s", dt.date(2024, 2, 1), 29.0), ("s", dt.date(2024, 3, 1), 31.0)], "k string, month date, target double")
-    sp = {r.date_day: r for r in P.spread_targets(t, cal, ["k"]).collect()}
-    assert sp[dt.date(2024, 2, 29)].target_mtd == pytest.approx(29.0)
-    assert sp[dt.date(2024, 3, 31)].target_qtd == pytest.approx(60.0)
-
-
-def test_coverage_grid_and_usage_allocation(spark):
-    opps = spark.createDataFrame([("Q1", "SMB", "Closed Won", 5.0), ("Q1", "SMB", "2-Scoping", 10.0)],
-                                 "q string, seg string, stage_name string, net_arr double")
-    targets = spark.createDataFrame([("Q1", "SMB", 20.0), ("Q2", "SMB", 8.0)], "q string, seg string, target double")
-    cov = P.pipeline_coverage(opps, targets, "q", ["seg"])
-    assert cov.count() == 2 * len(P.STAGES)
-    scoping = cov.filter((F.col("q") == "Q1") & (F.col("stage_name") == "2-Scoping")).first()
-    assert scoping.open_pipeline == 10.0 and scoping.coverage == 0.5
+
+
+def test_usage_allocation(spark):
     pool = spark.createDataFrame([(dt.date(2024, 1, 1), 100.0)], "day date, cost double")
     usage = spark.createDataFrame([(dt.date(2024, 1, 1), "a", 3.0), (dt.date(2024, 1, 1), "b", 1.0)], "day date, team string, usage double")
     got = {r.team: r.allocated_cost for r in P.allocate_by_usage(pool, usage, ["day"], "team").collect()}
@@ -96,15 +83,14 @@ def test_contacts_references_redaction_entitlements(spark, sf001):
     notes = spark.createDataFrame([("n1", "see https://x.test/a and 006000000000001AAA"), ("n2", None)], "id string, text string")
     refs = {r.id: (r.links, r.opportunities) for r in P.extract_references(notes, "text", {"opportunities": r"006[0-9A-Za-z]{15}"}).collect()}
     assert refs == {"n1": (["https://x.test/a"], ["006000000000001AAA"]), "n2": ([], [])}
-    from fathom.plans.accounts import email_hash
-    hist = spark.createDataFrame([("1", "Acme", "a@x.test"), ("2", "Beta", "b@x.test")], "id string, name string, email string")
-    req = hist.filter("id = '1'").select(email_hash("email", "s").alias("email_hash"))
-    red = {r.id: (r.name, r.email) for r in P.redact_history(hist, req, "email", ["id"], lambda col: F.sha2(F.concat(F.lower(F.trim(col)), F.lit("s")), 256)).collect()}
-    assert red["1"][0] == "[redacted]" and red["1"][1] != "a@x.test" and red["2"] == ("Beta", "b@x.test")
-    rules = spark.createDataFrame([("rep", "EMEA"), ("admin", "*")], "role string, region string")
-    users = spark.createDataFrame([("u1", "rep"), ("u2", "admin")], "user_id string, role string")
-    grants = P.row_entitlements(rules, users, ["EMEA", "AMER"])
-    assert sorted((r.user_id, r.region) for r in grants.collect()) == [("u1", "EMEA"), ("u2", "AMER"), ("u2", "EMEA")]
+    from fathom.plans.privacy import subject_hash
+    hist = spark.createDataFrame([("1", "Acme", " A@x.test"), ("2", "Beta", "b@x.test"), ("3", None, "a@X.test")], "id string, name string, email string")
+    req = hist.filter("id = '1'").select(subject_hash(F.col("email")).alias("email_hash"))
+    once = P.redact_history(hist, req, "email", ["name"], subject_hash)
+    red = {r.id: (r.name, r.email) for r in once.collect()}
+    assert red["1"] == red["3"] == ("GDPR Redacted", req.first().email_hash) and red["2"] == ("Beta", "b@x.test")
+    assert P.redact_history(once, req, "email", ["name"], subject_hash).exceptAll(once).count() == 0
+    grants = spark.createDataFrame([("u1", "EMEA"), ("u2", "AMER")], "user_id string, geo string")
     data = spark.createDataFrame([("EMEA", 1), ("AMER", 2)], "region string, v int")
     assert P.filter_by_entitlement(data, grants, "u1", "region").count() == 1
     assert P.check_table_minimums(spark, sf001).count() == 0 and P.check_table_schema(spark, sf001).count() == 0
