@@ -23,7 +23,7 @@ from fathom.plans.accounts import current_accounts
 from fathom.plans.clickstream import CLEAN_EVENTS_SQL, clean_events, with_context_columns
 from fathom.plans.receivables import aging
 from fathom.plans.revenue import AS_OF, live_recurring_charges, renewable_arr
-from fathom.plans.sales import CLOSED_STAGES, ENTRIES_SQL, WON_STAGE, stage_entries
+from fathom.plans.sales import ENTRIES_SQL, WON_STAGE, stage_entries
 from fathom.plans.support import SLA_SQL_BODY, first_reply_sla
 from fathom.plans.telemetry import account_health, distinct_pings, match_installations, ping_metrics
 from fathom.sources.tables import SCHEMAS, read_table

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from fathom.functions.columns import crm_id_18
 from fathom.operators.graph import shortest_paths_from
-from fathom.operators.history import latest_per_key
 from fathom.operators.joins import band_join
 from fathom.plans.accounts import CURRENT_ACCOUNTS_SQL, crm_id_18_sql, current_accounts
 from fathom.plans.revenue import AS_OF, REVENUE_LIVE_SQL, live_versions, monthly_mrr

@@ -73,5 +73,4 @@ def test_feature_table_is_point_in_time(spark, sf001):
     am = R.account_months(*R._inputs(spark, sf001), S.FEATURE_CUTOFF).filter(
         F.col("month") == F.lit(S.FEATURE_CUTOFF)).filter(F.col("arr") > 0)
     assert am.count() == ft.count()
-    assert ft.filter(F.col("open_pipeline") < 0).count() >= 0
     assert ft.filter(F.col("won_last_365d") < 0).count() == 0
