@@ -21,8 +21,10 @@ _NEW = "__stage_result"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents with a toxicity of one half or more."""
+    """Drop documents with a toxicity of one half or more; none if the labels don't show what sets toxic texts apart."""
     model = fit_toxicity(docs, spark.read.parquet(f"{base_dir}/labels.parquet"))
+    if not model.learned:
+        return docs
     return docs.withColumn(_NEW, model.score(F.col("text"))).filter(F.col(_NEW) < 0.5).drop(_NEW)
 
 

@@ -106,10 +106,10 @@ def _dense(rows: list[list[int]], width: int) -> np.ndarray:
 
 
 class ToxicityModel:
-    """Chosen terms with the machine fitted on them."""
+    """Chosen terms with the machine fitted on them. ``learned``: whether it saw both toxic and other texts with such terms."""
 
-    def __init__(self, chosen: list[int], machine: FactorizationMachine):
-        self.chosen, self.machine = chosen, machine
+    def __init__(self, chosen: list[int], machine: FactorizationMachine, learned: bool = True):
+        self.chosen, self.machine, self.learned = chosen, machine, learned
 
     def score(self, text: Column) -> Column:
         """Probability that a text is toxic; a null or empty text has no terms and gets the score of that."""
@@ -147,7 +147,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     machine = FactorizationMachine(len(chosen))
     if rows:
         machine.fit(_dense([r.terms for r in rows], len(chosen)), np.array([r.label for r in rows], dtype=np.float32))
-    return ToxicityModel(chosen, machine)
+    return ToxicityModel(chosen, machine, learned=bool(chosen) and len({r.label for r in rows}) > 1)
 
 
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
