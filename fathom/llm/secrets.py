@@ -32,12 +32,20 @@ class Rule:
     group: int = 0
 
 
+# A private key reaches from its first line to its last one. Without a last line of the same label, it is the header
+# fields and lines of base64 that follow, or long runs of base64. Line breaks may be written as \n, as in JSON.
+_BREAK = r"[ \t]*+(?:\r?\n|(?:\\r)?\\n)[ \t>]*+"
+_FIELDS = rf"(?:(?:{_BREAK}[A-Za-z-]++:[^\r\n\\]*+)++{_BREAK}(?={_BREAK}))?+"
+_BASE64 = rf"""(?:{_BREAK}[A-Za-z0-9+/]++=*+(?=[ \t]*+(?:[\r\n\\"'<`]|\Z))|\s*+[A-Za-z0-9+/]{{40,}}+=*+)*+"""
+_PRIVATE_KEY = ("-----BEGIN ([A-Z ]*)PRIVATE KEY-----"
+                rf"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END \1PRIVATE KEY-----|{_FIELDS}{_BASE64})")
+
 #: Published formats of credentials; the first three kinds are counted in reports.
 RULES = (
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6, 2),
     Rule("access", r"AKIA[A-Z0-9]+", 20),
     Rule("hex", r"[0-9a-f]{24,}", 24),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("repository_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
