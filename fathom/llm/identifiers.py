@@ -29,7 +29,8 @@ FORMATS = {
 #: A cheap test for each format: a text without this can't match.
 HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 KINDS = (*FORMATS, "context")
-_TOKEN = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+# Tokens with a digit or an email address.
+_TOKEN = r"(?<!\S)(?:[^\s0-9]*+[0-9]|\S*?[A-Za-z._%+-]@[A-Za-z-]++\.[A-Za-z-])\S*+"
 ROUNDS = 3
 #: A pattern introduces identifiers if at least so many different tokens follow it, and it scores at least so much.
 MIN_INSTANCES, MIN_SCORE = 4, 0.7
@@ -45,7 +46,7 @@ def _pieces(text: Column, kind: str, pattern: str, hint: str) -> Column:
                                               m["g"]["gap"].alias("gap"), m["g"]["pattern"].alias("pattern")))
     # The text after the last match comes as one more gap without a value.
     found = F.filter(found, lambda m: m["value"].isNotNull())
-    return F.when(text.contains(hint) if hint else text.rlike("[0-9]"), found)
+    return F.when(text.contains(hint) if hint else text.rlike("[0-9@]" if kind == "context" else "[0-9]"), found)
 
 
 def _passes_luhn(digits: Column) -> Column:
@@ -73,9 +74,9 @@ def confident_patterns(uses: DataFrame, rounds: int = ROUNDS, min_instances: int
     followed by ``min_instances`` different instances.
     """
     edges = uses.filter("pattern <> ''").groupBy("pattern", "instance").agg(F.max(F.col("seed").cast("double")).alias("seed"))
-    # Patterns that never introduce a seed or are too rare can't be confident; the graph is built without them.
-    able = edges.groupBy("pattern").agg(F.count("*").alias("n"), F.max("seed").alias("seeded")).filter(
-        (F.col("n") >= min_instances) & (F.col("seeded") > 0)).select("pattern")
+    # Patterns that are too rare can't be returned; the graph is built without them. Those without a seed stay: they may
+    # earn their score from instances that other patterns introduce.
+    able = edges.groupBy("pattern").count().filter(F.col("count") >= min_instances).select("pattern")
     edges = edges.join(able, "pattern", "left_semi").checkpoint()
     scored = edges.withColumn("score", F.col("seed"))
     patterns = None
@@ -105,10 +106,14 @@ def find_identifiers(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
              .withColumn("end", F.sum(F.col("gap") + size).over(so_far).cast("int")).withColumn("start", F.col("end") - size))
     known = spans.filter("kind <> 'context'").filter(_valid(F.col("kind"), F.col("value")))
 
-    # A token is a seed if an identifier of a known format begins in it.
-    tokens = spans.filter("kind = 'context'").withColumn("instance", F.regexp_replace(F.lower("value"), r"^[^a-z0-9+]+|[^a-z0-9]+$", ""))
-    is_seed = reduce(lambda a, b: a | b, [F.col("value").rlike(FORMATS[k]) for k in ("email", "ip", "card")], F.col("value").rlike(r"^\+[0-9]"))
-    tokens = tokens.withColumn("seed", is_seed)
+    # A token is a seed if a known identifier begins in it. One that goes on with an identifier is neither seed nor discovery.
+    tokens = spans.filter("kind = 'context'").unionByName(known)
+    is_known = F.col("kind") != "context"
+    next_start = F.min(F.when(is_known, F.col("start"))).over(Window.partitionBy("row").orderBy(F.desc("start")))
+    last_end = F.max(F.when(is_known, F.col("end"))).over(Window.partitionBy("row").orderBy("start"))
+    tokens = (tokens.withColumn("seed", F.coalesce(next_start < F.col("end"), F.lit(False)))
+              .withColumn("inside", F.coalesce(last_end > F.col("start"), F.lit(False))).filter(~is_known & (F.col("seed") | ~F.col("inside")))
+              .withColumn("instance", F.regexp_replace(F.lower("value"), r"^[^a-z0-9+]+|[^a-z0-9]+$", "")))
     patterns = confident_patterns(tokens.select("pattern", "instance", "seed"))
     discovered = tokens.filter(~F.col("seed")).join(patterns, "pattern", "left_semi")
 

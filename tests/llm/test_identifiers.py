@@ -1,6 +1,6 @@
 import re
 
-from fathom.llm.identifiers import find_identifiers
+from fathom.llm.identifiers import confident_patterns, find_identifiers
 
 # All identifiers here are made up for the tests.
 BASE = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -44,6 +44,26 @@ def test_patterns_discover_unlisted_identifiers(documents):
     assert found[51] == found[52] == []
 
 
+def test_addresses_without_digits_are_seeds(documents):
+    rows = [(i, f"please write to me at {name}.smith@mail.example.com or wait") for i, name in enumerate(("anna", "ben", "cleo", "dan", "eve", "finn", "gus", "hal"))]
+    rows += [(50, "please write to me at @handle77 or wait"), (51, "please write to me at @nobody or wait")]
+    found = {r.doc_id: [(s.kind, s.end - s.start) for s in r.identifiers] for r in find_identifiers(documents(rows)).collect()}
+    assert found[50] == [("context", 9)] and found[51] == [] and found[0] == [("email", 27)]
+
+
+def test_only_valid_identifiers_are_seeds(documents):
+    rows = [(i, f"the build number is {300 + i}.1.1.1 today") for i in range(12)] + [(50, "the build number is v77 today")]
+    assert all(r.identifiers == [] for r in find_identifiers(documents(rows)).collect())
+
+
+def test_discovered_identifiers_make_further_patterns(spark):
+    shared = [f"shared{i}" for i in range(8)]
+    uses = [(f"strong {p}", f"seed{p}-{i}", True) for p in range(5) for i in range(40)] + [(f"strong {p}", s, False) for p in range(5) for s in shared]
+    uses += [("no seed", s, False) for s in [*shared, "new1"]] + [("unrelated", f"other{i}", False) for i in range(9)]
+    got = {r.pattern for r in confident_patterns(spark.createDataFrame(uses, "pattern string, instance string, seed boolean")).collect()}
+    assert got == {"no seed", *(f"strong {p}" for p in range(5))}
+
+
 def test_no_rows(documents):
     assert find_identifiers(documents([])).collect() == []
 
