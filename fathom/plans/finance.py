@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fathom.plans.revenue import AS_OF, REVENUE_LIVE_SQL, live_recurring_charges, live_versions
@@ -71,27 +71,41 @@ def ledger_lines(invoices: DataFrame, payments: DataFrame) -> DataFrame:
 BALANCE_SHEET_METHOD = {"cash": "current", "receivables": "historical"}
 
 
-def consolidate(lines: DataFrame, rates: DataFrame, periods: Sequence[dt.date],
+def consolidate(lines: DataFrame, rates: DataFrame, periods: Sequence[dt.date] | None = None,
                 method: dict[str, str] = BALANCE_SHEET_METHOD) -> DataFrame:
     """Reporting-currency ledger per period, subsidiary and account.
 
     Income: the period's lines at the period's average rate. Balance sheet: the cumulative
     balance up to the period, at the historical rate (each period's lines at their own average
     rate, summed), the current rate (the whole balance at the period's closing rate) or the
-    average rate of the period. ``rates`` has currency, period, average_rate, closing_rate.
+    average rate of the period. ``rates`` has currency, period, average_rate, closing_rate. A
+    period without a rate takes the currency's latest earlier one; an amount with lines before the
+    first rate can't be translated and is null. ``periods`` default to all months from the first
+    line to the last.
     """
     per = lines.groupBy("subsidiary", "currency", "account", "account_type", "period").agg(F.sum("amount").alias("amount"))
-    r = rates.select("currency", "period", "average_rate", "closing_rate")
-    per = per.join(r, ["currency", "period"], "left").withColumn(
-        "_hist", F.col("amount") * F.col("average_rate"))
-    report = F.array(*[F.lit(p) for p in periods])
+    until = F.lead("period").over(Window.partitionBy("currency").orderBy("period"))
+    r = rates.select(F.col("currency").alias("_currency"), F.col("period").alias("_from"), until.alias("_until"),
+                     "average_rate", "closing_rate")
+
+    def with_rates(df: DataFrame, period: str) -> DataFrame:
+        valid = (F.col("_from") <= F.col(period)) & (F.col("_until").isNull() | (F.col(period) < F.col("_until")))
+        return df.join(r, (F.col("currency") == F.col("_currency")) & valid, "left").drop("_currency", "_from", "_until")
+
+    per = with_rates(per, "period").withColumn("_hist", F.col("amount") * F.col("average_rate"))
+    if periods is None:
+        span = lines.agg(F.min("period").alias("first"), F.max("period").alias("last")).first()
+        report = (F.array().cast("array<date>") if span.first is None else
+                  F.sequence(F.lit(span.first), F.lit(span.last), F.expr("interval 1 month")))
+    else:
+        report = F.array(*[F.lit(p) for p in periods])
     # Balance sheet: each period's total counts in every reporting period at or after it; the
     # reporting periods are a short list, so this is a narrow explode, not a join.
     bs = (per.filter(F.col("account_type") == "balance_sheet")
              .withColumn("report_period", F.explode(F.filter(report, lambda p: p >= F.col("period"))))
              .groupBy("subsidiary", "currency", "account", "report_period")
-             .agg(F.sum("amount").alias("local_amount"), F.sum("_hist").alias("_historical")))
-    bs = bs.join(r.withColumnRenamed("period", "report_period"), ["currency", "report_period"], "left")
+             .agg(F.sum("amount").alias("local_amount"), F.when(F.count("_hist") == F.count("amount"), F.sum("_hist")).alias("_historical")))
+    bs = with_rates(bs, "report_period")
     m = F.create_map(*[x for k, v in method.items() for x in (F.lit(k), F.lit(v))])
     how = F.coalesce(m[F.col("account")], F.lit("historical"))
     bs_out = bs.select("report_period", "subsidiary", "currency", "account", F.lit("balance_sheet").alias("account_type"),

@@ -117,8 +117,8 @@ def version_intervals(versions: DataFrame) -> DataFrame:
     return v.withColumn("known_to", F.lead("known_from").over(w))
 
 
-def renewable_base_changes(versions: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Days in [start, end] on which a subscription enters or leaves the renewable base.
+def renewable_base_changes(versions: DataFrame, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Days in [start, end] on which a subscription enters or leaves the renewable base; None leaves that side open.
 
     On day d a subscription is in the base when the version known that day (the latest created
     on or before d) is Active, its term has started and its term end is on or after d. Membership is a set of day
@@ -143,8 +143,9 @@ def renewable_base_changes(versions: DataFrame, start: dt.date, end: dt.date) ->
     labelled = (events.join(ends.distinct(), ["subscription_name", "day"], "left")
                       .withColumn("reason", F.when(F.col("change") == "entered", F.col("reason"))
                                              .when(F.col("_term"), "term_ended").otherwise("status_or_term_change")))
-    return (labelled.filter((F.col("day") >= F.lit(start)) & (F.col("day") <= F.lit(end)))
-                    .select("day", "subscription_name", "change", "reason"))
+    within = F.lit(True) if start is None else F.col("day") >= F.lit(start)
+    within = within if end is None else within & (F.col("day") <= F.lit(end))
+    return labelled.filter(within).select("day", "subscription_name", "change", "reason")
 
 
 # Close day of each month: the month after it, on this day of the month; the day changed at the cut-over.
@@ -228,23 +229,25 @@ def lineage_retention(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF
     return lineage_arr_retention(read_table(spark, base_dir, "rate_plan_charges"), versions, as_of)
 
 
-BASE_RANGE = (dt.date(2024, 1, 1), dt.date(2024, 12, 31))
-
-
-def renewal_base_changes(spark: SparkSession, base_dir: str, start: dt.date = BASE_RANGE[0],
-                         end: dt.date = BASE_RANGE[1]) -> DataFrame:
-    """Subscriptions entering or leaving the renewable base, per day."""
+def renewal_base_changes(spark: SparkSession, base_dir: str, start: dt.date | None = None,
+                         end: dt.date | None = None) -> DataFrame:
+    """Subscriptions entering or leaving the renewable base, per day; all days unless bounded."""
     return renewable_base_changes(_versions(spark, base_dir), start, end)
 
 
-REPORT_MONTHS = (dt.date(2024, 1, 1), dt.date(2024, 12, 1))
-
+def arr_as_reported(spark: SparkSession, base_dir: str, first_month: dt.date | None = None,
+                    last_month: dt.date | None = None) -> DataFrame:
+    """ARR per account and month as known at each close, with today's restatement.
 
-def arr_as_reported(spark: SparkSession, base_dir: str, first_month: dt.date = REPORT_MONTHS[0],
-                    last_month: dt.date = REPORT_MONTHS[1]) -> DataFrame:
-    """ARR per account and month as known at each close, with today's restatement."""
-    return arr_reported_at_close(read_table(spark, base_dir, "rate_plan_charges"), _versions(spark, base_dir),
-                                 first_month, last_month)
+    The months default to those in which the first and the last recurring charge start.
+    """
+    charges = read_table(spark, base_dir, "rate_plan_charges")
+    if first_month is None or last_month is None:
+        start = F.trunc("effective_start_date", "month")
+        found = charges.filter(F.col("charge_type") == "Recurring").agg(F.min(start).alias("first"), F.max(start).alias("last")).first()
+        first_month = first_month or found.first or last_month or AS_OF.replace(day=1)
+        last_month = max(first_month, last_month or found.last or first_month)
+    return arr_reported_at_close(charges, _versions(spark, base_dir), first_month, last_month)
 
 
 def reconcile_accounts_subscriptions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -312,13 +315,19 @@ FROM now n LEFT JOIN fut USING (subscription_name, month)
 _CLOSE_SQL = (f"make_date(year({{m}} + INTERVAL 1 MONTH), month({{m}} + INTERVAL 1 MONTH), "
               f"CASE WHEN {{m}} < DATE '{CUTOVER_MONTH}' THEN {CLOSE_DAY_BEFORE} ELSE {CLOSE_DAY_AFTER} END)")
 
-ARR_AS_REPORTED_SQL = "WITH " + REVENUE_LIVE_SQL + f""",
+_CHARGE_MONTH_SQL = ("(SELECT CAST(date_trunc('month', {f}(effective_start_date)) AS DATE) FROM rate_plan_charges "
+                     "WHERE charge_type = 'Recurring')")
+_FIRST_SQL, _LAST_SQL = _CHARGE_MONTH_SQL.format(f="min"), _CHARGE_MONTH_SQL.format(f="max")
+
+ARR_AS_REPORTED_SQL = "WITH " + REVENUE_LIVE_SQL.replace(f"DATE '{AS_OF}'", "(SELECT last FROM months)").replace(
+    "live AS (", f"months AS (SELECT {_FIRST_SQL} AS first, {_LAST_SQL} AS last),\nlive AS (", 1) + f""",
 iv AS (SELECT *, CAST(created_at AS DATE) AS kf,
               lead(CAST(created_at AS DATE)) OVER (PARTITION BY subscription_name ORDER BY created_at, version,
                                                    subscription_id) AS kt
        FROM subscription_versions WHERE NOT is_deleted),
 mc AS (SELECT CAST(m AS DATE) AS month, {_CLOSE_SQL.format(m="CAST(m AS DATE)")} AS close_date
-       FROM unnest(generate_series(TIMESTAMP '{REPORT_MONTHS[0]}', TIMESTAMP '{REPORT_MONTHS[1]}', INTERVAL 1 MONTH)) t(m)),
+       FROM unnest(generate_series(TIMESTAMP '2000-01-01', TIMESTAMP '2040-12-01', INTERVAL 1 MONTH)) t(m), months
+       WHERE m BETWEEN months.first AND months.last),
 vm AS (SELECT iv.subscription_id, iv.account_id, mc.month, mc.close_date FROM iv JOIN mc
          ON iv.kf <= mc.close_date AND (iv.kt IS NULL OR mc.close_date < iv.kt)),
 rep AS (SELECT vm.account_id, vm.month, vm.close_date, sum(c.mrr) * 12 AS r
@@ -326,7 +335,7 @@ rep AS (SELECT vm.account_id, vm.month, vm.close_date, sum(c.mrr) * 12 AS r
         WHERE c.charge_type = 'Recurring' AND date_trunc('month', c.effective_start_date) <= vm.month
           AND (c.effective_end_date IS NULL OR vm.month < date_trunc('month', c.effective_end_date)) GROUP BY ALL),
 cur AS (SELECT account_id, month, sum(mrr) * 12 AS n FROM sub_month
-        WHERE month BETWEEN DATE '{REPORT_MONTHS[0]}' AND DATE '{REPORT_MONTHS[1]}' GROUP BY ALL)
+        GROUP BY ALL)
 SELECT coalesce(rep.account_id, cur.account_id) AS account_id, coalesce(rep.month, cur.month) AS month,
        coalesce(rep.close_date, {_CLOSE_SQL.format(m="cur.month")}) AS close_date,
        coalesce(r, 0) AS arr_as_reported, coalesce(n, 0) AS arr_current, coalesce(n, 0) - coalesce(r, 0) AS restatement

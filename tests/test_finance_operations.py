@@ -53,6 +53,20 @@ def test_consolidation_rates(spark):
     assert out[(2, "receivables")] == 10.0 + 40.0   # historical: each month at its own average
 
 
+def test_consolidation_of_months_without_a_rate(spark):
+    lines = spark.createDataFrame(
+        [("EU", "EUR", "receivables", "balance_sheet", dt.date(2023, 11, 1), 10.0),
+         ("EU", "EUR", "receivables", "balance_sheet", dt.date(2024, 1, 1), 20.0),
+         ("UK", "GBP", "receivables", "balance_sheet", dt.date(2023, 12, 1), 5.0)],
+        "subsidiary string, currency string, account string, account_type string, period date, amount double")
+    rates = spark.createDataFrame([("EUR", dt.date(2023, 11, 1), 2.0, 3.0), ("GBP", dt.date(2024, 1, 1), 1.0, 1.0)],
+                                  "currency string, period date, average_rate double, closing_rate double")
+    out = {(r.report_period, r.currency): r.reporting_amount and float(r.reporting_amount)
+           for r in FN.consolidate(lines, rates).withColumn("currency", F.when(F.col("subsidiary") == "EU", "EUR").otherwise("GBP")).collect()}
+    assert out == {(dt.date(2023, 11, 1), "EUR"): 20.0, (dt.date(2023, 12, 1), "EUR"): 20.0, (dt.date(2024, 1, 1), "EUR"): 60.0,
+                   (dt.date(2023, 12, 1), "GBP"): None, (dt.date(2024, 1, 1), "GBP"): None}
+
+
 def test_budget_rollup_totals(spark):
     a = spark.createDataFrame([("FY2025-Q1", "SMB", 10.0), ("FY2025-Q1", "Large", 30.0)],
                               "fiscal_period string, division string, actual double")

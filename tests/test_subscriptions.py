@@ -72,3 +72,11 @@ def test_renewal_base_changes_brute_force(spark, sf001):
            U.renewable_base_changes(versions, dt.date(2024, 3, 1), dt.date(2024, 5, 31)).collect()}
     want = _base_brute(versions.toPandas(), dt.date(2024, 3, 1), dt.date(2024, 5, 31))
     assert got == want and len(got) > 0
+
+
+def test_reports_cover_all_years_of_the_data(spark, sf001):
+    starts = spark.read.parquet(f"{sf001}/rate_plan_charges.parquet").filter("charge_type = 'Recurring'")
+    years = {r[0] for r in starts.select(F.year("effective_start_date")).distinct().collect()}
+    assert len(years) > 1
+    assert {r[0] for r in U.arr_as_reported(spark, sf001).select(F.year("month")).distinct().collect()} == years
+    assert years <= {r[0] for r in U.renewal_base_changes(spark, sf001).select(F.year("day")).distinct().collect()}
