@@ -30,25 +30,33 @@ _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em f
 _VOID = frozenset("area base col embed hr link meta param source track".split())
 # Elements that end an open one of the same group.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-# Parts of pages that aren't the article, by element and by words in their class, id or role.
+# Parts of pages that aren't the article, by element and by class, id or role. These are compared whole: "has-sidebar" is no sidebar.
 _ASIDE_TAGS = frozenset("nav footer aside form head button dialog menu".split())
 _ASIDE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies disclaimer disqus footer "
     "login masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted promotion related replies reply respond "
-    "search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+    "search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget "
+    "ad-banner ad-container ad-slot ad-unit ad-wrapper comment-form comment-list comments-area comments-section cookie-banner cookie-bar cookie-consent "
+    "cookie-notice cookie-popup disqus_thread footer-widgets main-menu main-nav main-navigation nav-bar nav-menu newsletter-signup page-footer "
+    "post-navigation related-articles related-posts search-form share-buttons sharing-buttons side-bar site-footer site-nav site-navigation "
+    "social-links social-share widget-area".split())
 _MAIN_TAGS = frozenset(("article", "main"))
+_MAIN_NAMES = frozenset(("main", "main-content"))
+_NEVER_ASIDE = _MAIN_TAGS | {"html", "body"}
 _MAX_UNIT = 4
 
 
 class Node:
-    """A block element: its form (tag and names), whether it stands aside, and its texts and blocks in order."""
+    """A block element: its form (tag and names), whether it is the article or stands aside, and its texts and blocks in order."""
 
-    __slots__ = ("tag", "form", "aside", "items")
+    __slots__ = ("tag", "form", "main", "aside", "items")
 
     def __init__(self, tag: str, attributes: str = ""):
-        names = sorted(set(re.findall(r"[a-z]+", " ".join("".join(m) for m in _NAMES.findall(attributes)).lower()))) if "=" in attributes else []
-        self.tag, self.form, self.items = tag, " ".join([tag, *names]), []
-        self.aside = tag in _ASIDE_TAGS or not _ASIDE_NAMES.isdisjoint(names)
+        names = " ".join("".join(m) for m in _NAMES.findall(attributes)).lower() if "=" in attributes else ""
+        whole = names.split()
+        self.tag, self.form, self.items = tag, " ".join([tag, *sorted(set(re.findall(r"[a-z]+", names)))]), []
+        self.main = tag in _MAIN_TAGS or not _MAIN_NAMES.isdisjoint(whole)
+        self.aside = tag not in _NEVER_ASIDE and (tag in _ASIDE_TAGS or not _ASIDE_NAMES.isdisjoint(whole))
 
 
 def parse_page(page: str) -> Node:
@@ -155,24 +163,24 @@ def _slots(wrapper: list) -> int:
     return (wrapper[1] is None) + sum(map(_slots, wrapper[2]))
 
 
-def _mains(node: Node) -> list[Node]:
-    """The outermost article or main elements that don't stand aside."""
+def _mains(node: Node, within_aside: bool = False) -> list[Node]:
+    """The outermost article or main elements; those within parts that stand aside only if asked for."""
     found = []
     for item in node.items:
-        if not isinstance(item, str) and not item.aside:
-            found += [item] if item.tag in _MAIN_TAGS or "main" in item.form.split()[1:] else _mains(item)
+        if not isinstance(item, str) and (within_aside or not item.aside):
+            found += [item] if item.main and not item.aside else _mains(item, within_aside)
     return found
 
 
 def main_text(page: str, wrapper: list | None) -> str:
     """Blocks of the article, one per line.
 
-    Where a page marks its article, that is taken; elsewhere the slots of its wrapper are. Parts that stand aside (menus,
+    Where a page marks its article, that is taken, even from within a part that stands aside if there is no other; elsewhere the slots of its wrapper are. Parts that stand aside (menus,
     notices, adverts, comments and the like) are left out of both. A wrapper without slots, from a single page or equal
     ones, can't tell template from content, so all other texts are taken then.
     """
     root = parse_page(page)
-    mains = _mains(root)
+    mains = _mains(root) or _mains(root, within_aside=True)
     blocks: list[str] = []
 
     def collect(node: Node, own: list | None) -> None:

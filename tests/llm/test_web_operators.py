@@ -6,7 +6,7 @@ import hashlib
 from pyspark.sql import functions as F
 
 from fathom.llm.archives import payload_digest, read_arc, read_warc, to_warc, write_warc
-from fathom.llm.wrappers import align, extract_texts, page_wrapper, parse_page
+from fathom.llm.wrappers import align, extract_texts, main_text, page_wrapper, parse_page
 
 
 def test_article_without_everything_around_it(spark):
@@ -23,6 +23,15 @@ def test_article_without_everything_around_it(spark):
     assert extract_texts(pages.limit(0)).count() == 0
 
 
+def test_no_article_is_lost_by_the_names_around_it():
+    text = "<p>The story</p>"
+    for page in (f'<body class="single has-sidebar"><article>{text}</article>', f'<body class="search">{text}',
+                 f'<article class="post comments-open">{text}</article>', f'<main class="widget">{text}</main>',
+                 f'<form id="page"><div class="search"><main>{text}</main></div></form>', f'<div class="ad-free no-comments">{text}</div>',
+                 f'<article>{text}<div class="comments"><article class="comment"><p>Nice!</p></article></div></article>'):
+        assert main_text(page, None) == "The story"
+
+
 def test_template_texts_are_told_from_slots_without_any_marks(spark):
     def page(i):
         more = "".join(f"<p>Paragraph {i}-{k}</p>" for k in range(1 + i % 4))
