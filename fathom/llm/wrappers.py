@@ -101,14 +101,19 @@ def clean(text: str) -> str:
     return " ".join(html.unescape(text).split())
 
 
-# A wrapper is [form, text, parts, flags]: text is "" (none), a hash (fixed) or None (a slot); flags has for each part
-# "1" (once), "?" (optional), "+" (repeated) or "*" (both).
+# A wrapper is [form, text, parts, flags]: text is "" (none), a hash (fixed), "*" with a hash (differs within a page, but not
+# from page to page) or None (a slot); flags has for each part "1" (once), "?" (optional), "+" (repeated) or "*" (both).
+
+def _own_text(node: Node) -> str:
+    """Hash of a block's texts without those of the blocks inside; empty if it has none."""
+    text = "\n".join(t for item in node.items if isinstance(item, str) and (t := clean(item)))
+    return xxhash.xxh64_hexdigest(text.encode("utf-8", "replace")) if text else ""
+
 
 def page_wrapper(node: Node) -> list:
     """The wrapper that matches one page: all texts fixed, neighbours of equal form folded into repeated groups."""
-    text = "\n".join(t for item in node.items if isinstance(item, str) and (t := clean(item)))
     parts = [page_wrapper(item) for item in node.items if not isinstance(item, str)]
-    return [node.form, xxhash.xxh64_hexdigest(text.encode("utf-8", "replace")) if text else "", *fold(parts, "1" * len(parts))]
+    return [node.form, _own_text(node), *fold(parts, "1" * len(parts))]
 
 
 def _flag(optional: bool, repeated: bool) -> str:
@@ -133,24 +138,26 @@ def fold(parts: list, flags: str) -> tuple[list, str]:
                 del done[-unit:], marks[-unit:]
                 for i in range(unit):
                     at = len(done) - unit + i
-                    done[at] = align(done[at], group[i])
+                    done[at] = align(done[at], group[i], one_page=True)
                     marks[at] = _flag(marks[at] in "?*" and group_marks[i] in "?*", True)
         parts, flags = done, "".join(marks)
     return parts, flags
 
 
-def align(a: list, b: list) -> list:
-    """The wrapper that matches whatever either of two wrappers of one form matches."""
+def align(a: list, b: list, one_page: bool = False) -> list:
+    """The wrapper that matches whatever either of two wrappers of one form matches. one_page: both are parts of the same page."""
     text = a[1] if a[1] == b[1] else None
+    if one_page and None not in (a[1], b[1]) and a[1] != b[1]:
+        text = "*" + xxhash.xxh64_hexdigest(f"{a[1]} {b[1]}")
     forms_a, forms_b = [p[0] for p in a[2]], [p[0] for p in b[2]]
     if forms_a == forms_b:
         flags = "".join(_flag(x in "?*" or y in "?*", x in "+*" or y in "+*") for x, y in zip(a[3], b[3]))
-        return [a[0], text, [align(x, y) for x, y in zip(a[2], b[2])], flags]
+        return [a[0], text, [align(x, y, one_page) for x, y in zip(a[2], b[2])], flags]
     parts, flags = [], []
     for change, a1, a2, b1, b2 in SequenceMatcher(None, forms_a, forms_b, autojunk=False).get_opcodes():
         if change == "equal":
             for i, j in zip(range(a1, a2), range(b1, b2)):
-                parts.append(align(a[2][i], b[2][j]))
+                parts.append(align(a[2][i], b[2][j], one_page))
                 flags.append(_flag(a[3][i] in "?*" or b[3][j] in "?*", a[3][i] in "+*" or b[3][j] in "+*"))
         else:
             for side, low, high in ((a, a1, a2), (b, b1, b2)):
@@ -175,20 +182,24 @@ def _mains(node: Node, within_aside: bool = False) -> list[Node]:
 def main_text(page: str, wrapper: list | None) -> str:
     """Blocks of the article, one per line.
 
-    Where a page marks its article, that is taken, even from within a part that stands aside if there is no other; elsewhere the slots of its wrapper are. Parts that stand aside (menus,
-    notices, adverts, comments and the like) are left out of both. A wrapper without slots, from a single page or equal
-    ones, can't tell template from content, so all other texts are taken then.
+    The page is matched with its host's wrapper, and the texts in slots are taken: those of the article where the page
+    marks one, even within a part that stands aside if there is no other, else those of the whole page. Parts that stand
+    aside (menus, notices, adverts, comments and the like) are left out. A wrapper without slots (in the article, if one is
+    marked), from a single page or equal ones, can't tell template from content, nor can one that leaves nothing of a
+    marked article: all other texts are taken then.
     """
     root = parse_page(page)
     mains = _mains(root) or _mains(root, within_aside=True)
+    marked = set(map(id, mains))
     blocks: list[str] = []
 
-    def collect(node: Node, own: list | None) -> None:
-        """own: the wrapper's part for this node; its fixed texts are the site's."""
+    def collect(node: Node, own: list | None, inside: bool) -> None:
+        """own: the wrapper's part for this node; its fixed texts are the site's. inside: whether the node is in the article."""
+        fixed = inside and own is not None and bool(own[1]) and own[1] == _own_text(node)
         at = 0
         for item in node.items:
             if isinstance(item, str):
-                if (own is None or own[1] is None) and (text := clean(item)):
+                if inside and not fixed and (text := clean(item)):
                     blocks.append(text)
             else:
                 part = None
@@ -197,14 +208,14 @@ def main_text(page: str, wrapper: list | None) -> str:
                     place = next((i for i in [*range(at, len(own[2])), *range(at)] if own[2][i][0] == item.form), None)
                     if place is not None:
                         part, at = own[2][place], place if own[3][place] in "+*" else place + 1
-                if not item.aside and not (item.tag == "header" and not mains):
-                    collect(item, part)
-
-    if mains:
-        for node in mains:
-            collect(node, None)
-    else:
-        collect(root, wrapper if wrapper and _slots(wrapper) else None)
+                if id(item) in marked:
+                    collect(item, part if part and _slots(part) else None, True)
+                elif not inside or not item.aside and not (item.tag == "header" and not mains):
+                    collect(item, part, inside)
+
+    collect(root, wrapper if wrapper and _slots(wrapper) else None, not mains)
+    if mains and not blocks:
+        collect(root, None, False)
     return "\n".join(blocks)
 
 

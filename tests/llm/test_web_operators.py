@@ -42,6 +42,17 @@ def test_template_texts_are_told_from_slots_without_any_marks(spark):
         assert r.main_text.split("\n") == [f"Title {r.page_id}", *(f"Paragraph {r.page_id}-{k}" for k in range(1 + r.page_id % 4))]
 
 
+def test_template_texts_within_articles_are_left_out(spark):
+    def page(i):
+        extra = "<h3>Editor's choice</h3>" * (i % 2)
+        return (f"<nav>Menu {i}</nav><article><h1>Title {i}</h1>{extra}<p>First {i}</p><p>Second {i}</p><div>Read our other stories</div></article>")
+
+    same = "<article><h1>Equal</h1><p>on all pages</p></article>"
+    rows = [(i, "http://d.example/x", page(i)) for i in range(8)] + [(i, "http://e.example/x", f"<div>{i}</div>{same}") for i in (8, 9)]
+    got = {r.page_id: r.main_text for r in extract_texts(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert got == {i: f"Title {i}\nFirst {i}\nSecond {i}" for i in range(8)} | {i: "Equal\non all pages" for i in (8, 9)}
+
+
 def test_alignment_makes_optional_and_repeated_parts():
     wrap = lambda html: page_wrapper(parse_page(html))
     both = align(wrap("<h1>a</h1><p>x</p><p>y</p>"), wrap("<h1>a</h1><h3>n</h3><p>z</p>"))
