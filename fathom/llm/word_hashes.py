@@ -40,22 +40,30 @@ def mix(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(32))
 
 
-def hash_words(texts: list[bytes], separators: bytes = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words, in order, and the position of each text's first word (one more at the end).
+def find_words(texts: list[bytes], separators: bytes = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' bytes in one array, the start and end of each word, and the place where each text begins.
 
-    Words are runs of other bytes than ``separators``, which must hold the line feed. A-Z count as a-z.
+    Words are runs of other bytes than ``separators``, which must hold the line feed: one follows each text.
     """
     data = np.frombuffer(b"\n".join(texts) + b"\n", dtype=np.uint8)
     space = np.zeros(256, dtype=bool)
     space[list(separators)] = True
     edges = np.flatnonzero(np.diff(~space[data], prepend=False))
+    return data, edges[::2], edges[1::2], np.cumsum([0, *(len(t) + 1 for t in texts)])
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of stretches of the data. A-Z count as a-z."""
     up, down = _tables(len(data))
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_CODES[data] * up, out=sums[1:])
-    starts = edges[::2]
-    hashes = mix((sums[edges[1::2]] - sums[starts]) * down[starts])
-    begins = np.cumsum([0, *(len(t) + 1 for t in texts)])
-    return hashes, np.searchsorted(starts, begins)
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
+def hash_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words between white space, in order, and the number of each text's first word (one more at the end)."""
+    data, starts, ends, begins = find_words(texts)
+    return hash_spans(data, starts, ends), np.searchsorted(starts, begins)
 
 
 def join_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
