@@ -19,12 +19,13 @@ from fathom.llm.decontamination import normalise
 
 #: Labelled texts that the machine is fitted on, at most: those with the smallest hashes of their ids.
 MAX_LABELLED = 8_000
-TERMS = 512
+#: Standard errors by which a term's frequency in toxic texts must differ from that in others to get a weight.
+MIN_DEVIATION = 4.0
 FACTORS = 4
 BUCKETS = 1 << 20
 BEGINNINGS = (4, 5, 6)
 FOLDS = 5
-_CACHED_WORDS = 300_000
+_CACHED_WORDS = 100_000
 
 
 def word_terms(word: bytes) -> list[int]:
@@ -61,15 +62,32 @@ def text_terms(text: Column, chosen: list[int] | None = None) -> Column:
     return terms.asNondeterministic()(text)
 
 
-def _telling_terms(terms: DataFrame, n: int) -> list[int]:
-    """The terms whose frequency differs most between toxic and other texts, in standard errors."""
-    size = terms.agg(F.sum("label").alias("bad"), F.count("*").alias("all")).first()
-    bad, clean = max(size.bad or 0, 1), max(size.all - (size.bad or 0), 1)
-    counts = terms.select("label", F.explode("terms").alias("term")).groupBy("term").agg(
-        F.sum("label").alias("bad"), F.count("*").alias("all"))
-    share = F.col("all") / (bad + clean)
-    score = F.abs(F.col("bad") / bad - (F.col("all") - F.col("bad")) / clean) / F.sqrt(share * (1.0001 - share) + 1e-9)
-    return [r.term for r in counts.filter("all > 2").select("term", score.alias("score")).orderBy(F.desc("score"), "term").limit(n).collect()]
+def telling_terms(texts: list[list[int]], labels: np.ndarray, min_deviation: float) -> list[int]:
+    """The terms whose frequency differs between toxic and other texts by more than chance would explain."""
+    if not 0 < labels.sum() < len(labels):
+        return []
+    found, place = np.unique(np.concatenate([np.asarray(t, dtype=np.int64) for t in texts]), return_inverse=True)
+    toxic = np.bincount(place, weights=np.repeat(labels, [len(t) for t in texts]), minlength=len(found))
+    n, share = np.bincount(place, minlength=len(found)), labels.mean()
+    spread = np.sqrt(n * (1 - n / (len(labels) + 1)) * share * (1 - share))
+    return found[np.abs(toxic - n * share) >= min_deviation * spread].tolist()
+
+
+class SparseRows:
+    """The terms of each text, as one array of terms and one that names the text of each."""
+
+    def __init__(self, texts: list[list[int]]):
+        self.size = len(texts)
+        self.terms = np.fromiter((t for terms in texts for t in terms), dtype=np.int64)
+        self.texts = np.repeat(np.arange(self.size), [len(terms) for terms in texts])
+
+    def sums(self, weights: np.ndarray) -> np.ndarray:
+        """Sum of the weights of each text's terms."""
+        return np.bincount(self.texts, weights=weights[self.terms], minlength=self.size)
+
+    def sums_by_term(self, values: np.ndarray, terms: int) -> np.ndarray:
+        """Sum of the values of the texts that each term occurs in."""
+        return np.bincount(self.terms, weights=values[self.texts], minlength=terms)
 
 
 class FactorizationMachine:
@@ -77,19 +95,22 @@ class FactorizationMachine:
 
     def __init__(self, features: int, factors: int = FACTORS):
         draw = np.random.RandomState(7)
-        self.weights = [np.zeros(1), np.zeros(features), draw.normal(0, 0.05, (features, factors))]
+        self.weights = [np.zeros(1), np.zeros(features), draw.normal(0, 0.05, (factors, features))]
 
-    def logits(self, x: np.ndarray) -> np.ndarray:
+    def logits(self, x: SparseRows) -> np.ndarray:
         bias, linear, pairs = self.weights
-        return bias + x @ linear + 0.5 * ((x @ pairs) ** 2 - x @ pairs ** 2).sum(axis=1)
+        return bias + x.sums(linear) + 0.5 * sum(x.sums(p) ** 2 - x.sums(p ** 2) for p in pairs)
 
-    def fit(self, x: np.ndarray, y: np.ndarray, steps: int = 300, rate: float = 0.05, decay: float = 1e-4) -> FactorizationMachine:
-        """Adam over the whole sample, which MAX_LABELLED and TERMS bound."""
+    def fit(self, x: SparseRows, y: np.ndarray, steps: int = 300, rate: float = 0.05, decay: float = 1e-4) -> FactorizationMachine:
+        """Adam over the whole sample, which MAX_LABELLED bounds."""
         mean, spread = [np.zeros_like(w) for w in self.weights], [np.zeros_like(w) for w in self.weights]
         for step in range(1, steps + 1):
-            error = (1 / (1 + np.exp(-np.clip(self.logits(x), -30, 30))) - y) / len(y)
-            pairs = self.weights[2]
-            slopes = [error.sum(keepdims=True), x.T @ error, x.T @ (error[:, None] * (x @ pairs)) - (x.T @ error)[:, None] * pairs]
+            bias, linear, pairs = self.weights
+            sums = [x.sums(p) for p in pairs]
+            logits = bias + x.sums(linear) + 0.5 * (sum(s ** 2 for s in sums) - x.sums((pairs ** 2).sum(axis=0)))
+            error = (1 / (1 + np.exp(-np.clip(logits, -30, 30))) - y) / len(y)
+            by_term = x.sums_by_term(error, len(linear))
+            slopes = [error.sum(keepdims=True), by_term, np.stack([x.sums_by_term(error * s, len(linear)) for s in sums]) - by_term * pairs]
             for i, slope in enumerate(slopes):
                 slope = slope + decay * self.weights[i] * (i > 0)
                 mean[i] = 0.9 * mean[i] + 0.1 * slope
@@ -98,13 +119,6 @@ class FactorizationMachine:
         return self
 
 
-def _dense(rows: list[list[int]], width: int) -> np.ndarray:
-    x = np.zeros((len(rows), width), dtype=np.float32)
-    for i, places in enumerate(rows):
-        x[i, places] = 1
-    return x
-
-
 class ToxicityModel:
     """Chosen terms with the machine fitted on them. ``learned``: whether it saw both toxic and other texts with such terms."""
 
@@ -119,7 +133,7 @@ class ToxicityModel:
         def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             index = TermIndex(chosen)
             for texts in batches:
-                x = _dense([index(t or b"") for t in texts.cast(pa.binary()).to_pylist()], len(chosen))
+                x = SparseRows([index(t.as_py() or b"") for t in texts.cast(pa.binary())])
                 yield pa.array(1 / (1 + np.exp(-np.clip(machine.logits(x), -30, 30))), type=pa.float64())
 
         return score.asNondeterministic()(text)
@@ -131,7 +145,7 @@ def held_out(id_col: Column, folds: int) -> Column:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 label_col: str = "toxic", max_labelled: int = MAX_LABELLED, terms: int = TERMS) -> ToxicityModel:
+                 label_col: str = "toxic", max_labelled: int = MAX_LABELLED, min_deviation: float = MIN_DEVIATION) -> ToxicityModel:
     """Learn from labelled texts outside the held-out fold, at most ``max_labelled`` of them.
 
     Rows without a label or an id are ignored. Without any labelled text every score is one half.
@@ -140,14 +154,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
               .select(F.col(id_col).alias("labelled"), F.col(label_col).cast("int").alias("label"))
               .orderBy(F.xxhash64("labelled"), "labelled").limit(max_labelled))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(sample), F.col("id") == F.col("labelled"))
-    texts = texts.select("label", "text").persist()
-    chosen = _telling_terms(texts.select("label", text_terms(F.col("text")).alias("terms")), terms)
-    rows = texts.select("label", text_terms(F.col("text"), chosen).alias("terms")).collect()
-    texts.unpersist()
+    rows = texts.select("label", text_terms(F.col("text")).alias("terms")).collect()
+    labels_of = np.array([r.label for r in rows], dtype=np.float64)
+    chosen = telling_terms([r.terms for r in rows], labels_of, min_deviation)
     machine = FactorizationMachine(len(chosen))
-    if rows:
-        machine.fit(_dense([r.terms for r in rows], len(chosen)), np.array([r.label for r in rows], dtype=np.float32))
-    return ToxicityModel(chosen, machine, learned=bool(chosen) and len({r.label for r in rows}) > 1)
+    if chosen:
+        place = {t: i for i, t in enumerate(chosen)}
+        machine.fit(SparseRows([[place[t] for t in r.terms if t in place] for r in rows]), labels_of)
+    return ToxicityModel(chosen, machine, learned=bool(chosen))
 
 
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
