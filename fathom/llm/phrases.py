@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fathom.llm.staging import staged
-from fathom.llm.word_hashes import chunks, find_words, hash_spans, join_hashes, mix
+from fathom.llm.word_hashes import KeyFilter, chunks, find_words, hash_spans, join_hashes, mix
 
 MAX_WORDS = 5
 MIN_COUNT = 100
@@ -25,29 +25,11 @@ TOP = 2000
 GROUP_SUFFIXES = 400_000
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 NO_LANGUAGE = "und"
-_HELD_WORDS = 1 << 22
-_FILTER_BITS = 25
+_HELD_WORDS = 1 << 21
 _WORDS = [f"w{i}" for i in range(MAX_WORDS)]
 _SUFFIX = ", ".join(f"{w} long" for w in _WORDS)
 
 
-class KeyFilter:
-    """Tells which hashes may be in a set, in a bitmap of fixed size: all that are, and few others."""
-
-    def __init__(self, keys: DataFrame):
-        bit = F.shiftrightunsigned("key", 64 - _FILTER_BITS) + 1
-        parts = (keys.groupBy(F.bitmap_bucket_number(bit).alias("part"))
-                 .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect())
-        self.bits = np.zeros(1 << (_FILTER_BITS - 3), dtype=np.uint8)
-        for r in parts:
-            own = np.frombuffer(r.bits, dtype=np.uint8)
-            self.bits[(r.part - 1) * len(own):][:len(own)] = own
-
-    def __call__(self, keys: np.ndarray) -> np.ndarray:
-        at = (keys >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)
-        return (self.bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
-
-
 def _located(texts: list[bytes], languages: np.ndarray) -> tuple[np.ndarray, ...]:
     """The texts' bytes, with start, end, hash and language of each word. The hash depends on the language."""
     data, starts, ends, begins = find_words(texts, PIECE_ENDS + b" \t")

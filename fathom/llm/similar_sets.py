@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from fathom.llm.components import connected_components
 from fathom.llm.staging import staged
-from fathom.llm.word_hashes import SKETCH_BITS, chunks, hash_words, join_hashes, tally
+from fathom.llm.word_hashes import SKETCH_BITS, KeyFilter, chunks, hash_words, join_hashes, tally
 from fathom.session import scratch_root
 
 SHINGLE_WORDS = 5
@@ -30,7 +30,10 @@ SHINGLE_WORDS = 5
 MIN_SHARE = 80
 #: Sets that a task holds at once; larger groups are dealt over several rooms.
 ROOM_SETS = 512
+#: Rooms are sent to the sets up to this many rows, and the sets to the rooms beyond it.
+MAX_BROADCAST_ROWS = 1_000_000
 _PICKS = 3
+_RANDOM_BITS = 55
 _MEMBER, _COMPARED, _VISITOR = 0, 1, 2
 
 
@@ -58,11 +61,11 @@ def _frequencies(docs: DataFrame, text_col: str, words: int) -> np.ndarray:
 
 def _order(frequencies: np.ndarray) -> np.ndarray:
     """Leading byte of each hash range's shingles, so that sorting puts rare ones first: eight steps per doubling."""
-    return np.minimum(8 * np.log2(frequencies + 1), 254).astype(np.uint64) << np.uint64(55)
+    return np.minimum(8 * np.log2(frequencies + 1), 254).astype(np.uint64) << np.uint64(_RANDOM_BITS)
 
 
 def _ordered_set(shingles: np.ndarray, order: np.ndarray) -> np.ndarray:
-    return np.unique(order[(shingles >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)] | (shingles & np.uint64((1 << 55) - 1)))
+    return np.unique(order[(shingles >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)] | (shingles & np.uint64((1 << _RANDOM_BITS) - 1)))
 
 
 def _set_key(ordered: np.ndarray) -> int:
@@ -158,6 +161,9 @@ def _links(rooms: DataFrame, sets: DataFrame, min_share: int) -> DataFrame:
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(side, type=pa.int64()) for side in zip(*found)], names=["a", "b"])
 
+    rooms = staged(rooms, "rooms")
+    if rooms.count() <= MAX_BROADCAST_ROWS:
+        rooms = F.broadcast(rooms)
     return (rooms.join(sets, "set").select("room", "role", "set", "shingles").repartition("room")
             .sortWithinPartitions("room", "role").mapInArrow(compare, "a long, b long"))
 
@@ -234,29 +240,47 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 names=["id", "set", "n", "block", "reach", "rare"])
 
     signed = staged(docs.select(id_col, text_col).mapInArrow(index, f"id {id_type}, set long, n long, block int, reach long, rare array<long>"), "shingle-index")
-    lists = (signed.select("set", F.explode("rare").alias("token")).groupBy("token")
-             .agg(F.count("*").alias("n"), F.min("set").alias("x"), F.max("set").alias("y")).filter("x <> y"))
+    lists = (signed.select("set", "n", F.explode("rare").alias("token")).groupBy("token")
+             .agg(F.count("*").alias("sets"), F.min("set").alias("x"), F.max("set").alias("y"), F.min("n").alias("least"), F.max("n").alias("most"))
+             .filter("x <> y"))
     lists = staged(lists, "shared-shingles")
-    pairs = lists.filter("n = 2").select("x", "y").distinct()
-    entries = signed.select("set", "block", "reach", F.posexplode("rare").alias("place", "token")).join(lists.filter("n > 2").select("token"), "token")
+    pairs = lists.filter(f"sets = 2 and 100 * least >= {int(min_share)} * most").select("x", "y").distinct()
+    longer = lists.filter("sets > 2").select("token")
+    in_longer = spark.sparkContext.broadcast(KeyFilter(longer.select(F.shiftleft("token", 64 - _RANDOM_BITS).alias("key"))))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Entries of the shingles that may have longer lists."""
+        for batch in batches:
+            rare = batch.column(3)
+            tokens, sizes = rare.flatten().to_numpy(), rare.value_lengths().to_numpy()
+            places = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            keep = in_longer.value(tokens.view(np.uint64) << np.uint64(64 - _RANDOM_BITS))
+            of = pa.array(np.repeat(np.arange(len(sizes)), sizes)[keep])
+            yield pa.RecordBatch.from_arrays([*(batch.column(i).take(of) for i in range(3)), pa.array(places[keep]), pa.array(tokens[keep])],
+                                             names=["set", "block", "reach", "place", "token"])
+
+    entries = signed.filter("set is not null").select("set", "block", "reach", "rare").mapInArrow(
+        look_up, "set long, block int, reach long, place long, token long").join(longer, "token")
     blocks = entries.select("token", "block", "set").unionByName(
         entries.filter("place <= reach").select("token", (F.col("block") + 1).alias("block"), "set")).distinct()
+    blocks = staged(blocks, "index-blocks")
     shared = blocks.groupBy("token", "block").count().filter("count > 1").select("token", "block")
     blocks = staged(blocks.join(shared, ["token", "block"], "left_semi"), "index-blocks")
 
-    wanted = pairs.select(F.explode(F.array("x", "y")).alias("set")).unionByName(blocks.select("set")).distinct()
-    found_in = signed.filter("id is not null").join(wanted, "set").groupBy("set").agg(F.min("id").alias("found_in"))
-    schema = "set long, own long, shingles binary"
+    wanted = staged(pairs.select(F.explode(F.array("x", "y")).alias("set")).unionByName(blocks.select("set")).distinct(), "compared-sets")
+    is_wanted = spark.sparkContext.broadcast(KeyFilter(wanted.select(F.shiftleft("set", 1).alias("key"))))
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = [_ordered_set(s, order.value) for texts in chunks(batch.column(1)) for s in _text_shingles(texts, shingle_words)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(map(_set_key, own), type=pa.int64()), pa.array([o.tobytes() for o in own])],
-                                             names=["set", "own", "shingles"])
-
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body"))
-    sets = texts.join(found_in, texts.id == found_in.found_in).select("set", "body").mapInArrow(whole_sets, schema)
-    sets = staged(sets.filter("set = own").select("set", "shingles").dropDuplicates(["set"]), "compared-sets")
+            for texts in chunks(batch.column(0)):
+                own = [_ordered_set(s, order.value) for s in _text_shingles(texts, shingle_words)]
+                keys = np.array([_set_key(o) for o in own], dtype=np.uint64)
+                found = np.flatnonzero(is_wanted.value(keys << np.uint64(1)))
+                yield pa.RecordBatch.from_arrays([pa.array(keys[found].view(np.int64)), pa.array([own[i].tobytes() for i in found], type=pa.binary())],
+                                                 names=["set", "shingles"])
+
+    sets = docs.select(text_col).mapInArrow(whole_sets, "set long, shingles binary")
+    sets = staged(sets.join(wanted, "set", "left_semi").dropDuplicates(["set"]), "compared-sets")
 
     picks = blocks.groupBy("set").agg(*[F.min(F.xxhash64("token", "block", F.lit(i))).alias(f"p{i}") for i in range(_PICKS)])
     rooms = _dealt(picks.select(F.explode(F.array(*[f"p{i}" for i in range(_PICKS)])).alias("room"), "set").distinct())

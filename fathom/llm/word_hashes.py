@@ -6,9 +6,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 WHITE_SPACE = b"\t\n\x0b\x0c\r "
 SKETCH_BITS = 19
+_FILTER_BITS = 25
 _CHUNK = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _draw = np.random.RandomState(11)
@@ -91,3 +94,21 @@ def chunks(texts: pa.Array) -> Iterator[list[bytes]]:
 def tally(hashes: np.ndarray) -> np.ndarray:
     """Counts of the hashes in a table of fixed size."""
     return np.bincount((hashes >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=1 << SKETCH_BITS)
+
+
+class KeyFilter:
+    """Tells which hashes may be in a set, in a bitmap of fixed size: all that are, and few others."""
+
+    def __init__(self, keys: DataFrame):
+        """``keys`` has a column ``key`` of hashes whose leading bits are random."""
+        bit = F.shiftrightunsigned("key", 64 - _FILTER_BITS) + 1
+        parts = (keys.groupBy(F.bitmap_bucket_number(bit).alias("part"))
+                 .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect())
+        self.bits = np.zeros(1 << (_FILTER_BITS - 3), dtype=np.uint8)
+        for r in parts:
+            own = np.frombuffer(r.bits, dtype=np.uint8)
+            self.bits[(r.part - 1) * len(own):][:len(own)] = own
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        at = (keys >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)
+        return (self.bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
