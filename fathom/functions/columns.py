@@ -179,3 +179,14 @@ def ntz_micros(col: Column | str) -> Column:
     """Microseconds of a naive timestamp since 1970-01-01 00:00, independent of the session zone."""
     c = F.col(col) if isinstance(col, str) else col
     return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+
+
+def local_time(col: Column | str, zone: str) -> Column:
+    """A naive UTC timestamp as the wall-clock time of a zone, daylight saving included."""
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), F.col(col) if isinstance(col, str) else col)
+
+
+def date_key(col: Column | str) -> Column:
+    """A date as the whole number YYYYMMDD."""
+    c = F.col(col) if isinstance(col, str) else col
+    return (F.year(c) * 10000 + F.month(c) * 100 + F.day(c)).cast("int")
