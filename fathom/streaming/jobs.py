@@ -248,8 +248,8 @@ def counter_delta_stream(pings: DataFrame, output: str, checkpoint: str) -> None
 
     run_available(pings.writeStream.foreachBatch(flatten).option("checkpointLocation", f"{checkpoint}-flat"))
     leaves = pings.sparkSession.readStream.schema(
-        "ping_id string, installation_id string, created_at timestamp_ntz, metric_path string, raw_value long").parquet(f"{staged}/batch=*")
-    counters = (leaves.filter(~is_monthly_metric(F.col("metric_path")) & (F.col("raw_value") != -1))
+        "ping_id string, installation_id string, created_at timestamp_ntz, metric_path string, raw_value long, exact_value double").parquet(f"{staged}/batch=*")
+    counters = (leaves.filter(~is_monthly_metric(F.col("metric_path")) & (F.col("exact_value") != -1))
                       .select("installation_id", "metric_path", "created_at", "ping_id", F.col("raw_value").alias("value")))
     deltas = counters.groupBy("installation_id", "metric_path").applyInPandasWithState(
         _deltas, DELTA_SCHEMA, DELTA_STATE, "append", GroupStateTimeout.NoTimeout)

@@ -187,3 +187,17 @@ def test_events_to_intervals_on_pings(spark, sf001):
         times = [t.to_pydatetime() for t in g.created_at]
         want += [(inst, t, times[i + 1] if i + 1 < len(times) else None) for i, t in enumerate(times)]
     assert sorted(got, key=repr) == sorted(want, key=repr) and len(got) > 0
+
+
+def test_greatest_covering_range(spark):
+    import random
+
+    from fathom.operators.joins import greatest_covering
+
+    draw = random.Random(2)
+    ranges = [(k, a, a + draw.choice([-1, 0, 1, 5, 40]), draw.randrange(1000)) for k in (1, 2) for a in draw.choices(range(60), k=50)]
+    points = [(k, p) for k in (1, 2, 3) for p in range(110)]
+    got = greatest_covering(spark.createDataFrame(points, "k int, p long"), spark.createDataFrame([r for r in ranges if r[2] >= 0], "k int, a long, b long, v int"),
+                            ["k"], "p", "a", "b", "v")
+    best = {(k, p): max((v for rk, a, b, v in ranges if rk == k and a <= p < b), default=None) for k, p in points}
+    assert {(r.k, r.p): r.v for r in got.collect()} == {at: v for at, v in best.items() if v is not None}

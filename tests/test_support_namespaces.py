@@ -51,9 +51,10 @@ def _path_at(versions, n, t):
         cur = pv
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_temporal_paths_brute_force(spark, scale):
+@pytest.mark.parametrize("scale,direct", [("sf0.01", 50), ("odd", 50), ("odd", 1)])
+def test_temporal_paths_brute_force(spark, monkeypatch, scale, direct):
     import os
+    monkeypatch.setattr(N, "DIRECT_SEGMENTS", direct)
     base = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     raw = N._versions(spark, base).collect()
     versions = {}
@@ -93,3 +94,12 @@ def test_backlog_median_on_made_up_tickets(spark):
     got = {str(r.day): (r.open_tickets, r.median_age_days) for r in T.daily_backlog(df, dt.date(2024, 1, 4)).collect()}
     # Ticket 3 has no status event, so it stays open from its creation.
     assert got == {"2024-01-01": (1, 0.0), "2024-01-02": (2, 0.5), "2024-01-03": (2, 1.0), "2024-01-04": (2, 2.0)}
+
+
+def test_ten_thousand_versions_of_one_namespace(spark):
+    """Every version overlaps the next thousand; in force is the one that started last."""
+    n = 10_000
+    versions = spark.range(n).selectExpr("1L as namespace_id", "id as parent_id", "timestamp_ntz'2020-01-01' + make_interval(0, 0, 0, 0, 0, id) as valid_from",
+                                         "timestamp_ntz'2020-01-01' + make_interval(0, 0, 0, 0, 0, id + 1000) as valid_to")
+    segments = N.timelines(versions).filter("has_version").orderBy("s").collect()
+    assert len(segments) == n + 999 and [r.parent for r in segments] == [min(i, n - 1) for i in range(n + 999)]
