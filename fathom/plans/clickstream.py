@@ -25,7 +25,7 @@ from fathom.operators.joins import range_lookup
 from fathom.operators.ranking import distributed_rank
 from fathom.plans.accounts import write_table
 from fathom.session import new_scratch_dir
-from fathom.sources.tables import SCHEMAS, read_table
+from fathom.sources.tables import SCHEMAS, read_partitions, read_table
 
 RAW_COLUMNS = [f.name for f in SCHEMAS["web_events"].fields]
 CLEAN_COLUMNS = ["event_id", "event_at", "collector_at", "event_date", "event_name", "app_id", "domain_userid",
@@ -265,16 +265,15 @@ def days_to_recompute(new_events: DataFrame, lookback_days: int) -> DataFrame:
                       .filter(F.col("event_date") >= F.date_sub(newest, lookback_days)))
 
 
-def refresh_day_counts(target_path: str, all_events: DataFrame, new_events: DataFrame,
-                       lookback_days: int = 7) -> DataFrame:
+def refresh_day_counts(target_path: str, events_path: str, new_events: DataFrame, lookback_days: int = 7) -> DataFrame:
     """Overwrite only the day partitions of ``target_path`` touched by the new batch.
 
-    The day list has one row per day, so the semi join that selects the events of those days
-    broadcasts a side of known small size.
+    The days are known before the events are read, one value for each day of the lookback at most, so the scan of the
+    events, stored by day under ``events_path``, opens the files of these days alone.
     """
-    spark = all_events.sparkSession
-    days = days_to_recompute(new_events, lookback_days)
-    fresh = day_event_counts(all_events.join(F.broadcast(days), "event_date", "left_semi"))
+    spark = new_events.sparkSession
+    days = [r.event_date for r in days_to_recompute(new_events, lookback_days).collect()]
+    fresh = day_event_counts(read_partitions(spark, events_path, "event_date", days))
     (fresh.select("event_name", "events", "users", "event_date")
           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
           .partitionBy("event_date").parquet(target_path))
@@ -391,16 +390,19 @@ def incremental_event_lookback(spark: SparkSession, base_dir: str, new_batch_fro
                                lookback_days: int = 7) -> DataFrame:
     """Daily counts built from events uploaded before ``new_batch_from``, then refreshed for the
     days the later batch touches within the lookback; other days keep their earlier counts."""
-    events = clean_events(_raw(spark, base_dir))
+    events_path, target_path = new_scratch_dir(spark, "events-by-day"), new_scratch_dir(spark, "daily-event-counts")
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (clean_events(_raw(spark, base_dir)).select("event_id", "event_name", "domain_userid", "_uploaded_at", "event_date")
+        .repartitionByRange(n, "event_date", "event_id").write.mode("errorifexists").partitionBy("event_date").parquet(events_path))
+    events = spark.read.parquet(events_path)
     # Upload times are epoch seconds; the cut-over is a UTC wall-clock time, converted here without
     # the session time zone.
     cut = F.lit(dt.datetime.fromisoformat(new_batch_from).replace(tzinfo=dt.timezone.utc).timestamp())
     old = events.filter(F.col("_uploaded_at") < cut)
     new = events.filter(F.col("_uploaded_at") >= cut)
-    target_path = new_scratch_dir(spark, "daily-event-counts")
     (day_event_counts(old).select("event_name", "events", "users", "event_date")
         .write.mode("errorifexists").partitionBy("event_date").parquet(target_path))
-    return refresh_day_counts(target_path, events, new, lookback_days)
+    return refresh_day_counts(target_path, events_path, new, lookback_days)
 
 
 EXPORT_START = "2024-11-01 00:00:00"

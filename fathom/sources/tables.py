@@ -8,6 +8,7 @@ lets Spark prune columns and push filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions
 from pyspark.sql import types as T
 
 MONEY = T.DecimalType(18, 2)
@@ -101,3 +102,8 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(base_dir, name))
+
+
+def read_partitions(spark: SparkSession, path: str, column: str, values: list) -> DataFrame:
+    """The partitions of a table whose ``column`` has one of ``values``; the files of others are not opened."""
+    return spark.read.parquet(path).filter(functions.col(column).isin(*values))

@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,3 +89,13 @@ def test_export_files_are_headed_csv(spark, sf001, tmp_path):
         lines = f.read_text().splitlines()
         assert lines[0] == "event_id,event_at,event_name,domain_userid,page_url"
         assert len(lines) - 1 <= 500
+
+
+def test_only_the_files_of_wanted_days_are_read(spark, tmp_path):
+    from fathom.sources.tables import read_partitions
+
+    spark.range(30).selectExpr("id", "date_add(date'2024-01-01', cast(id as int)) as day").write.partitionBy("day").parquet(f"{tmp_path}/t")
+    some = read_partitions(spark, f"{tmp_path}/t", "day", [dt.date(2024, 1, 2), dt.date(2024, 1, 9)])
+    assert sorted(r.id for r in some.collect()) == [1, 8]
+    plan = some._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan

@@ -156,21 +156,15 @@ def test_asof_join_matches_brute_force(spark, sf001):
     events = clean_events(read_table(spark, sf001, "web_events")).select("event_id", "domain_userid", "event_at")
     marks = (events.filter(F.col("event_id").endswith("0"))
                    .select("domain_userid", F.col("event_at").alias("mark_at"), F.col("event_id").alias("mark_id")))
-    # Day chunks make many chunk boundaries, including chunks without marks.
-    got = asof_join(events, marks, ["domain_userid"], "event_at", "mark_at", ["mark_id", "mark_at"], chunk="day")
+    # Many slices cut through keys, and some hold no marks.
+    got = asof_join(events, marks, ["domain_userid"], "event_at", "mark_at", ["mark_id", "mark_at"], slices=40)
     g = {r.event_id: r.mark_id for r in got.collect()}
     ev, mk = events.toPandas(), marks.toPandas()
     want = {}
     for e in ev.itertuples():
         c = mk[(mk.domain_userid == e.domain_userid) & (mk.mark_at <= e.event_at)]
-        want[e.event_id] = c.sort_values(["mark_at"]).mark_id.iloc[-1] if len(c) else None
-    assert len(g) == len(want)
-    mismatched = [k for k in want if g[k] != want[k]]
-    # Marks at the same instant are ties; any of them is a valid match.
-    for k in mismatched:
-        e = ev[ev.event_id == k].iloc[0]
-        c = mk[(mk.domain_userid == e.domain_userid) & (mk.mark_at <= e.event_at)]
-        assert g[k] in set(c[c.mark_at == c.mark_at.max()].mark_id)
+        want[e.event_id] = c.sort_values(["mark_at", "mark_id"]).mark_id.iloc[-1] if len(c) else None
+    assert g == want
     tol = asof_join(events, marks, ["domain_userid"], "event_at", "mark_at", ["mark_id", "mark_at"], tolerance_seconds=60)
     assert tol.filter(F.timestamp_diff("SECOND", F.col("mark_at"), F.col("event_at")) > 60).count() == 0
 
@@ -201,3 +195,14 @@ def test_greatest_covering_range(spark):
                             ["k"], "p", "a", "b", "v")
     best = {(k, p): max((v for rk, a, b, v in ranges if rk == k and a <= p < b), default=None) for k, p in points}
     assert {(r.k, r.p): r.v for r in got.collect()} == {at: v for at, v in best.items() if v is not None}
+
+
+def test_asof_join_spreads_a_key_with_one_busy_hour(spark):
+    from fathom.operators.joins import asof_join
+
+    left = spark.range(20_000).selectExpr("1 as k", "timestamp_ntz'2024-01-01' + make_interval(0, 0, 0, 0, 0, 0, id * 0.1) as at", "id")
+    right = spark.range(200).selectExpr("1 as k", "timestamp_ntz'2024-01-01' + make_interval(0, 0, 0, 0, 0, 0, id * 10) as since", "id as mark")
+    got = asof_join(left, right, ["k"], "at", "since", ["mark"], slices=16)
+    assert got.filter("mark <> id div 100").isEmpty() and got.count() == 20_000
+    tasks = got.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 2 and max(r["count"] for r in tasks) < 15_000
