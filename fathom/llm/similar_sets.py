@@ -17,7 +17,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fathom.llm.components import connected_components
@@ -175,29 +175,44 @@ def _dealt(rooms: DataFrame) -> DataFrame:
     return rooms.join(sizes, "room").select(F.xxhash64("room", part).alias("room"), F.lit(_COMPARED).alias("role"), "set")
 
 
-def _rooms_across_groups(blocks: DataFrame, roots: DataFrame) -> DataFrame:
+def _may_link(min_share: int) -> Column:
+    """Whether a set of ``n`` shingles may link with a single one of ``of_n``, of which ``met`` indexed shingles are shared.
+
+    The rest of their shared shingles lie behind the indexed ones of one of the two. Sets that meet in lists of two were
+    compared before. The number is complete only for sets of one size block.
+    """
+    fewer, more = F.least("n", "of_n"), F.greatest("n", "of_n")
+    behind = F.ceil(min_share * more / 100) - 1
+    enough = (100 + min_share) * (F.col("met") + behind) >= min_share * (fewer + more)
+    return (100 * fewer >= min_share * more) & ((F.col("home") != F.col("of_home")) | enough)
+
+
+def _rooms_across_groups(blocks: DataFrame, roots: DataFrame, min_share: int) -> DataFrame:
     """Rooms in which sets of different groups that share a block meet.
 
     The sets of the smaller group visit the rooms of the larger one, once for all blocks they share. Where a block holds
     so many groups that this takes more visits than to compare the block's sets in parts, that is done instead.
     """
-    named = blocks.join(roots, blocks.set == roots.node, "left").select("token", "block", "set", F.coalesce("root", "set").alias("group"))
+    named = blocks.join(roots, blocks.set == roots.node, "left").select("token", "block", "set", "n", "home", F.coalesce("root", "set").alias("group"))
     mixed = named.groupBy("token", "block").agg(F.min("group").alias("x"), F.max("group").alias("y")).filter("x <> y").select("token", "block")
     named = staged(named.join(mixed, ["token", "block"], "left_semi"), "mixed-blocks")
     sizes = named.select("group", "set").distinct().groupBy("group").agg(F.count("*").alias("size"))
     part = F.pmod(F.xxhash64("set"), F.ceil(F.col("size") / ROOM_SETS))
     named = named.join(sizes, "group").withColumn("room", F.xxhash64("group", part))
-    places = named.groupBy("token", "block", "room").agg(F.max("group").alias("of"), F.max("size").alias("of_size"), F.count("*").alias("n"))
-    shape = (places.groupBy("token", "block", "of").agg(F.sum("n").alias("n"), F.count("*").alias("rooms"))
-             .groupBy("token", "block").agg(F.sum("n").alias("all"), F.max("n").alias("most"), F.sum("rooms").alias("rooms")))
+    places = named.groupBy("token", "block", "room").agg(F.max("group").alias("of"), F.max("size").alias("of_size"), F.max("n").alias("of_n"),
+                                                          F.max("home").alias("of_home"), F.count("*").alias("sets"))
+    shape = (places.groupBy("token", "block", "of").agg(F.sum("sets").alias("sets"), F.count("*").alias("rooms"))
+             .groupBy("token", "block").agg(F.sum("sets").alias("all"), F.max("sets").alias("most"), F.sum("rooms").alias("rooms")))
     parts = F.ceil(F.col("all") / ROOM_SETS)
     shape = shape.select("token", "block", parts.alias("parts"), ((F.col("all") - F.col("most")) * F.col("rooms") > 4 * parts * F.col("all")).alias("many"))
     shape = staged(shape, "block-shapes")
     few, many = shape.filter("not many").select("token", "block"), shape.filter("many")
     larger = (F.col("size") < F.col("of_size")) | ((F.col("size") == F.col("of_size")) & (F.col("group") < F.col("of")))
     visits = (named.join(few, ["token", "block"])
-              .join(places.select("token", "block", F.col("room").alias("to"), "of", "of_size"), ["token", "block"]).filter(larger)
-              .select(F.col("to").alias("room"), F.lit(_VISITOR).alias("role"), "set").distinct())
+              .join(places.select("token", "block", F.col("room").alias("to"), "of", "of_size", "of_n", "of_home"), ["token", "block"]).filter(larger)
+              .groupBy("to", "set", "n", "home", "of_size").agg(F.max("of_n").alias("of_n"), F.max("of_home").alias("of_home"), F.count_distinct("token").alias("met"))
+              .filter((F.col("of_size") > 1) | _may_link(min_share))
+              .select(F.col("to").alias("room"), F.lit(_VISITOR).alias("role"), "set"))
     members = named.select("room", F.lit(_MEMBER).alias("role"), "set").distinct().join(visits.select("room").distinct(), "room", "left_semi")
     own = F.pmod(F.xxhash64("set"), F.col("parts"))
     spread = named.join(many, ["token", "block"]).select(
@@ -251,18 +266,18 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Entries of the shingles that may have longer lists."""
         for batch in batches:
-            rare = batch.column(3)
+            rare = batch.column(4)
             tokens, sizes = rare.flatten().to_numpy(), rare.value_lengths().to_numpy()
             places = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             keep = in_longer.value(tokens.view(np.uint64) << np.uint64(64 - _RANDOM_BITS))
             of = pa.array(np.repeat(np.arange(len(sizes)), sizes)[keep])
-            yield pa.RecordBatch.from_arrays([*(batch.column(i).take(of) for i in range(3)), pa.array(places[keep]), pa.array(tokens[keep])],
-                                             names=["set", "block", "reach", "place", "token"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(i).take(of) for i in range(4)), pa.array(places[keep]), pa.array(tokens[keep])],
+                                             names=["set", "n", "block", "reach", "place", "token"])
 
-    entries = signed.filter("set is not null").select("set", "block", "reach", "rare").mapInArrow(
-        look_up, "set long, block int, reach long, place long, token long").join(longer, "token")
-    blocks = entries.select("token", "block", "set").unionByName(
-        entries.filter("place <= reach").select("token", (F.col("block") + 1).alias("block"), "set")).distinct()
+    entries = signed.filter("set is not null").select("set", "n", "block", "reach", "rare").mapInArrow(
+        look_up, "set long, n long, block int, reach long, place long, token long").join(longer, "token")
+    blocks = entries.select("token", "block", "set", "n", F.col("block").alias("home")).unionByName(
+        entries.filter("place <= reach").select("token", (F.col("block") + 1).alias("block"), "set", "n", F.col("block").alias("home"))).distinct()
     blocks = staged(blocks, "index-blocks")
     shared = blocks.groupBy("token", "block").count().filter("count > 1").select("token", "block")
     blocks = staged(blocks.join(shared, ["token", "block"], "left_semi"), "index-blocks")
@@ -287,7 +302,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     twos = pairs.select(F.col("x").alias("room"), F.lit(_VISITOR).alias("role"), F.col("y").alias("set"))
     twos = twos.unionByName(pairs.select(F.col("x").alias("room"), F.lit(_MEMBER).alias("role"), F.col("x").alias("set")).distinct())
     links = staged(_links(rooms.unionByName(twos), sets, min_share), "links")
-    more = staged(_links(_rooms_across_groups(blocks, connected_components(links)), sets, min_share), "links")
+    # Files of finished shuffles go when the driver's garbage collector runs, which may be much later by itself.
+    spark.sparkContext._jvm.System.gc()
+    more = staged(_links(_rooms_across_groups(blocks, connected_components(links), min_share), sets, min_share), "links")
     roots = connected_components(links.unionByName(more))
 
     firsts = signed.filter("set is not null").groupBy("set").agg(F.min("id").alias("first"))
