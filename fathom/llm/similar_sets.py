@@ -32,7 +32,7 @@ MIN_SHARE = 80
 ROOM_SETS = 512
 #: Rooms are sent to the sets up to this many rows, and the sets to the rooms beyond it.
 MAX_BROADCAST_ROWS = 1_000_000
-_PICKS = 3
+_PICKS = 1
 _RANDOM_BITS = 55
 _MEMBER, _COMPARED, _VISITOR = 0, 1, 2
 

@@ -62,24 +62,28 @@ def text_terms(text: Column, chosen: list[int] | None = None) -> Column:
     return terms.asNondeterministic()(text)
 
 
-def telling_terms(texts: list[list[int]], labels: np.ndarray, min_deviation: float) -> list[int]:
-    """The terms whose frequency differs between toxic and other texts by more than chance would explain."""
+def telling_terms(terms: np.ndarray, toxic: np.ndarray, labels: np.ndarray, min_deviation: float) -> np.ndarray:
+    """The terms whose frequency differs between toxic and other texts by more than chance would explain.
+
+    ``terms`` holds the terms of all texts, ``toxic`` whether each comes from a toxic one.
+    """
     if not 0 < labels.sum() < len(labels):
-        return []
-    found, place = np.unique(np.concatenate([np.asarray(t, dtype=np.int64) for t in texts]), return_inverse=True)
-    toxic = np.bincount(place, weights=np.repeat(labels, [len(t) for t in texts]), minlength=len(found))
-    n, share = np.bincount(place, minlength=len(found)), labels.mean()
+        return np.zeros(0, dtype=np.int64)
+    n, bad, share = np.bincount(terms, minlength=BUCKETS), np.bincount(terms[toxic], minlength=BUCKETS), labels.mean()
     spread = np.sqrt(n * (1 - n / (len(labels) + 1)) * share * (1 - share))
-    return found[np.abs(toxic - n * share) >= min_deviation * spread].tolist()
+    return np.flatnonzero((n > 0) & (np.abs(bad - n * share) >= min_deviation * spread))
 
 
 class SparseRows:
     """The terms of each text, as one array of terms and one that names the text of each."""
 
-    def __init__(self, texts: list[list[int]]):
-        self.size = len(texts)
-        self.terms = np.fromiter((t for terms in texts for t in terms), dtype=np.int64)
-        self.texts = np.repeat(np.arange(self.size), [len(terms) for terms in texts])
+    def __init__(self, terms: np.ndarray, texts: np.ndarray, size: int):
+        self.terms, self.texts, self.size = terms, texts, size
+
+    @classmethod
+    def of(cls, texts: list[list[int]]) -> SparseRows:
+        terms = np.fromiter((t for terms in texts for t in terms), dtype=np.int64)
+        return cls(terms, np.repeat(np.arange(len(texts)), [len(terms) for terms in texts]), len(texts))
 
     def sums(self, weights: np.ndarray) -> np.ndarray:
         """Sum of the weights of each text's terms."""
@@ -133,7 +137,7 @@ class ToxicityModel:
         def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             index = TermIndex(chosen)
             for texts in batches:
-                x = SparseRows([index(t.as_py() or b"") for t in texts.cast(pa.binary())])
+                x = SparseRows.of([index(t.as_py() or b"") for t in texts.cast(pa.binary())])
                 yield pa.array(1 / (1 + np.exp(-np.clip(machine.logits(x), -30, 30))), type=pa.float64())
 
         return score.asNondeterministic()(text)
@@ -154,14 +158,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
               .select(F.col(id_col).alias("labelled"), F.col(label_col).cast("int").alias("label"))
               .orderBy(F.xxhash64("labelled"), "labelled").limit(max_labelled))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(sample), F.col("id") == F.col("labelled"))
-    rows = texts.select("label", text_terms(F.col("text")).alias("terms")).collect()
-    labels_of = np.array([r.label for r in rows], dtype=np.float64)
-    chosen = telling_terms([r.terms for r in rows], labels_of, min_deviation)
+    rows = texts.select("label", text_terms(F.col("text")).alias("terms")).toArrow().combine_chunks()
+    labels_of, lists = rows["label"].to_numpy().astype(np.float64), rows["terms"].combine_chunks()
+    terms = lists.flatten().to_numpy()
+    of = np.repeat(np.arange(len(lists), dtype=np.int32), lists.value_lengths().to_numpy())
+    chosen = telling_terms(terms, labels_of[of] > 0, labels_of, min_deviation)
     machine = FactorizationMachine(len(chosen))
-    if chosen:
-        place = {t: i for i, t in enumerate(chosen)}
-        machine.fit(SparseRows([[place[t] for t in r.terms if t in place] for r in rows]), labels_of)
-    return ToxicityModel(chosen, machine, learned=bool(chosen))
+    if len(chosen):
+        place = np.full(BUCKETS, -1)
+        place[chosen] = np.arange(len(chosen))
+        known = place[terms] >= 0
+        machine.fit(SparseRows(place[terms[known]], of[known], len(lists)), labels_of)
+    return ToxicityModel(chosen.tolist(), machine, learned=len(chosen) > 0)
 
 
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
