@@ -17,9 +17,7 @@ SEQUENCE_TOKENS = 2048
 END_ID = 1
 #: Open sequences a task holds at once. Beyond it they are closed by cutting documents, so memory stays bounded.
 MAX_OPEN = 4096
-#: Memory for remembered words: once one half is full, the words that were not used since the other was are forgotten.
-_CACHED_BYTES = 40 << 20
-_WORD_OVERHEAD = 200
+_CACHED_WORDS = 600_000
 _CLOSING = frozenset(".,;:!?")
 #: From here on, a letter can become a letter and a mark when the tokenizer normalises it.
 _FIRST_UNSTABLE = "\u0130"
@@ -38,21 +36,16 @@ class WordEncoder:
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._known: dict[str, bytes] = {}
-        self._earlier: dict[str, bytes] = {}
-        self._bytes = 0
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
         words = text.replace("\n", " ").split(" ")
         new = set(words).difference(self._known)
         if new:
-            if self._bytes > _CACHED_BYTES // 2:
-                self._known, self._earlier, self._bytes = {}, self._known, 0
+            if len(self._known) > _CACHED_WORDS:
+                self._known = {}
                 new = set(words)
-            again = new.intersection(self._earlier)
-            self._known.update((w, self._earlier[w]) for w in again)
-            self._learn(new - again)
-            self._bytes += sum(map(len, new)) + _WORD_OVERHEAD * len(new)
+            self._learn(new)
         return b"".join(map(self._known.__getitem__, words))
 
     def _learn(self, new: set[str]) -> None:
@@ -61,8 +54,6 @@ class WordEncoder:
         plain.update(w[:-1] for w in closed)
         plain.update(w[-1] for w in closed)
         plain = list(plain.difference(self._known))
-        if not plain and not closed:
-            return
         found = self._tokenizer.encode_batch_fast(plain, add_special_tokens=False)
         self._known.update((w, array("I", e.ids).tobytes()) for w, e in zip(plain, found))
         self._known.update((w, self._known[w[:-1]] + self._known[w[-1]]) for w in closed)
