@@ -3,7 +3,10 @@
 A wrapper is a union-free regular expression over a page's tags and texts: a sequence in which a part may be optional
 or repeated, and a text is either fixed or a slot. It is inferred by aligning one page after another with it. Where
 both agree, the part stays; a part that only one side has becomes optional; neighbours of equal form become a repeated
-group; texts that differ become a slot. Fixed texts are the site's template, the slots hold its content.
+group; texts that differ become a slot. Fixed texts that many pages share are the site's template, all else is content.
+
+Pages of one shape are joined first, then the shapes in the order of their hashes. So the wrapper, and with it every text,
+is the same however the pages are ordered or spread over files.
 """
 
 from __future__ import annotations
@@ -11,17 +14,19 @@ from __future__ import annotations
 import html
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
-from functools import reduce
+from itertools import chain
 
 import pyarrow as pa
 import xxhash
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|select)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|\Z)|<[!?][^>]*>?",
+from fathom.llm.staging import staged
+
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<svg\b(?:\"[^\"]*\"|'[^']*'|[^>\"'])*/>|<(script|style|noscript|template|textarea|svg|iframe|select)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|\Z)|<[!?][^>]*>?",
                     re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 # Elements within a line of text; they don't end a block. Links count as text too.
@@ -43,26 +48,42 @@ _ASIDE_NAMES = frozenset(
 _MAIN_TAGS = frozenset(("article", "main"))
 _MAIN_NAMES = frozenset(("main", "main-content"))
 _NEVER_ASIDE = _MAIN_TAGS | {"html", "body"}
+_TITLES = frozenset("h1 h2 h3 h4 h5 h6 address".split())
+_BYLINES = frozenset("author byline dateline".split())
 _MAX_UNIT = 4
+#: Levels of blocks in a wrapper. Blocks below match none of its parts and keep their texts.
+MAX_LEVELS = 100
+#: Pages of a host that must share a text before it counts as template.
+SHARED_PAGES = 5
+#: Wrappers of one host are merged in steps, at most about this many in a row.
+_FAN_IN = 64
+#: Wrappers that are sent to every executor at most, in bytes; beyond that, they are joined by shuffling.
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 class Node:
-    """A block element: its form (tag and names), whether it is the article or stands aside, and its texts and blocks in order."""
+    """A block element: its form (tag and names), whether it is the article, a title or byline, or stands aside, and its texts and blocks in order."""
 
-    __slots__ = ("tag", "form", "main", "aside", "items")
+    __slots__ = ("tag", "form", "main", "aside", "title", "items")
 
     def __init__(self, tag: str, attributes: str = ""):
         names = " ".join("".join(m) for m in _NAMES.findall(attributes)).lower() if "=" in attributes else ""
         whole = names.split()
         self.tag, self.form, self.items = tag, " ".join([tag, *sorted(set(re.findall(r"[a-z]+", names)))]), []
         self.main = tag in _MAIN_TAGS or not _MAIN_NAMES.isdisjoint(whole)
+        self.title = tag in _TITLES or not _BYLINES.isdisjoint(self.form.split())
         self.aside = tag not in _NEVER_ASIDE and (tag in _ASIDE_TAGS or not _ASIDE_NAMES.isdisjoint(whole))
 
 
 def parse_page(page: str) -> Node:
     """Blocks of a page. Scripts, styles, comments and inline markup are left out; unclosed elements end with their parent."""
     root = Node("page")
-    open_ = [root]
+    open_, names = [root], Counter()
+
+    def close(depth: int) -> None:
+        names.subtract(node.tag for node in open_[depth:])
+        del open_[depth:]
+
     at = 0
     for token in _TOKEN.finditer(page):
         if token.start() > at:
@@ -73,18 +94,18 @@ def parse_page(page: str) -> Node:
             if tag in ("br", "img"):
                 _add_text(open_[-1], " ")
         elif token[2]:
-            depth = next((i for i in range(len(open_) - 1, 0, -1) if open_[i].tag == tag), 0)
-            if depth:
-                del open_[depth:]
+            if names[tag] > 0:
+                close(next(i for i in range(len(open_) - 1, 0, -1) if open_[i].tag == tag))
         else:
             if open_[-1].tag == "p" or open_[-1].tag in _CLOSES.get(tag, ()):
-                open_.pop()
+                close(len(open_) - 1)
                 if tag == "tr" and open_[-1].tag == "tr":
-                    open_.pop()
+                    close(len(open_) - 1)
             node = Node(tag, token[4])
             open_[-1].items.append(node)
-            if tag not in _VOID and len(open_) < 200:
+            if tag not in _VOID:
                 open_.append(node)
+                names[tag] += 1
     _add_text(open_[-1], page[at:])
     return root
 
@@ -101,8 +122,9 @@ def clean(text: str) -> str:
     return " ".join(html.unescape(text).split())
 
 
-# A wrapper is [form, text, parts, flags]: text is "" (none), a hash (fixed), "*" with a hash (differs within a page, but not
-# from page to page) or None (a slot); flags has for each part "1" (once), "?" (optional), "+" (repeated) or "*" (both).
+# A wrapper is [form, text, parts, flags, pages]: text is "" (none), a hash (fixed), "*" with a hash (differs within a page, but not
+# from page to page) or None (a slot); flags has for each part "1" (once), "?" (optional), "+" (repeated) or "*" (both);
+# pages counts the pages that have the part.
 
 def _own_text(node: Node) -> str:
     """Hash of a block's texts without those of the blocks inside; empty if it has none."""
@@ -110,10 +132,15 @@ def _own_text(node: Node) -> str:
     return xxhash.xxh64_hexdigest(text.encode("utf-8", "replace")) if text else ""
 
 
-def page_wrapper(node: Node) -> list:
+def page_wrapper(node: Node, levels: int = MAX_LEVELS) -> list:
     """The wrapper that matches one page: all texts fixed, neighbours of equal form folded into repeated groups."""
-    parts = [page_wrapper(item) for item in node.items if not isinstance(item, str)]
-    return [node.form, _own_text(node), *fold(parts, "1" * len(parts))]
+    parts = [page_wrapper(item, levels - 1) for item in node.items if not isinstance(item, str)] if levels else []
+    return [node.form, _own_text(node), *fold(parts, "1" * len(parts)), 1]
+
+
+def _shape(wrapper: list) -> str:
+    """All of a wrapper but its texts and counts."""
+    return f"{wrapper[0]}{wrapper[3]}({','.join(map(_shape, wrapper[2]))})"
 
 
 def _flag(optional: bool, repeated: bool) -> str:
@@ -149,10 +176,11 @@ def align(a: list, b: list, one_page: bool = False) -> list:
     text = a[1] if a[1] == b[1] else None
     if one_page and None not in (a[1], b[1]) and a[1] != b[1]:
         text = "*" + xxhash.xxh64_hexdigest(f"{a[1]} {b[1]}")
+    pages = max(a[4], b[4]) if one_page else a[4] + b[4]
     forms_a, forms_b = [p[0] for p in a[2]], [p[0] for p in b[2]]
     if forms_a == forms_b:
         flags = "".join(_flag(x in "?*" or y in "?*", x in "+*" or y in "+*") for x, y in zip(a[3], b[3]))
-        return [a[0], text, [align(x, y, one_page) for x, y in zip(a[2], b[2])], flags]
+        return [a[0], text, [align(x, y, one_page) for x, y in zip(a[2], b[2])], flags, pages]
     parts, flags = [], []
     for change, a1, a2, b1, b2 in SequenceMatcher(None, forms_a, forms_b, autojunk=False).get_opcodes():
         if change == "equal":
@@ -163,60 +191,77 @@ def align(a: list, b: list, one_page: bool = False) -> list:
             for side, low, high in ((a, a1, a2), (b, b1, b2)):
                 parts += side[2][low:high]
                 flags += [_flag(True, f in "+*") for f in side[3][low:high]]
-    return [a[0], text, *fold(parts, "".join(flags))]
+    return [a[0], text, *fold(parts, "".join(flags)), pages]
 
 
-def _slots(wrapper: list) -> int:
-    return (wrapper[1] is None) + sum(map(_slots, wrapper[2]))
+def _mains(root: Node, within_aside: bool = False) -> list[Node]:
+    """The outermost article or main elements; those within parts that stand aside only if asked for."""
+    found, todo = [], [root]
+    while todo:
+        for item in todo.pop().items:
+            if not isinstance(item, str) and (within_aside or not item.aside):
+                (found if item.main and not item.aside else todo).append(item)
+    return found
 
 
-def _mains(node: Node, within_aside: bool = False) -> list[Node]:
-    """The outermost article or main elements; those within parts that stand aside only if asked for."""
-    found = []
+def _matches(node: Node, own: list | None) -> list[list | None]:
+    """For each item of a node, the wrapper's part that matches it. Parts come in the wrapper's order; a repeated one may match again."""
+    found, at = [], 0
     for item in node.items:
-        if not isinstance(item, str) and (within_aside or not item.aside):
-            found += [item] if item.main and not item.aside else _mains(item, within_aside)
+        part = None
+        if own is not None and not isinstance(item, str):
+            place = next((i for i in chain(range(at, len(own[2])), range(at)) if own[2][i][0] == item.form), None)
+            if place is not None:
+                part, at = own[2][place], place if own[3][place] in "+*" else place + 1
+        found.append(part)
     return found
 
 
+def _without_ending(blocks: list[tuple[str, bool]]) -> list[tuple[str, bool]]:
+    """An article without the template texts at its end, unless they make up most of it."""
+    end = len(blocks)
+    while end and blocks[end - 1][1]:
+        end -= 1
+    size = sum(len(text) for text, _ in blocks[:end])
+    return blocks[:end] if size >= sum(len(text) for text, _ in blocks[end:]) else blocks
+
+
 def main_text(page: str, wrapper: list | None) -> str:
     """Blocks of the article, one per line.
 
-    The page is matched with its host's wrapper, and the texts in slots are taken: those of the article where the page
-    marks one, even within a part that stands aside if there is no other, else those of the whole page. Parts that stand
-    aside (menus, notices, adverts, comments and the like) are left out. A wrapper without slots (in the article, if one is
-    marked), from a single page or equal ones, can't tell template from content, nor can one that leaves nothing of a
-    marked article: all other texts are taken then.
+    Parts that stand aside (menus, notices, adverts, comments and the like) are left out. The page is also matched with its
+    host's wrapper: a fixed text that at least SHARED_PAGES pages have is template, unless it is a title or byline. Where
+    the page marks its article, all of that is taken but template texts after the last other one ("read our other stories").
+    An article within a part that stands aside counts only if there is no other. Where nothing is marked, the whole page
+    is taken without its template texts; h1 is the only heading that is never one. If nothing else is left, they are taken too.
     """
     root = parse_page(page)
     mains = _mains(root) or _mains(root, within_aside=True)
     marked = set(map(id, mains))
-    blocks: list[str] = []
-
-    def collect(node: Node, own: list | None, inside: bool) -> None:
-        """own: the wrapper's part for this node; its fixed texts are the site's. inside: whether the node is in the article."""
-        fixed = inside and own is not None and bool(own[1]) and own[1] == _own_text(node)
-        at = 0
-        for item in node.items:
-            if isinstance(item, str):
-                if inside and not fixed and (text := clean(item)):
-                    blocks.append(text)
-            else:
-                part = None
-                if own is not None:
-                    # Parts come in the wrapper's order; a repeated one may match again.
-                    place = next((i for i in [*range(at, len(own[2])), *range(at)] if own[2][i][0] == item.form), None)
-                    if place is not None:
-                        part, at = own[2][place], place if own[3][place] in "+*" else place + 1
-                if id(item) in marked:
-                    collect(item, part if part and _slots(part) else None, True)
-                elif not inside or not item.aside and not (item.tag == "header" and not mains):
-                    collect(item, part, inside)
-
-    collect(root, wrapper if wrapper and _slots(wrapper) else None, not mains)
-    if mains and not blocks:
-        collect(root, None, False)
-    return "\n".join(blocks)
+    blocks: list[tuple[str, bool]] = []
+    todo: list[tuple] = [(root, wrapper, not mains)]  # what is still to be read, in reverse; a number ends the article that began there
+    while todo:
+        item, own, inside = todo.pop()
+        if isinstance(item, int):
+            blocks[item:] = _without_ending(blocks[item:])
+        elif isinstance(item, str):
+            if text := clean(item):
+                blocks.append((text, own))
+        else:
+            if id(item) in marked:
+                inside = True
+                todo.append((len(blocks), None, True))
+            title = item.title and (bool(mains) or item.tag[0] != "h" or item.tag == "h1")
+            template = inside and not title and own is not None and own[4] >= SHARED_PAGES and bool(own[1]) and own[1] == _own_text(item)
+            for child, part in reversed(list(zip(item.items, _matches(item, own)))):
+                if isinstance(child, str):
+                    if inside:
+                        todo.append((child, template, True))
+                elif id(child) in marked or not inside or not child.aside and not (child.tag == "header" and not mains):
+                    todo.append((child, part, inside))
+    if not mains:
+        blocks = [b for b in blocks if not b[1]] or blocks
+    return "\n".join(text for text, _ in blocks)
 
 
 def host_of(url: Column) -> Column:
@@ -224,47 +269,62 @@ def host_of(url: Column) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1), F.lit("")))
 
 
-_PARTIAL = "host string, wrapper string, part int"
+_PARTIAL = "host string, shape long, wrapper string"
 
 
-def _merged(rows: Iterator[tuple[str, str]]) -> dict[str, list]:
-    found: dict[str, list] = {}
-    for host, wrapper in rows:
-        wrapper = json.loads(wrapper)
-        found[host] = align(found[host], wrapper) if host in found else wrapper
-    return found
+def _merge_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One wrapper for each host and group, from rows sorted by host, group and shape. Rows of one shape are joined before they meet the others."""
+    def row(key: tuple, found: list | None, same: list) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"host": [key[0]], "shape": [key[1]], "wrapper": [json.dumps(align(found, same) if found else same)]})
+
+    key, shape, found, same = None, None, None, None
+    for batch in batches:
+        for host, group, new_shape, wrapper in zip(*(column.to_pylist() for column in batch.columns)):
+            wrapper = json.loads(wrapper)
+            if key != (host, group):
+                if key is not None:
+                    yield row(key, found, same)
+                key, shape, found, same = (host, group), new_shape, None, wrapper
+            elif shape == new_shape:
+                same = align(same, wrapper)
+            else:
+                found, shape, same = align(found, same) if found else same, new_shape, wrapper
+    if key is not None:
+        yield row(key, found, same)
 
 
 def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """One wrapper per host (``host, wrapper`` as JSON), aligned over all its pages.
+    """One wrapper per host (``host, wrapper`` as JSON), aligned over all its pages. Pages without a host belong to no site and have none.
 
-    Every task aligns the pages it reads into one wrapper per host. These few are aligned with each other in two steps,
-    so that a host with very many pages isn't any task's work alone.
+    Every task joins the pages of one shape that it reads. A host's shapes are then merged in three steps, in groups by
+    their hash, so that a host with very many pages isn't any task's work alone.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[str, list] = {}
+        found: dict[tuple[str, int], list] = {}
+        size = 0
 
         def rows() -> pa.RecordBatch:
-            return pa.RecordBatch.from_pydict({"host": list(found), "wrapper": [json.dumps(w) for w in found.values()],
-                                               "part": pa.array([TaskContext.get().partitionId() % 64] * len(found), type=pa.int32())})
+            return pa.RecordBatch.from_pydict({"host": [h for h, _ in found], "shape": [s for _, s in found], "wrapper": [json.dumps(w) for w in found.values()]})
 
         for batch in batches:
             for host, page in zip(batch.column(0).to_pylist(), batch.column(1)):
                 wrapper = page_wrapper(parse_page(page.as_py() or ""))
-                found[host] = align(found[host], wrapper) if host in found else wrapper
-            if len(found) > 10_000:
-                yield rows()
-                found = {}
+                shape = _shape(wrapper)
+                key = host, xxhash.xxh64_intdigest(shape.encode("utf-8", "replace")) >> 1
+                if key not in found:
+                    size += len(shape)
+                found[key] = align(found[key], wrapper) if key in found else wrapper
+                if size > 4 << 20:
+                    yield rows()
+                    found, size = {}, 0
         if found:
             yield rows()
 
-    def merge(table: pa.Table) -> pa.Table:
-        found = reduce(align, map(json.loads, table["wrapper"].to_pylist()))
-        return pa.table({"host": table["host"][:1], "wrapper": [json.dumps(found)], "part": table["part"][:1]})
-
-    partial = pages.select(host_of(F.col(url_col)).alias("host"), html_col).mapInArrow(read, _PARTIAL)
-    by_part = partial.groupBy("host", "part").applyInArrow(merge, _PARTIAL)
-    return by_part.groupBy("host").applyInArrow(merge, _PARTIAL).select("host", "wrapper")
+    merged = pages.select(host_of(F.col(url_col)).alias("host"), html_col).filter("host <> ''").mapInArrow(read, _PARTIAL)
+    for groups in (_FAN_IN ** 2, _FAN_IN, 1):
+        grouped = merged.select("host", (F.col("shape") % groups).alias("group"), "shape", "wrapper")
+        merged = grouped.repartition("host", "group").sortWithinPartitions("host", "group", "shape").mapInArrow(_merge_sorted, _PARTIAL)
+    return merged.select("host", "wrapper")
 
 
 def extract_texts(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -280,7 +340,10 @@ def extract_texts(pages: DataFrame, url_col: str = "url", html_col: str = "html"
                 texts.append(main_text(page or "", known[wrapper]))
             yield pa.array(texts, type=pa.string())
 
-    wrappers = infer_wrappers(pages, url_col, html_col).select(F.col("host").alias("__host"), F.col("wrapper").alias("__wrapper"))
+    wrappers = staged(infer_wrappers(pages, url_col, html_col).select(F.col("host").alias("__host"), F.col("wrapper").alias("__wrapper")), "wrappers")
+    size = wrappers.agg(F.sum(F.length("__host") + F.length("__wrapper"))).first()[0] or 0
+    if size <= MAX_BROADCAST_BYTES:  # else whole pages are shuffled by host
+        wrappers = F.broadcast(wrappers)
     joined = pages.join(wrappers, host_of(F.col(url_col)) == F.col("__host"), "left")
     return joined.select(*[F.col(f"`{c}`") for c in pages.columns if c != "main_text"],
                          extract.asNondeterministic()(F.col(html_col), F.col("__wrapper")).alias("main_text"))

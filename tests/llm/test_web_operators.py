@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+from random import Random
 
 from pyspark.sql import functions as F
 
@@ -50,7 +51,37 @@ def test_template_texts_within_articles_are_left_out(spark):
     same = "<article><h1>Equal</h1><p>on all pages</p></article>"
     rows = [(i, "http://d.example/x", page(i)) for i in range(8)] + [(i, "http://e.example/x", f"<div>{i}</div>{same}") for i in (8, 9)]
     got = {r.page_id: r.main_text for r in extract_texts(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
-    assert got == {i: f"Title {i}\nFirst {i}\nSecond {i}" for i in range(8)} | {i: "Equal\non all pages" for i in (8, 9)}
+    choice = {1: "Editor's choice\n", 0: ""}  # a heading belongs to its article, however many pages have it
+    assert got == {i: f"Title {i}\n{choice[i % 2]}First {i}\nSecond {i}" for i in range(8)} | {i: "Equal\non all pages" for i in (8, 9)}
+
+
+def test_titles_and_bylines_that_pages_share_stay(spark):
+    def page(i):
+        return f'<article><h1>Weekly report</h1><div class="byline">By A. Writer</div><p>Text {i}</p><table><tr><td>Number {i}</td></tr></table></article>'
+
+    rows = [(i, f"http://{'two' if i < 2 else 'many'}.example/x", page(i)) for i in range(12)]
+    for r in extract_texts(spark.createDataFrame(rows, "page_id int, url string, html string")).collect():
+        assert r.main_text == f"Weekly report\nBy A. Writer\nText {r.page_id}\nNumber {r.page_id}"
+
+
+def test_nothing_is_lost_to_deep_or_empty_elements():
+    deep = "<div>" * 5000
+    assert main_text(f"{deep}<article><p>far down</p>{deep}<p>and further</p></article>", None) == "far down\nand further"
+    assert main_text(f"{deep}<article><p>a</p></article>", page_wrapper(parse_page(f"{deep}<article><p>a</p></article>"))) == "a"
+    assert main_text('<article><svg class="x"/><p>after the icon</p><svg><text>no</text></svg></article>', None) == "after the icon"
+
+
+def test_any_order_of_the_pages_gives_the_same_texts(spark):
+    parts = ["<div>Offers</div>", "<p>Text {}</p>", "<table><tr><td>Shop</td></tr></table>", "<section><p>More {}</p></section>", "<h4>News</h4>", "<ul><li>a{}<li>b</ul>"]
+    random = Random(3)
+    rows = [(i, "http://o.example/x", "".join(random.choices(parts, k=random.randint(1, 7))).replace("{}", str(i % 9))) for i in range(60)]
+    texts = []
+    for tasks in (1, 3, 7):
+        random.shuffle(rows)
+        pages = spark.createDataFrame(rows, "page_id int, url string, html string").repartition(tasks)
+        texts.append({r.page_id: r.main_text for r in extract_texts(pages).collect()})
+        assert len(texts[-1]) == 60 and texts[-1] == texts[0]
+    assert any("Offers" in page and "Offers" not in texts[0][i] for i, _, page in rows)
 
 
 def test_alignment_makes_optional_and_repeated_parts():
