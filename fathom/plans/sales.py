@@ -274,16 +274,16 @@ def feature_table(charges: DataFrame, versions: DataFrame, opps: DataFrame, stat
     now = am.filter(F.col("month") == cut_month).filter(F.col("arr") > 0).select("account_id", "arr")
     ago = am.filter(F.col("month") == F.add_months(cut_month, -12)).select("account_id", F.col("arr").alias("_ago"))
     later = am.filter(F.col("month") == label_month).select("account_id", F.col("arr").alias("_later"))
-    live = live_opportunities(opps).select("opportunity_id", crm_id_18("account_id").alias("account_id"),
-                                           "created_date", "close_date", "is_won", "net_arr")
+    live = live_opportunities(opps).select("opportunity_id", crm_id_18("account_id").alias("account_id"), "created_date")
     instant = F.timestamp_add("MICROSECOND", F.lit(-1), F.lit(cutoff).cast("timestamp_ntz"))
-    open_at = (state_at(states, instant).filter(~F.col("stage_name").isin(*CLOSED_STAGES))
-                                        .select("opportunity_id", F.col("net_arr").alias("_open_arr")))
-    pipe = (live.filter(F.col("created_date") < F.lit(cutoff)).join(open_at, "opportunity_id")
-                .groupBy("account_id").agg(F.sum("_open_arr").alias("_pipe")))
-    won = (live.filter(F.col("is_won") & (F.col("close_date") < F.lit(cutoff))
-                       & (F.col("close_date") >= F.date_sub(F.lit(cutoff), 365)))
-               .groupBy("account_id").agg(F.count(F.lit(1)).alias("_won")))
+    known = state_at(states, instant).select("opportunity_id", "stage_name", F.col("net_arr").alias("_known_arr"),
+                                             F.col("close_date").alias("_known_close"))
+    deals = live.filter(F.col("created_date") < F.lit(cutoff)).join(known, "opportunity_id")
+    recently_won = ((F.col("stage_name") == "Closed Won") & (F.col("_known_close") < F.lit(cutoff))
+                    & (F.col("_known_close") >= F.date_sub(F.lit(cutoff), 365)))
+    pipe = (deals.filter(~F.col("stage_name").isin(*CLOSED_STAGES))
+                 .groupBy("account_id").agg(F.sum("_known_arr").alias("_pipe")))
+    won = deals.filter(recently_won).groupBy("account_id").agg(F.count(F.lit(1)).alias("_won"))
     j = now.join(ago, "account_id", "left").join(later, "account_id", "left").join(pipe, "account_id", "left") \
            .join(won, "account_id", "left")
     return j.select("account_id", F.col("arr").cast(MONEY).alias("arr"),
@@ -557,14 +557,13 @@ ACCOUNT_FEATURE_TABLE_SQL = "WITH " + REVENUE_LIVE_SQL + "," + STATES_SQL + f"""
 now AS (SELECT account_id, arr FROM acct_month WHERE month = DATE '{_CUTOFF}' AND arr > 0),
 ago AS (SELECT account_id, arr AS a FROM acct_month WHERE month = DATE '{_CUTOFF.replace(year=_CUTOFF.year - 1)}'),
 lat AS (SELECT account_id, arr AS l FROM acct_month WHERE month = DATE '{_LABEL_MONTH}'),
-o AS (SELECT opportunity_id, {crm_id_18_sql("account_id")} AS account_id, created_date, close_date, is_won
-      FROM opportunities WHERE NOT is_deleted),
-openat AS (SELECT opportunity_id, net_arr FROM states
-           WHERE valid_from <= TIMESTAMP '{_LAST_INSTANT}' AND (valid_to IS NULL OR TIMESTAMP '{_LAST_INSTANT}' < valid_to)
-             AND stage_name NOT IN ('Closed Won', '8-Closed Lost', '9-Unqualified', '10-Duplicate')),
-pipe AS (SELECT o.account_id, sum(openat.net_arr) AS p FROM o JOIN openat USING (opportunity_id)
-         WHERE o.created_date < DATE '{_CUTOFF}' GROUP BY 1),
-won AS (SELECT account_id, count(*) AS w FROM o WHERE is_won AND close_date < DATE '{_CUTOFF}'
+o AS (SELECT opportunity_id, {crm_id_18_sql("account_id")} AS account_id FROM opportunities
+      WHERE NOT is_deleted AND created_date < DATE '{_CUTOFF}'),
+known AS (SELECT o.account_id, stage_name, close_date, net_arr FROM states JOIN o USING (opportunity_id)
+          WHERE valid_from <= TIMESTAMP '{_LAST_INSTANT}' AND (valid_to IS NULL OR TIMESTAMP '{_LAST_INSTANT}' < valid_to)),
+pipe AS (SELECT account_id, sum(net_arr) AS p FROM known
+         WHERE stage_name NOT IN ('Closed Won', '8-Closed Lost', '9-Unqualified', '10-Duplicate') GROUP BY 1),
+won AS (SELECT account_id, count(*) AS w FROM known WHERE stage_name = 'Closed Won' AND close_date < DATE '{_CUTOFF}'
           AND close_date >= DATE '{_CUTOFF}' - INTERVAL 365 DAY GROUP BY 1)
 SELECT now.account_id, now.arr, coalesce(a, 0) AS arr_12m_ago, coalesce(p, 0) AS open_pipeline,
        coalesce(w, 0) AS won_last_365d, coalesce(l, 0) > now.arr AS label_expanded

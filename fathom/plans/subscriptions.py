@@ -149,7 +149,7 @@ def renewable_base_changes(versions: DataFrame, start: dt.date | None = None, en
 
 
 # Close day of each month: the month after it, on this day of the month; the day changed at the cut-over.
-CLOSE_DAY_BEFORE, CLOSE_DAY_AFTER = 8, 4
+CLOSE_DAY_BEFORE, CLOSE_DAY_AFTER = 8, 5
 CUTOVER_MONTH = dt.date(2024, 7, 1)
 
 

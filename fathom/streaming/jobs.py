@@ -277,9 +277,10 @@ def account_upsert_stream(loads: DataFrame, target: str, checkpoint: str, bucket
 # Correlating two logs
 
 def correlate_stream(downloads: DataFrame, accesses: DataFrame, output: str, checkpoint: str,
-                     within_minutes: int = 30, delay: str = "1 day") -> None:
+                     within_minutes: int = 30, delay: str = "7 days") -> None:
     """Inner stream-stream join on a correlation id where the access follows the download within
-    ``within_minutes``. Watermarks on both sides bound the join state."""
+    ``within_minutes``. Watermarks on both sides bound the join state: rows that arrive up to ``delay``
+    after newer ones, in whichever batch, still find their partners."""
     # Watermarks need zoned timestamps; the session runs in UTC, so the cast keeps the instant.
     d = downloads.withColumn("download_at", F.col("download_at").cast("timestamp")) \
                  .withWatermark("download_at", delay).alias("d")

@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 import shutil
 
@@ -45,7 +46,6 @@ def test_sessions_equal_brute_force(spark, base):
     got = sorted((r.domain_userid, r.session_start, r.session_end, r.events)
                  for r in J.stream_sessions_gap(spark, base).collect())
     ev = C.clean_events(C._raw(spark, base)).select("domain_userid", "event_at").toPandas()
-    import datetime as dt
     want = []
     gap = dt.timedelta(minutes=30)
     for user, g in ev.sort_values(["domain_userid", "event_at"]).groupby("domain_userid"):
@@ -65,7 +65,6 @@ def test_sessions_equal_brute_force(spark, base):
 def test_sliding_users_within_error(spark, base):
     got = {r.window_start.date(): (r.users_approx, r.window_end) for r in J.stream_sliding_active_users(spark, base).collect()}
     ev = C.clean_events(C._raw(spark, base)).select("event_date", "domain_userid").toPandas()
-    import datetime as dt
     days = sorted(set(ev.event_date))
     starts = {d - dt.timedelta(days=k) for d in days for k in range(7)}
     assert set(got) == starts
@@ -94,6 +93,21 @@ def test_correlated_logs_respect_the_bound(spark, sf001):
     assert bad.count() == 0
 
 
+def test_correlation_finds_rows_that_arrive_late(spark, tmp_path):
+    # Made-up clicks and views. The second file brings a view from four days before the newest row of the first one.
+    schema = "kind string, id string, at timestamp_ntz"
+    loads = [[("click", "c1", dt.datetime(2024, 5, 1, 10, 0)), ("view", "v1", dt.datetime(2024, 5, 5)), ("click", "c2", dt.datetime(2024, 5, 5))],
+             [("view", "v2", dt.datetime(2024, 5, 1, 10, 20)), ("view", "v3", dt.datetime(2024, 5, 1, 10, 40))]]
+    for rows in loads:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "src"))
+        events = spark.readStream.schema(schema).parquet(str(tmp_path / "src"))
+        side = lambda kind, name: events.filter(F.col("kind") == kind).select(
+            F.lit("s").alias("correlation_id"), F.col("id").alias(f"{name}_id"), F.col("at").alias(f"{name}_at"), F.lit("u").alias("target_url" if kind == "click" else "page_url"))
+        J.correlate_stream(side("click", "download"), side("view", "access"), str(tmp_path / "out"), str(tmp_path / "cp"))
+    got = {(r.download_id, r.access_id) for r in spark.read.parquet(str(tmp_path / "out")).collect()}
+    assert got == {("c1", "v2"), ("c2", "v1")}
+
+
 def test_restart_neither_loses_nor_repeats(spark, sf001, tmp_path):
     # Split the raw table into several files, stream the first ones, then the rest after a restart.
     src = str(tmp_path / "src")
