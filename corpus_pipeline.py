@@ -17,6 +17,8 @@ from fathom.llm.simhash import MAX_DISTANCE, SHINGLE_WORDS, near_duplicates
 from fathom.llm.toxicity import fit_toxicity
 from fathom.session import new_scratch_dir
 
+#: Words of a benchmark item, at least, for its text to tell a leak from common speech.
+MIN_PASSAGE_WORDS = 8
 _NEW = "__stage_result"
 
 
@@ -41,8 +43,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents that repeat a passage of a benchmark item."""
-    found = find_passages(F.col("text"), spark.read.parquet(f"{base_dir}/benchmark.parquet"))
+    """Drop documents that repeat a passage of a benchmark item. Items of a few words, which any text may hold, don't count."""
+    items = spark.read.parquet(f"{base_dir}/benchmark.parquet")
+    items = items.filter(F.regexp_count("text", F.lit(r"[^\x00-/:-@\[-`{-\x7F]+")) >= MIN_PASSAGE_WORDS)
+    found = find_passages(F.col("text"), items)
     return docs.withColumn(_NEW, found).filter(F.size(f"{_NEW}.words") == 0).drop(_NEW)
 
 
