@@ -103,3 +103,14 @@ def test_ten_thousand_versions_of_one_namespace(spark):
                                          "timestamp_ntz'2020-01-01' + make_interval(0, 0, 0, 0, 0, id + 1000) as valid_to")
     segments = N.timelines(versions).filter("has_version").orderBy("s").collect()
     assert len(segments) == n + 999 and [r.parent for r in segments] == [min(i, n - 1) for i in range(n + 999)]
+
+
+def test_months_are_not_broadcast(spark):
+    """One version can stand for hundreds of months, so the size of the table that holds it says little."""
+    versions = spark.createDataFrame([(1, None, "Free", dt.datetime(1990, 1, 5), dt.datetime(1990, 3, 1)), (1, 7, "gold ", dt.datetime(1990, 4, 2), None)],
+                                     "namespace_id long, parent_id long, plan_name string, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    spine = N.month_spine(versions, dt.date(1990, 5, 9))
+    assert "Broadcast" not in spine._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in spine.orderBy("month").collect()] == [
+        (1, dt.date(1990, 1, 1), "free", None), (1, dt.date(1990, 2, 1), "free", None), (1, dt.date(1990, 3, 1), None, None),
+        (1, dt.date(1990, 4, 1), "gold", 7), (1, dt.date(1990, 5, 1), "gold", 7)]
