@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from fathom.functions.columns import crm_id_18, ntz_micros
 from fathom.operators.graph import walk_pointers
 from fathom.operators.history import latest_per_key
-from fathom.plans.accounts import crm_id_18_sql
+from fathom.plans.accounts import crm_id_18_sql, write_table
+from fathom.session import new_scratch_dir
 from fathom.sources.tables import read_table
 
 OWNER_LEVEL, GUEST_LEVEL = 50, 10
@@ -81,6 +82,8 @@ def match_accounts(access: DataFrame, current: DataFrame, users: DataFrame) -> D
                           .when(F.col("access_level") == OWNER_LEVEL, "owner").otherwise("user")))
     roles = ["creator", "owner", "user"]
     counts = people.groupBy("namespace_id", "account_id").agg(F.count("*").alias("users"), *[F.count_if(F.col("role") == r).alias(r) for r in roles])
+    # Written once: the steps below read a few rows per group instead of finding its members anew, all within one task.
+    counts = write_table(counts, new_scratch_dir(access.sparkSession, "account-counts"))
     totals = counts.groupBy("namespace_id").agg(*[F.sum(c).alias(f"all_{c}") for c in ("users", *roles)])
 
     def share(c: str) -> Column:

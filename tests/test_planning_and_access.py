@@ -50,3 +50,13 @@ def test_longest_pattern_wins(spark):
     patterns = spark.createDataFrame([("a%", 1), ("a%_z", 2), ("%", 3), (None, 4)], "pattern string, n int")
     texts = spark.createDataFrame([("abz",), ("az",), ("b",), ("",), (None,)], "text string")
     assert {r.text: r.n for r in match_by_patterns(texts, "text", patterns, "pattern", ["n"]).collect()} == {"abz": 2, "az": 1, "b": 3, "": 3, None: None}
+
+
+def test_members_are_counted_once_for_an_account_match(spark):
+    """Members are read once; the scores are made from their counts."""
+    people = spark.createDataFrame([(1, 10, 50, True), (1, 11, 30, True), (1, 12, 30, True)], "namespace_id long, user_id long, access_level int, is_billable boolean")
+    current = spark.createDataFrame([(1, 10)], "namespace_id long, owner_user_id long")
+    users = spark.createDataFrame([(10, "001000000000001AAA"), (11, "001000000000002AAA"), (12, "001000000000001AAA")], "user_id long, account_id string")
+    found = access.match_accounts(people, current, users)
+    assert "access_level" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert [(r.namespace_id, r.account_id, r.users) for r in found.collect()] == [(1, "001000000000001AAA", 2)]
