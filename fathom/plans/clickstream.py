@@ -3,8 +3,8 @@ stitching, page and user roll-ups, retention, experiment exposure and event expo
 
 Every job starts from ``clean_events``: raw rows with parsed times, minus rows whose collector
 time does not parse and minus every copy of a repeated event id. Repeated ids are found with a
-partial aggregate over the id column alone and joined back; when that set is small, adaptive
-execution broadcasts it and the raw rows are never shuffled for the test. Roll-ups then group by session, cookie, page or day with partial (map-side)
+partial aggregate over the id column alone and written before they are joined back; up to a million of them are
+broadcast, so the raw rows are not shuffled for the test. Roll-ups then group by session, cookie, page or day with partial (map-side)
 aggregation, so the crawler cookie that holds a large share of all rows never lands whole in one
 task; the per-person session numbering uses the range-partitioned rank operator for the same
 reason.
@@ -32,6 +32,8 @@ CLEAN_COLUMNS = ["event_id", "event_at", "collector_at", "event_date", "event_na
                  "domain_sessionid", "user_id", "page_url", "contexts", "unstruct_event"]
 # Derived times on or before this instant are tracker defaults, not real times.
 EPOCH_DAY_END = "1970-01-01 23:59:59.999"
+# Repeated event ids are sent to every executor up to this many; more are joined by a shuffle.
+MAX_BROADCAST_IDS = 1_000_000
 
 
 def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -42,14 +44,21 @@ def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
 # Cleaning
 
 
+def repeated_events(raw: DataFrame) -> DataFrame:
+    """Ids of events that occur on several rows, with ``_repeated`` true."""
+    found = write_table(repeated_keys(raw, ["event_id"]), new_scratch_dir(raw.sparkSession, "repeated-events"))
+    few = found.count() <= MAX_BROADCAST_IDS
+    found = found.withColumn("_repeated", F.lit(True))
+    return F.broadcast(found) if few else found
+
+
 def classify_events(raw: DataFrame) -> DataFrame:
     """Raw rows with ``collector_at``, ``event_at``, ``event_date`` and a quarantine ``reason``
     ('bad_time', 'duplicate_id' or NULL for a clean row)."""
     collector_at = parse_tracker_time("collector_tstamp")
     derived = parse_tracker_time("derived_tstamp")
     usable_derived = derived.isNotNull() & (derived > F.lit(EPOCH_DAY_END).cast("timestamp_ntz"))
-    repeated = repeated_keys(raw, ["event_id"]).withColumn("_repeated", F.lit(True))
-    return (raw.join(repeated, "event_id", "left")
+    return (raw.join(repeated_events(raw), "event_id", "left")
                .withColumn("collector_at", collector_at)
                .withColumn("event_at", F.when(usable_derived, derived).otherwise(F.col("collector_at")))
                .withColumn("event_date", F.to_date("event_at"))
@@ -67,20 +76,16 @@ def ingest_events(raw: DataFrame, clean_path: str, quarantine_path: str) -> Data
     """Write clean events partitioned by ``event_date`` and quarantined rows with their reason, to
     new paths (existing ones are refused, never replaced).
 
-    The classified rows are written once to a staging table so the repeated-id test runs once for
-    both outputs; clean rows are range-partitioned on (date, id) before the partitioned write, so
-    each task writes one contiguous slice of days instead of a file for every day it touches.
+    Clean rows are range-partitioned on (date, id) before the partitioned write, so each task writes
+    one contiguous slice of days instead of a file for every day it touches.
     """
     spark = raw.sparkSession
-    staged_path = new_scratch_dir(spark, "ingest-staged")
-    classify_events(raw).select(*RAW_COLUMNS, "collector_at", "event_at", "event_date", "reason") \
-        .write.mode("errorifexists").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    clean = staged.filter(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
+    classified = classify_events(raw)
+    clean = classified.filter(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (clean.repartitionByRange(n, "event_date", "event_id")
           .write.mode("errorifexists").partitionBy("event_date").parquet(clean_path))
-    staged.filter(F.col("reason").isNotNull()).select(*RAW_COLUMNS, "reason") \
+    classified.filter(F.col("reason").isNotNull()).select(*RAW_COLUMNS, "reason") \
         .write.mode("errorifexists").parquet(quarantine_path)
     return spark.read.parquet(clean_path).select(*CLEAN_COLUMNS)
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from fathom.functions.columns import crm_id_18, epoch_to_ntz, parse_tracker_time
 from fathom.operators.checks import (check_accepted_values, check_expression, check_not_null, check_orphans,
-                                     check_unique, daily_volume, freshness, repeated_keys, volume_outliers)
+                                     check_unique, daily_volume, freshness, volume_outliers)
 from fathom.plans.accounts import crm_id_18_sql
-from fathom.plans.clickstream import CLEAN_EVENTS_SQL, classify_events, clean_events
+from fathom.plans.clickstream import CLEAN_EVENTS_SQL, classify_events, clean_events, repeated_events
 from fathom.sources.tables import read_table
 
 SUBSCRIPTION_STATUSES = ["Active", "Cancelled", "Expired"]
@@ -111,8 +111,7 @@ SCORECARD_THRESHOLD = 99.0
 def quality_scorecard(spark: SparkSession, base_dir: str, threshold: float = SCORECARD_THRESHOLD) -> DataFrame:
     """Passed and failed raw rows per rule and upload day, passing above ``threshold`` percent."""
     raw = read_table(spark, base_dir, "web_events")
-    repeated = repeated_keys(raw, ["event_id"]).withColumn("_repeated", F.lit(True))
-    flags = (raw.join(repeated, "event_id", "left")
+    flags = (raw.join(repeated_events(raw), "event_id", "left")
                 .select(F.to_date(epoch_to_ntz("_uploaded_at")).alias("day"),
                         parse_tracker_time("collector_tstamp").isNotNull().alias("time_parses"),
                         (F.col("contexts").isNull() | F.try_parse_json("contexts").isNotNull()).alias("json_parses"),

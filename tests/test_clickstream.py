@@ -99,3 +99,9 @@ def test_only_the_files_of_wanted_days_are_read(spark, tmp_path):
     assert sorted(r.id for r in some.collect()) == [1, 8]
     plan = some._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
+
+
+def test_raw_events_are_not_shuffled_for_repeated_ids(spark, sf001):
+    """The repeated ids are written first, so a plan knows that they are few before it runs."""
+    plan = C.classify_events(C._raw(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
