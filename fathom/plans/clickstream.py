@@ -180,9 +180,10 @@ def known_users(events: DataFrame) -> DataFrame:
 
 def stitch_sessions(sessions: DataFrame, known: DataFrame) -> DataFrame:
     """Person of each session (known user, else cookie) and its 1-based number per person."""
-    joined = (sessions.join(known, "domain_userid", "left")
+    joined = (sessions.select("domain_sessionid", "domain_userid", "started_at").join(known, "domain_userid", "left")
                       .withColumn("person_id", F.coalesce("known_user", "domain_userid"))
                       .withColumn("is_known", F.col("known_user").isNotNull()))
+    joined = joined.select("domain_sessionid", "person_id", "is_known", "started_at")
     ranked = distributed_rank(joined, ["person_id"], [F.col("started_at"), F.col("domain_sessionid")],
                               "session_number")
     return ranked.select("domain_sessionid", "person_id", "is_known", "session_number")

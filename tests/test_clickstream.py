@@ -105,3 +105,11 @@ def test_raw_events_are_not_shuffled_for_repeated_ids(spark, sf001):
     """The repeated ids are written first, so a plan knows that they are few before it runs."""
     plan = C.classify_events(C._raw(spark, sf001))._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_sessions_are_numbered_without_their_pages(spark, sf001, monkeypatch):
+    ranked = []
+    monkeypatch.setattr(C, "distributed_rank", lambda df, *rest: ranked.append(df.columns) or df.withColumn("session_number", F.lit(1)))
+    events = C.clean_events(C._raw(spark, sf001))
+    C._persons(events)
+    assert ranked == [["domain_sessionid", "person_id", "is_known", "started_at"]]
