@@ -15,6 +15,9 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fathom.plans.accounts import write_table
+from fathom.session import new_scratch_dir
+
 
 def headcount_turnover(employment: DataFrame, dims: Sequence[str] = ("division",)) -> DataFrame:
     """Per division and month: start and end headcount, hires, exits, 12-month exits, the mean
@@ -63,7 +66,9 @@ def allocate_by_overlap(runs: DataFrame, meter: DataFrame) -> DataFrame:
                                F.least("ended_at", period_end)) / F.lit(1e6)
     r = r.withColumn("overlap_seconds", overlap.cast("double"))
     total = r.groupBy("warehouse", "period_start").agg(F.sum("overlap_seconds").alias("_total"))
-    j = r.join(total, ["warehouse", "period_start"]).join(meter, ["warehouse", "period_start"])
+    # Written first, so that its size is known: a small table is broadcast, and the runs are not shuffled.
+    metered = write_table(total.join(meter, ["warehouse", "period_start"]), new_scratch_dir(runs.sparkSession, "metered-hours"))
+    j = r.join(metered, ["warehouse", "period_start"])
     return j.select("run_id", "warehouse", "period_start", "overlap_seconds",
                     (F.col("credits") * F.col("overlap_seconds") / F.col("_total")).cast("double").alias("allocated_credits"))
 

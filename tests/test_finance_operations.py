@@ -119,3 +119,13 @@ def test_finance_matches_reference_sql(spark, job, sql, keys, scale):
     from tests.compare import assert_matches_sql
     base = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_matches_sql(job(spark, base), sql, base, keys)
+
+
+def test_runs_are_joined_to_few_metered_hours_without_a_shuffle(spark):
+    hour = dt.datetime(2024, 5, 1, 10)
+    runs = spark.createDataFrame([("a", "w", hour, hour + dt.timedelta(minutes=90)), ("b", "w", hour, hour + dt.timedelta(minutes=30))],
+                                 "run_id string, warehouse string, started_at timestamp_ntz, ended_at timestamp_ntz")
+    meter = spark.createDataFrame([("w", hour, 3.0)], "warehouse string, period_start timestamp_ntz, credits double")
+    split = O.allocate_by_overlap(runs, meter)
+    assert "Exchange hashpartitioning" not in split._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.run_id, round(r.allocated_credits, 6)) for r in split.collect()) == [("a", 2.0), ("b", 1.0)]
