@@ -11,6 +11,7 @@ still share a block are compared.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -32,6 +33,9 @@ MIN_SHARE = 80
 ROOM_SETS = 512
 #: Rooms are sent to the sets up to this many rows, and the sets to the rooms beyond it.
 MAX_BROADCAST_ROWS = 1_000_000
+#: Large numbers of rooms are compared in this many portions, one after another, so that the disk holds the sets of one.
+PORTIONS = 8
+_PORTION_ROWS = 16_384
 _PICKS = 1
 _RANDOM_BITS = 55
 _MEMBER, _COMPARED, _VISITOR = 0, 1, 2
@@ -153,6 +157,11 @@ def _links_inside(room: Room, groups: _Groups, sets: list[np.ndarray], compared:
         yield from ((found[0], other) for other in found[1:])
 
 
+def _free_shuffles(spark: SparkSession) -> None:
+    """Files of finished shuffles go when the driver's garbage collector runs, which may be much later by itself."""
+    spark.sparkContext._jvm.System.gc()
+
+
 def _links(rooms: DataFrame, sets: DataFrame, min_share: int) -> DataFrame:
     """Compare the sets of each room (``room, role, set``); returns links ``a, b``."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,10 +171,16 @@ def _links(rooms: DataFrame, sets: DataFrame, min_share: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(side, type=pa.int64()) for side in zip(*found)], names=["a", "b"])
 
     rooms = staged(rooms, "rooms")
-    if rooms.count() <= MAX_BROADCAST_ROWS:
-        rooms = F.broadcast(rooms)
-    return (rooms.join(sets, "set").select("room", "role", "set", "shingles").repartition("room")
-            .sortWithinPartitions("room", "role").mapInArrow(compare, "a long, b long"))
+    count = rooms.count()
+    portions, found = min(PORTIONS, 1 + count // _PORTION_ROWS), []
+    for i in range(portions):
+        own = rooms.filter(F.pmod("room", F.lit(portions)) == i)
+        if count <= portions * MAX_BROADCAST_ROWS:
+            own = F.broadcast(own)
+        found.append(staged(own.join(sets, "set").select("room", "role", "set", "shingles").repartition("room")
+                            .sortWithinPartitions("room", "role").mapInArrow(compare, "a long, b long"), "links"))
+        _free_shuffles(rooms.sparkSession)
+    return reduce(DataFrame.unionByName, found)
 
 
 def _dealt(rooms: DataFrame) -> DataFrame:
@@ -259,6 +274,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
              .agg(F.count("*").alias("sets"), F.min("set").alias("x"), F.max("set").alias("y"), F.min("n").alias("least"), F.max("n").alias("most"))
              .filter("x <> y"))
     lists = staged(lists, "shared-shingles")
+    _free_shuffles(spark)
     pairs = lists.filter(f"sets = 2 and 100 * least >= {int(min_share)} * most").select("x", "y").distinct()
     longer = lists.filter("sets > 2").select("token")
     in_longer = spark.sparkContext.broadcast(KeyFilter(longer.select(F.shiftleft("token", 64 - _RANDOM_BITS).alias("key"))))
@@ -296,15 +312,14 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     sets = docs.select(text_col).mapInArrow(whole_sets, "set long, shingles binary")
     sets = staged(sets.join(wanted, "set", "left_semi").dropDuplicates(["set"]), "compared-sets")
+    _free_shuffles(spark)
 
     picks = blocks.groupBy("set").agg(*[F.min(F.xxhash64("token", "block", F.lit(i))).alias(f"p{i}") for i in range(_PICKS)])
     rooms = _dealt(picks.select(F.explode(F.array(*[f"p{i}" for i in range(_PICKS)])).alias("room"), "set").distinct())
     twos = pairs.select(F.col("x").alias("room"), F.lit(_VISITOR).alias("role"), F.col("y").alias("set"))
     twos = twos.unionByName(pairs.select(F.col("x").alias("room"), F.lit(_MEMBER).alias("role"), F.col("x").alias("set")).distinct())
-    links = staged(_links(rooms.unionByName(twos), sets, min_share), "links")
-    # Files of finished shuffles go when the driver's garbage collector runs, which may be much later by itself.
-    spark.sparkContext._jvm.System.gc()
-    more = staged(_links(_rooms_across_groups(blocks, connected_components(links), min_share), sets, min_share), "links")
+    links = _links(rooms.unionByName(twos), sets, min_share)
+    more = _links(_rooms_across_groups(blocks, connected_components(links), min_share), sets, min_share)
     roots = connected_components(links.unionByName(more))
 
     firsts = signed.filter("set is not null").groupBy("set").agg(F.min("id").alias("first"))

@@ -69,3 +69,12 @@ def test_word_hashes_tell_words_apart():
     assert first.tolist() == [0, 3, 3, 7, 7]
     assert hashes[:3].tolist() == hashes[3:6].tolist() and len(np.unique(hashes)) == 4
     assert join_hashes(hashes[:3], 3)[0] == join_hashes(hashes[3:6], 3)[0] != join_hashes(hashes[[1, 0, 2]], 3)[0]
+
+
+def test_portions_of_rooms_find_the_same_groups(documents, monkeypatch):
+    """Texts made up for the test, compared in several portions."""
+    monkeypatch.setattr(similar_sets, "_PORTION_ROWS", 20)
+    pick = random.Random(3)
+    base = [[f"w{pick.randrange(10**6)}" for _ in range(60)] for _ in range(8)]
+    rows = list(enumerate(edited(pick, base[i % 8], pick.randint(0, 4)) for i in range(80)))
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(documents(rows)).collect()} == brute_groups(rows)
