@@ -4,6 +4,9 @@ The byte model counts which byte follows each context of up to ORDER bytes. A by
 context. If it is new there, an escape is coded first and the next shorter context is tried, in which the bytes of the
 longer one can't occur and are left out of the totals (symbol exclusion). The escape's count is the number of different
 bytes seen in the context.
+
+What a byte costs depends on it and the bytes before it alone. So the costs of all different sequences are worked out
+once, in groups that end in the same context bytes. The most frequent ones are sent to every task, the others joined.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fathom.llm.staging import staged
@@ -22,16 +25,18 @@ from fathom.llm.toxicity import held_out
 
 ORDER = 5
 FOLDS = 10
-#: Contexts with their next byte in the model, at most: the most frequent ones. Some 60 MB for each million.
-MAX_GRAMS = 1_000_000
+#: Contexts with their next byte whose costs are sent to every task, at most; the costs of all others are joined.
+MAX_COMMON_GRAMS = 1_000_000
 #: Words whose counts are sent to every task, at most; the counts of all others are joined.
 MAX_COMMON_WORDS = 150_000
 SMOOTHING = 0.1
 _GRAM, _WORD = 0, 1
 _END = 0
 _CHUNK = 1 << 22
+#: Context bytes that the grams of a group share. Shorter contexts are few enough to be sent to every task.
+_SHARED = 2
 _COUNTS = "kind int, key long, n long"
-_SCORED = "id {}, held_out boolean, n_tokens long, n_known long, base double, score double, rare array<struct<word:long,times:int>>"
+_SCORED = "id {}, held_out boolean, n_tokens long, n_known long, base double, score double, rare array<struct<kind:int,key:long,times:int>>"
 
 
 def grams(text: bytes) -> np.ndarray:
@@ -60,7 +65,7 @@ class HashTable:
             placed = self.keys[at] == keys[left]
             slots[left[placed]] = at[placed]
             left, at = left[~placed], (at[~placed] + 1) & self.mask
-        self.values = [np.zeros(len(self.keys), dtype=np.float32) for _ in values]
+        self.values = [np.zeros(len(self.keys), dtype=v.dtype) for v in values]
         for own, given in zip(self.values, values):
             own[slots] = given
 
@@ -89,95 +94,100 @@ class HashTable:
 class ByteModel:
     """Tables of a byte-context trie, one for each context length."""
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray):
-        self.next: list[HashTable] = []      # context and byte: count
-        self.contexts: list[HashTable] = []  # context: total and escape count, alone and for the next shorter context
-        shorter, keys = None, keys.astype(np.uint64)
-        for order in range(ORDER + 1):
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, orders: int = ORDER + 1, shorter: ByteModel | None = None):
+        """Learn contexts of fewer than ``orders`` bytes from grams; those of a model ``shorter`` are taken from there."""
+        self.next: list[HashTable] = list(shorter.next) if shorter else []          # context and byte: count
+        self.contexts: list[HashTable] = list(shorter.contexts) if shorter else []  # context: total and escape count, alone and for the next shorter context
+        keys = keys.astype(np.uint64)
+        for order in range(len(self.next), orders):
             own, place = np.unique(keys & np.uint64((1 << 8 * (order + 1)) - 1), return_inverse=True)
             n = np.bincount(place, weights=counts, minlength=len(own))
             starts = np.flatnonzero(np.diff(own >> np.uint64(8), prepend=np.uint64(1 << 63))) if len(own) else np.zeros(0, dtype=np.int64)
             context = own[starts] >> np.uint64(8)
             total = np.add.reduceat(n, starts) if len(own) else n
-            different = np.diff(starts, append=len(own))
+            different = np.diff(starts, append=len(own)).astype(np.float64)
             escaped = left_out = np.zeros(len(context))
             if order and len(own):
                 mask = np.uint64((1 << 8 * order) - 1)
                 above, parents = self.next[-1], self.contexts[-1]
-                covered = np.add.reduceat(above.values[0][above.find(own & mask)].astype(np.float64), starts)
+                covered = np.add.reduceat(above.values[0][above.find(own & mask)], starts)
                 parent = parents.find(context & (mask >> np.uint64(8)))
-                escaped = shorter[1][parent] - different
-                left_out = np.maximum(shorter[0][parent] - covered, 0) + escaped
+                escaped = parents.values[1][parent] - different
+                left_out = parents.values[0][parent] - parents.values[1][parent] - covered + escaped
             self.next.append(HashTable(own, n))
             self.contexts.append(HashTable(context, total + different, different, left_out, escaped))
-            table = self.contexts[-1]
-            shorter = (table.values[0].astype(np.float64) - table.values[1], table.values[1].astype(np.float64))
-        top = self.contexts[-1]
-        edge, slots = self.next[-1], np.flatnonzero(self.next[-1].keys)
-        of = top.find((edge.keys[slots] - np.uint64(1)) >> np.uint64(8))
-        edge.values.append(np.zeros(len(edge.keys), dtype=np.float32))
-        edge.values[1][slots] = np.log10(top.values[0][of]) - np.log10(edge.values[0][slots])
-        self.unseen = 256 - (len(self.next[0].keys.nonzero()[0]))
-
-    def log10_probability(self, text: bytes) -> float:
-        keys = grams(text)
-        slot = self.next[-1].find(keys)
-        hit = slot != self.next[-1].missing
-        cost = float(self.next[-1].values[1][slot].sum(dtype=np.float64))
-        keys = keys[~hit]
-        total, escape = np.zeros(len(keys)), np.zeros(len(keys))
-        excluded = np.zeros(len(keys), dtype=bool)
-        for order in range(ORDER, -1, -1):
-            if not len(keys):
-                return -cost
+        self.unseen = 256 - np.count_nonzero(self.next[0].keys)
+
+    def costs(self, keys: np.ndarray) -> np.ndarray:
+        """Negative log10 probability of each gram's last byte after the others."""
+        keys, cost, left = keys.astype(np.uint64), np.zeros(len(keys)), np.arange(len(keys))
+        total, escape, excluded = np.zeros(len(keys)), np.zeros(len(keys)), np.zeros(len(keys), dtype=bool)
+        for order in range(len(self.next) - 1, -1, -1):
             edges, contexts = self.next[order], self.contexts[order]
-            own = keys & np.uint64((1 << 8 * (order + 1)) - 1)
+            own = keys[left] & np.uint64((1 << 8 * (order + 1)) - 1)
             slot, at = edges.find(own), contexts.find(own >> np.uint64(8))
-            known = at != contexts.missing
+            hit, known = slot != edges.missing, at != contexts.missing
             total = np.where(excluded, total, contexts.values[0][at])
             escape = np.where(excluded, escape, contexts.values[1][at])
-            hit = slot != edges.missing
-            cost += float((np.log10(total[hit]) - np.log10(edges.values[0][slot[hit]])).sum())
+            cost[left[hit]] += np.log10(total[hit]) - np.log10(edges.values[0][slot[hit]])
             missed = ~hit & known & (escape > 0)
-            cost += float((np.log10(total[missed]) - np.log10(escape[missed])).sum())
-            stay = ~hit
-            keys, excluded = keys[stay], known[stay]
-            total, escape = contexts.values[2][at][stay], contexts.values[3][at][stay]
-        return -cost - len(keys) * float(np.log10(max(self.unseen, 1)))
+            cost[left[missed]] += np.log10(total[missed]) - np.log10(escape[missed])
+            left, excluded, at = left[~hit], known[~hit], at[~hit]
+            total, escape = contexts.values[2][at], contexts.values[3][at]
+        cost[left] += np.log10(max(self.unseen, 1))
+        return cost
 
 
-def _corpus_counts(docs: DataFrame, text_col: str) -> DataFrame:
-    """Counts of all grams and all words of the texts, and of the texts' ends."""
+def _corpus_counts(docs: DataFrame, text_col: str, learned: Column) -> DataFrame:
+    """Counts of all grams and words of the learned texts, and of these texts' ends. Grams of other texts only count 0."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows(kind: int, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), kind, dtype=np.int32)), pa.array(keys.astype(np.int64)),
                                                pa.array(n.astype(np.int64))], names=["kind", "key", "n"])
 
-        words, found, size = Counter(), [], 0
+        words, found, new, size = Counter(), [], [], 0
 
         def flush() -> Iterator[pa.RecordBatch]:
+            if new:
+                keys = np.unique(np.concatenate(new))
+                yield rows(_GRAM, keys, np.zeros(len(keys)))
             if found:
                 yield rows(_GRAM, *np.unique(np.concatenate(found), return_counts=True))
                 keys = [_END if w is None else word_key(w) for w in words]
                 yield rows(_WORD, np.array(keys, dtype=np.int64), np.fromiter(words.values(), dtype=np.int64, count=len(words)))
 
         for batch in batches:
-            for text in batch.column(0).cast(pa.binary()):
+            for text, learn in zip(batch.column(0).cast(pa.binary()), batch.column(1).to_pylist()):
                 text = text.as_py() or b""
-                words.update(text.lower().split())
-                words[None] += 1
-                found.append(grams(text))
+                if learn:
+                    words.update(text.lower().split())
+                    words[None] += 1
+                (found if learn else new).append(grams(text))
                 size += len(text) + 1
                 if size > _CHUNK:
                     yield from flush()
-                    words, found, size = Counter(), [], 0
+                    words, found, new, size = Counter(), [], [], 0
         yield from flush()
 
-    return docs.select(text_col).mapInArrow(count, _COUNTS).groupBy("kind", "key").agg(F.sum("n").alias("n"))
+    return docs.select(text_col, learned).mapInArrow(count, _COUNTS).groupBy("kind", "key").agg(F.sum("n").alias("n"))
+
+
+def _gram_costs(grams: DataFrame) -> DataFrame:
+    """What each gram's last byte costs in the model of all counted grams: ``kind, key, n, cost``."""
+    ending = grams.groupBy(F.col("key").bitwiseAND((1 << 8 * _SHARED) - 1).alias("key")).agg(F.sum("n").alias("n")).filter("n > 0").toArrow()
+    shorter = grams.sparkSession.sparkContext.broadcast(ByteModel(ending["key"].to_numpy(), ending["n"].to_numpy(), orders=_SHARED))
+
+    def cost(group: pa.Table) -> pa.Table:
+        keys, n = group["key"].to_numpy(), group["n"].to_numpy()
+        model = ByteModel(keys[n > 0], n[n > 0], shorter=shorter.value)
+        return group.select(["kind", "key", "n"]).append_column("cost", pa.array(model.costs(keys)))
+
+    context = F.shiftright("key", 8).bitwiseAND((1 << 8 * _SHARED) - 1)
+    return grams.withColumn("context", context).groupBy("context").applyInArrow(cost, _COUNTS + ", cost double")
 
 
-def _most_frequent(counts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and counts of the most frequent entries: all whose count has enough binary digits for at most ``limit``."""
+def _most_frequent(counts: DataFrame, limit: int, value: str = "n") -> tuple[np.ndarray, np.ndarray]:
+    """Keys and values of the most frequent entries: all whose count has enough binary digits for at most ``limit``."""
     sizes = counts.groupBy(F.length(F.bin("n")).alias("digits")).count().orderBy(F.desc("digits")).collect()
     least, total = 64, 0
     for r in sizes:
@@ -185,8 +195,8 @@ def _most_frequent(counts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarra
         if total > limit:
             break
         least = r["digits"]
-    table = counts.filter(F.length(F.bin("n")) >= least).select("key", "n").toArrow()
-    return table["key"].to_numpy(), table["n"].to_numpy()
+    table = counts.filter(F.length(F.bin("n")) >= least).select("key", value).toArrow()
+    return table["key"].to_numpy(), table[value].to_numpy()
 
 
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -198,7 +208,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     ones too.
     """
     spark = docs.sparkSession
-    counts = staged(_corpus_counts(docs.filter(~held_out(F.col(id_col), FOLDS)), text_col), "corpus-counts")
+    counts = staged(_corpus_counts(docs, text_col, ~held_out(F.col(id_col), FOLDS)), "corpus-counts")
     words = counts.filter(F.col("kind") == _WORD)
     size = words.agg(F.sum("n").alias("tokens"), F.count("*").alias("distinct")).first()
     tokens, scale = size.tokens or 0, (size.tokens or 0) + SMOOTHING * (size.distinct + 1)
@@ -206,12 +216,15 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     common = dict(zip(word_keys.tolist(), np.log10((word_counts + SMOOTHING) / scale).tolist()))
     ends = words.filter(F.col("key") == _END).first()
     common[_END] = float(np.log10(((ends.n if ends else 0) + SMOOTHING) / scale))
-    shared = spark.sparkContext.broadcast((ByteModel(*_most_frequent(counts.filter(F.col("kind") == _GRAM), MAX_GRAMS)), common))
+    costs = staged(_gram_costs(counts.filter(F.col("kind") == _GRAM)), "gram-costs")
+    gram_keys, gram_costs = _most_frequent(costs, MAX_COMMON_GRAMS, "cost")
+    shared = spark.sparkContext.broadcast((HashTable(gram_keys, gram_costs.astype(np.float32)), common))
     end_known = int(ends is not None)
     schema = _SCORED.format(docs.schema[id_col].dataType.simpleString())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, common = shared.value
+        cost = model.values[0]
         keys: dict[bytes, int] = {}
         for batch in batches:
             rows = []
@@ -225,25 +238,34 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                     key = keys.get(word) or keys.setdefault(word, word_key(word))
                     value = common.get(key)
                     if value is None:
-                        rare.append({"word": key, "times": times})
+                        rare.append({"kind": _WORD, "key": key, "times": times})
                     else:
                         base += times * value
                         known += times
-                rows.append((sum(found.values()) + 1, known, base, model.log10_probability(text), rare))
-            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.struct([("word", pa.int64()), ("times", pa.int32())]))]
+                places = grams(text)
+                slots = model.find(places)
+                others, times = np.unique(places[slots == model.missing], return_counts=True)
+                rare += [{"kind": _GRAM, "key": k, "times": n} for k, n in zip(others.tolist(), times.tolist())]
+                rows.append((sum(found.values()) + 1, known, base, -float(cost[slots].sum(dtype=np.float64)), rare))
+            entry = pa.struct([("kind", pa.int32()), ("key", pa.int64()), ("times", pa.int32())])
+            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(entry)]
             columns = [pa.array([r[i] for r in rows], type=kind) for i, kind in enumerate(kinds)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns],
                                              names=["id", "held_out", "n_tokens", "n_known", "base", "score", "rare"])
 
     scored = staged(docs.select(F.col(id_col).alias("id"), held_out(F.col(id_col), FOLDS).alias("held_out"), text_col)
               .mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "text-scores")
-    rare = scored.select("row", F.explode("rare").alias("w")).select("row", "w.word", "w.times")
-    rare = (rare.join(words.select(F.col("key").alias("word"), "n"), "word", "left").groupBy("row")
-            .agg(F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + SMOOTHING) / F.lit(scale))).alias("more"),
-                 F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("known")))
+    logs = words.select("kind", "key", F.log10((F.col("n") + SMOOTHING) / F.lit(scale)).alias("log")).unionByName(
+        costs.select("kind", "key", (-F.col("cost")).alias("log")))
+    is_word, new_word = F.col("kind") == _WORD, F.log10(F.lit(SMOOTHING / scale))
+    rare = (scored.select("row", F.explode("rare").alias("r")).select("row", "r.*").join(logs, ["kind", "key"], "left").groupBy("row")
+            .agg(F.sum(F.when(is_word, F.col("times") * F.coalesce("log", new_word))).alias("more"),
+                 F.sum(F.when(is_word & F.col("log").isNotNull(), F.col("times"))).alias("known"),
+                 F.sum(F.when(~is_word, F.col("times") * F.col("log"))).alias("more_bytes")))
     return scored.join(rare, "row", "left").select(
         F.col("id").alias(id_col), "held_out", "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"), (F.col("base") + F.coalesce("more", F.lit(0.0))).alias("base_score"), "score")
+        F.lit(tokens).cast("long").alias("train_tokens"), (F.col("base") + F.coalesce("more", F.lit(0.0))).alias("base_score"),
+        (F.col("score") + F.coalesce("more_bytes", F.lit(0.0))).alias("score"))
 
 
 def document_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -63,6 +63,15 @@ def test_rare_words_are_joined(documents, monkeypatch):
     assert {r.doc_id: (r.n_known, round(r.base_score, 6)) for r in score_texts(documents(rows)).collect()} == want
 
 
+@pytest.mark.parametrize("common", [0, 40])
+def test_rare_contexts_cost_what_the_whole_model_says(documents, monkeypatch, common):
+    monkeypatch.setattr("fathom.llm.language_model.MAX_COMMON_GRAMS", common)
+    rows = list(enumerate(TEXTS))
+    train = [t for i, t in rows if learned(i)]
+    for r in score_texts(documents(rows)).collect():
+        assert r.score == pytest.approx(brute_force_log10(train, TEXTS[r.doc_id]), rel=1e-4)
+
+
 def test_empty_table(documents):
     assert score_texts(documents([])).collect() == []
     only_held_out = next(i for i in range(100) if not learned(i))
