@@ -2,17 +2,19 @@
 
 The rarest shingles of each set index it: two sets that are similar enough share at least one of them. The list of an
 indexed shingle is cut into blocks by set size, and a set is looked up in the block of the next larger sets only if the
-shingle's position in the set leaves enough others to share. Sets are compared whole, in bounded rooms: the overlaps of
-one set are derived from those of the set before it, by counting only the shingles in which the two differ. Rooms of
+shingle's position in the set leaves enough others to share. Sets that meet in a room are first compared by parities: in
+how many hash ranges one holds an odd number of shingles and the other an even one. They differ in at least as many
+shingles, which rules out nearly all sets that only share a few. The others are compared whole: the overlaps of one set
+are derived from those of the set before it, by counting only the shingles in which the two differ. Rooms of
 alike sets come first. What they link needs no further comparison; afterwards, only sets of different groups that
 still share a block are compared.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -36,7 +38,7 @@ MAX_BROADCAST_ROWS = 1_000_000
 #: Large numbers of rooms are compared in this many portions, one after another, so that the disk holds the sets of one.
 PORTIONS = 8
 _PORTION_ROWS = 16_384
-_PICKS = 1
+_PICKS = 3
 _RANDOM_BITS = 55
 _MEMBER, _COMPARED, _VISITOR = 0, 1, 2
 
@@ -76,6 +78,13 @@ def _set_key(ordered: np.ndarray) -> int:
     return xxhash.xxh64_intdigest(ordered.tobytes()) >> 1
 
 
+def _parities(ordered: np.ndarray) -> bytes:
+    """One bit for each hash range: whether the set holds an odd number of its shingles. Two to four ranges a shingle."""
+    ranges = 1 << max(8, (2 * len(ordered)).bit_length())
+    odd = np.bincount((ordered & np.uint64(ranges - 1)).astype(np.int64), minlength=ranges) & 1
+    return np.packbits(odd.astype(bool)).tobytes()
+
+
 def _size_blocks(min_share: int) -> np.ndarray:
     """Least set size of each block. Similar sets lie in the same block or in neighbours."""
     bounds = [1]
@@ -118,6 +127,30 @@ class Room:
         return np.flatnonzero(100 * shared >= min_share * (self.sizes + len(own) - shared))
 
 
+class Screen:
+    """The parities of a room's sets. Finds which of them may be similar to any set: all that are, and few others."""
+
+    def __init__(self, sizes: list[int], parities: list[bytes]):
+        self.sizes = np.array(sizes)
+        width = min(map(len, parities)) // 8
+        self.bits = np.stack([self._folded(np.frombuffer(p, dtype=np.uint64), width) for p in parities])
+
+    @staticmethod
+    def _folded(bits: np.ndarray, width: int) -> np.ndarray:
+        """Parities of fewer, larger hash ranges."""
+        while bits.shape[-1] > width:
+            half = bits.shape[-1] // 2
+            bits = bits[..., :half] ^ bits[..., half:]
+        return bits
+
+    def may_be_similar(self, size: int, parities: bytes, min_share: int) -> np.ndarray:
+        own = np.frombuffer(parities, dtype=np.uint64)
+        self.bits = self._folded(self.bits, len(own))
+        different = np.bitwise_count(self.bits ^ self._folded(own, self.bits.shape[1])).sum(axis=1, dtype=np.int64)
+        both = self.sizes + size
+        return (100 + min_share) * (both - different) >= 2 * min_share * both
+
+
 class _Groups:
     """Which sets of a room are linked already, so that only links between groups are returned."""
 
@@ -157,12 +190,49 @@ def _links_inside(room: Room, groups: _Groups, sets: list[np.ndarray], compared:
         yield from ((found[0], other) for other in found[1:])
 
 
+def _room_candidates(rows: Iterator[tuple[int, int, int, int, int, bytes]], min_share: int) -> Iterator[tuple[int, int, int]]:
+    """Rows ``room, role, set`` that may have a similar set of another group in their room.
+
+    Rows are ``room, role, set, group, n, parities`` and come by room, its members before its visitors.
+    """
+    for _, inside in groupby(rows, key=itemgetter(0)):
+        members, screen = [], None
+        for is_visitor, part in groupby(inside, key=lambda row: row[1] == _VISITOR):
+            if not is_visitor:
+                members = list(part)
+                groups, met = np.array([m[3] for m in members]), np.zeros(len(members), dtype=bool)
+                part = [m for m in members if m[1] == _COMPARED]
+            if not members:
+                continue
+            for row in part:
+                screen = screen or Screen([m[4] for m in members], [m[5] for m in members])
+                near = screen.may_be_similar(row[4], row[5], min_share) & (groups != row[3])
+                if near.any():
+                    met |= near
+                    if is_visitor:
+                        yield row[:3]
+        yield from (members[i][:3] for i in (np.flatnonzero(met) if members else ()))
+
+
 def _free_shuffles(spark: SparkSession) -> None:
     """Files of finished shuffles go when the driver's garbage collector runs, which may be much later by itself."""
     spark.sparkContext._jvm.System.gc()
 
 
-def _links(rooms: DataFrame, sets: DataFrame, min_share: int) -> DataFrame:
+def _screened(rooms: DataFrame, parities: DataFrame, min_share: int) -> DataFrame:
+    """Leave out the sets that can't have a similar one of another group in their room."""
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        found = _room_candidates(rows, min_share)
+        while part := list(islice(found, _PORTION_ROWS)):
+            columns = zip(*part)
+            yield pa.RecordBatch.from_arrays([pa.array(next(columns), type=t) for t in (pa.int64(), pa.int32(), pa.int64())], names=["room", "role", "set"])
+
+    return (rooms.join(parities, "set").select("room", "role", "set", "group", "n", "parities").repartition("room")
+            .sortWithinPartitions("room", "role").mapInArrow(screen, "room long, role int, set long"))
+
+
+def _links(rooms: DataFrame, parities: DataFrame, whole_sets: Callable[[DataFrame], DataFrame], min_share: int) -> DataFrame:
     """Compare the sets of each room (``room, role, set``); returns links ``a, b``."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
@@ -170,8 +240,12 @@ def _links(rooms: DataFrame, sets: DataFrame, min_share: int) -> DataFrame:
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(side, type=pa.int64()) for side in zip(*found)], names=["a", "b"])
 
-    rooms = staged(rooms, "rooms")
+    rooms = staged(_screened(rooms, parities, min_share), "rooms")
+    _free_shuffles(rooms.sparkSession)
     count = rooms.count()
+    if not count:
+        return rooms.select(F.col("set").alias("a"), F.col("set").alias("b"))
+    sets = whole_sets(rooms.select("set").distinct())
     portions, found = min(PORTIONS, 1 + count // _PORTION_ROWS), []
     for i in range(portions):
         own = rooms.filter(F.pmod("room", F.lit(portions)) == i)
@@ -253,7 +327,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, sizes, blocks, reach, rare = [], [], [], [], []
+            keys, sizes, blocks, reach, rare, parities = [], [], [], [], [], []
             for texts in chunks(batch.column(1)):
                 for shingles in _text_shingles(texts, shingle_words):
                     own = _ordered_set(shingles, order.value)
@@ -264,12 +338,14 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                     blocks.append(block)
                     reach.append(n - -(-min_share * int(bounds[block]) // 100))
                     rare.append(own[:n + 1 + -min_share * n // 100 if n else 0].view(np.int64))
+                    parities.append(_parities(own))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(keys, type=pa.int64()), pa.array(sizes, type=pa.int64()), pa.array(blocks, type=pa.int32()),
-                 pa.array(reach, type=pa.int64()), pa.array(rare, type=pa.list_(pa.int64()))],
-                names=["id", "set", "n", "block", "reach", "rare"])
+                 pa.array(reach, type=pa.int64()), pa.array(rare, type=pa.list_(pa.int64())), pa.array(parities, type=pa.binary())],
+                names=["id", "set", "n", "block", "reach", "rare", "parities"])
 
-    signed = staged(docs.select(id_col, text_col).mapInArrow(index, f"id {id_type}, set long, n long, block int, reach long, rare array<long>"), "shingle-index")
+    signed = staged(docs.select(id_col, text_col).mapInArrow(
+        index, f"id {id_type}, set long, n long, block int, reach long, rare array<long>, parities binary"), "shingle-index")
     lists = (signed.select("set", "n", F.explode("rare").alias("token")).groupBy("token")
              .agg(F.count("*").alias("sets"), F.min("set").alias("x"), F.max("set").alias("y"), F.min("n").alias("least"), F.max("n").alias("most"))
              .filter("x <> y"))
@@ -298,29 +374,36 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     shared = blocks.groupBy("token", "block").count().filter("count > 1").select("token", "block")
     blocks = staged(blocks.join(shared, ["token", "block"], "left_semi"), "index-blocks")
 
-    wanted = staged(pairs.select(F.explode(F.array("x", "y")).alias("set")).unionByName(blocks.select("set")).distinct(), "compared-sets")
-    is_wanted = spark.sparkContext.broadcast(KeyFilter(wanted.select(F.shiftleft("set", 1).alias("key"))))
-
-    def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in chunks(batch.column(0)):
-                own = [_ordered_set(s, order.value) for s in _text_shingles(texts, shingle_words)]
-                keys = np.array([_set_key(o) for o in own], dtype=np.uint64)
-                found = np.flatnonzero(is_wanted.value(keys << np.uint64(1)))
-                yield pa.RecordBatch.from_arrays([pa.array(keys[found].view(np.int64)), pa.array([own[i].tobytes() for i in found], type=pa.binary())],
-                                                 names=["set", "shingles"])
-
-    sets = docs.select(text_col).mapInArrow(whole_sets, "set long, shingles binary")
-    sets = staged(sets.join(wanted, "set", "left_semi").dropDuplicates(["set"]), "compared-sets")
+    met = pairs.select(F.explode(F.array("x", "y")).alias("set")).unionByName(blocks.select("set")).distinct()
+    parities = staged(signed.select("set", "n", "parities").join(met, "set", "left_semi").dropDuplicates(["set"]), "parities")
     _free_shuffles(spark)
 
+    def whole_sets(wanted: DataFrame) -> DataFrame:
+        is_wanted = spark.sparkContext.broadcast(KeyFilter(wanted.select(F.shiftleft("set", 1).alias("key"))))
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for texts in chunks(batch.column(0)):
+                    own = [_ordered_set(s, order.value) for s in _text_shingles(texts, shingle_words)]
+                    keys = np.array([_set_key(o) for o in own], dtype=np.uint64)
+                    found = np.flatnonzero(is_wanted.value(keys << np.uint64(1)))
+                    yield pa.RecordBatch.from_arrays([pa.array(keys[found].view(np.int64)), pa.array([own[i].tobytes() for i in found], type=pa.binary())],
+                                                     names=["set", "shingles"])
+
+        sets = docs.select(text_col).mapInArrow(read, "set long, shingles binary")
+        sets = staged(sets.join(wanted, "set", "left_semi").dropDuplicates(["set"]), "compared-sets")
+        _free_shuffles(spark)
+        return sets
+
     picks = blocks.groupBy("set").agg(*[F.min(F.xxhash64("token", "block", F.lit(i))).alias(f"p{i}") for i in range(_PICKS)])
     rooms = _dealt(picks.select(F.explode(F.array(*[f"p{i}" for i in range(_PICKS)])).alias("room"), "set").distinct())
     twos = pairs.select(F.col("x").alias("room"), F.lit(_VISITOR).alias("role"), F.col("y").alias("set"))
     twos = twos.unionByName(pairs.select(F.col("x").alias("room"), F.lit(_MEMBER).alias("role"), F.col("x").alias("set")).distinct())
-    links = _links(rooms.unionByName(twos), sets, min_share)
-    more = _links(_rooms_across_groups(blocks, connected_components(links), min_share), sets, min_share)
-    roots = connected_components(links.unionByName(more))
+    links = _links(rooms.unionByName(twos), parities.withColumn("group", F.col("set")), whole_sets, min_share)
+    roots = connected_components(links)
+    grouped = parities.join(roots, parities.set == roots.node, "left").select("set", "n", "parities", F.coalesce("root", "set").alias("group"))
+    more = _links(_rooms_across_groups(blocks, roots, min_share), grouped, whole_sets, min_share)
+    roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
 
     firsts = signed.filter("set is not null").groupBy("set").agg(F.min("id").alias("first"))
     linked = roots.select("node", "root").unionByName(roots.select(F.col("root").alias("node"), "root").distinct())

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from fathom.llm import similar_sets
-from fathom.llm.similar_sets import similar_documents
+from fathom.llm.similar_sets import Screen, _parities, similar_documents
 from fathom.llm.word_hashes import hash_words, join_hashes
 
 
@@ -78,3 +78,30 @@ def test_portions_of_rooms_find_the_same_groups(documents, monkeypatch):
     base = [[f"w{pick.randrange(10**6)}" for _ in range(60)] for _ in range(8)]
     rows = list(enumerate(edited(pick, base[i % 8], pick.randint(0, 4)) for i in range(80)))
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(documents(rows)).collect()} == brute_groups(rows)
+
+
+def test_parities_rule_out_only_sets_that_differ():
+    pick = np.random.RandomState(5)
+    for size in (1, 30, 500, 9000):
+        base = np.unique(pick.randint(0, 1 << 62, size, dtype=np.uint64))
+        others = [np.unique(np.concatenate([base[:int(size * kept)], pick.randint(0, 1 << 62, int(size * new), dtype=np.uint64)]))
+                  for kept in (1, 0.95, 0.9, 0.85, 0.8, 0.3) for new in (0, 0.05, 0.1, 0.2, 0.25) if int(size * kept)]
+        near = Screen([len(o) for o in others], [_parities(o) for o in others]).may_be_similar(size, _parities(base), 80)
+        similar = [100 * len(np.intersect1d(o, base)) >= 80 * len(np.union1d(o, base)) for o in others]
+        assert near[similar].all()
+        if size >= 500:
+            assert not near[-5:].any()
+
+
+def test_sets_that_share_only_a_passage_are_not_compared_whole(documents, monkeypatch):
+    """Texts made up for the test: a passage of 30 words, each time among 90 others."""
+    def compare(rows, min_share):
+        assert not list(rows)
+        return iter([])
+
+    monkeypatch.setattr(similar_sets, "_room_links", compare)
+    pick = random.Random(4)
+    fresh = lambda n: [f"w{pick.randrange(10**6)}" for _ in range(n)]
+    passage = fresh(30)
+    rows = [(i, " ".join(passage + fresh(90))) for i in range(40)]
+    assert all(r.component_id == r.doc_id for r in similar_documents(documents(rows)).collect())
