@@ -11,17 +11,16 @@ once, in groups that end in the same context bytes. The most frequent ones are s
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fathom.llm.staging import staged
 from fathom.llm.toxicity import held_out
+from fathom.llm.word_hashes import chunks, hash_words
 
 ORDER = 5
 FOLDS = 10
@@ -33,34 +32,48 @@ SMOOTHING = 0.1
 _GRAM, _WORD = 0, 1
 _END = 0
 _CHUNK = 1 << 22
+#: Different grams or words whose counts a task sums up before it passes them on.
+_HELD_COUNTS = 1 << 21
+_FREE = np.uint64((1 << 64) - 1)
 #: Context bytes that the grams of a group share. Shorter contexts are few enough to be sent to every task.
 _SHARED = 2
 _COUNTS = "kind int, key long, n long"
 _SCORED = "id {}, held_out boolean, n_tokens long, n_known long, base double, score double, rare array<struct<kind:int,key:long,times:int>>"
 
 
-def grams(text: bytes) -> np.ndarray:
-    """For each byte of the lower-cased text and its end, the byte with the ORDER bytes before it, as one number."""
-    padded = b"\0" * ORDER + text.lower() + b"\0" * 8
-    windows = np.ndarray(len(text) + 1, dtype=">u8", buffer=padded, strides=(1,))  # eight bytes from each place on
-    return windows.astype(np.uint64) >> np.uint64(8 * (7 - ORDER))
+def grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte of the lower-cased texts and their ends, the byte with the ORDER bytes before it, as one number.
+
+    Also returns where each text's grams begin.
+    """
+    padded = b"\0" * ORDER + (b"\0" * ORDER).join(texts).lower() + b"\0" * 8
+    windows = np.ndarray(len(padded) - 7 - ORDER, dtype=">u8", buffer=padded, strides=(1,))  # eight bytes from each place on
+    sizes = np.array([len(t) + 1 for t in texts])
+    begins = np.cumsum(sizes) - sizes
+    between = (begins[1:] + (ORDER - 1) * np.arange(len(texts) - 1))[:, None] + np.arange(ORDER - 1)
+    inside = np.ones(len(windows), dtype=bool)
+    inside[between] = False
+    return windows[inside].astype(np.uint64) >> np.uint64(8 * (7 - ORDER)), begins
 
 
-def word_key(word: bytes) -> int:
-    return xxhash.xxh64_intdigest(word) >> 1 or 1
+def word_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each word of the texts, and for each text where its words begin (one more at the end)."""
+    hashes, first = hash_words(texts)
+    return np.maximum(hashes >> np.uint64(1), np.uint64(1)), first
 
 
 class HashTable:
     """Read-only map from whole numbers to rows of values, looked up for whole arrays at once."""
 
     def __init__(self, keys: np.ndarray, *values: np.ndarray):
+        """Later keys are found faster: of those that hash to one slot, the last one gets it."""
         bits = max(4, (2 * len(keys)).bit_length())
         self.shift, self.mask = np.uint64(64 - bits), (1 << bits) - 1
-        self.keys = np.zeros((1 << bits) + 1, dtype=np.uint64)  # key + 1; 0 is free; the last slot stands for "missing"
-        keys = keys.astype(np.uint64) + np.uint64(1)
+        self.keys = np.full((1 << bits) + 1, _FREE)  # the last slot stands for "missing"
+        keys = keys.astype(np.uint64)
         left, at, slots = np.arange(len(keys)), self._start(keys), np.zeros(len(keys), dtype=np.int64)
         while len(left):
-            free = self.keys[at] == 0
+            free = self.keys[at] == _FREE
             self.keys[at[free]] = keys[left[free]]
             placed = self.keys[at] == keys[left]
             slots[left[placed]] = at[placed]
@@ -70,20 +83,25 @@ class HashTable:
             own[slots] = given
 
     def _start(self, keys: np.ndarray) -> np.ndarray:
-        return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> self.shift).astype(np.int64)
+        return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> self.shift).view(np.int64)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """Slot of each key; ``missing`` for those that aren't there."""
-        keys = keys.astype(np.uint64) + np.uint64(1)
+        keys = keys.astype(np.uint64, copy=False)
         at = self._start(keys)
         there = self.keys[at]
-        open_ = np.flatnonzero((there != keys) & (there != 0))
-        at[there == 0] = self.missing
+        open_ = np.flatnonzero(there != keys)
+        there, wanted, places = there[open_], keys[open_], at[open_]
         while len(open_):
-            at[open_] = (at[open_] + 1) & self.mask
-            there = self.keys[at[open_]]
-            at[open_[there == 0]] = self.missing
-            open_ = open_[(there != keys[open_]) & (there != 0)]
+            free = there == _FREE
+            at[open_[free]] = self.missing
+            on = np.flatnonzero(~free)
+            open_, wanted, places = open_[on], wanted[on], (places[on] + 1) & self.mask
+            there = self.keys[places]
+            found = there == wanted
+            at[open_[found]] = places[found]
+            on = np.flatnonzero(~found)
+            open_, wanted, places, there = open_[on], wanted[on], places[on], there[on]
         return at
 
     @property
@@ -116,7 +134,7 @@ class ByteModel:
                 left_out = parents.values[0][parent] - parents.values[1][parent] - covered + escaped
             self.next.append(HashTable(own, n))
             self.contexts.append(HashTable(context, total + different, different, left_out, escaped))
-        self.unseen = 256 - np.count_nonzero(self.next[0].keys)
+        self.unseen = 256 - np.count_nonzero(self.next[0].keys != _FREE)
 
     def costs(self, keys: np.ndarray) -> np.ndarray:
         """Negative log10 probability of each gram's last byte after the others."""
@@ -138,38 +156,58 @@ class ByteModel:
         return cost
 
 
-def _corpus_counts(docs: DataFrame, text_col: str, learned: Column) -> DataFrame:
-    """Counts of all grams and words of the learned texts, and of these texts' ends. Grams of other texts only count 0."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(kind: int, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), kind, dtype=np.int32)), pa.array(keys.astype(np.int64)),
-                                               pa.array(n.astype(np.int64))], names=["kind", "key", "n"])
-
-        words, found, new, size = Counter(), [], [], 0
-
-        def flush() -> Iterator[pa.RecordBatch]:
+def _summed(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """One table of counts from several, each sorted by its keys."""
+    keys, n = map(np.concatenate, zip(*counts))
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[starts], np.add.reduceat(n[order], starts)
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count grams and words of a task's texts. Few rows leave it: one for each that differs, unless too many do."""
+    held: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {_GRAM: [], _WORD: []}
+    found: list[np.ndarray] = []
+
+    def passed_on(kind: int, limit: int) -> Iterator[pa.RecordBatch]:
+        if sum(len(keys) for keys, _ in held[kind]) > limit:
+            keys, n = _summed(held[kind])
+            held[kind] = [(keys, n)]
+            if 2 * len(keys) > limit:
+                held[kind] = []
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), kind, dtype=np.int32)), pa.array(keys.view(np.int64)), pa.array(n)],
+                                                 names=["kind", "key", "n"])
+
+    def count_grams() -> None:
+        if found:
+            held[_GRAM].append(np.unique(np.concatenate(found), return_counts=True))
+            found.clear()
+
+    for batch in batches:
+        learned, done = batch.column(1).to_pylist(), 0
+        for texts in chunks(batch.column(0)):
+            own = learned[done:done + len(texts)]
+            done += len(texts)
+            old, new = [t for t, learn in zip(texts, own) if learn], [t for t, learn in zip(texts, own) if not learn]
             if new:
-                keys = np.unique(np.concatenate(new))
-                yield rows(_GRAM, keys, np.zeros(len(keys)))
-            if found:
-                yield rows(_GRAM, *np.unique(np.concatenate(found), return_counts=True))
-                keys = [_END if w is None else word_key(w) for w in words]
-                yield rows(_WORD, np.array(keys, dtype=np.int64), np.fromiter(words.values(), dtype=np.int64, count=len(words)))
+                keys = np.unique(grams(new)[0])
+                held[_GRAM].append((keys, np.zeros(len(keys), dtype=np.int64)))
+            if old:
+                found.append(grams(old)[0])
+                held[_WORD] += [np.unique(word_keys(old)[0], return_counts=True), (np.array([_END], dtype=np.uint64), np.array([len(old)]))]
+            if sum(map(len, found)) > _CHUNK:
+                count_grams()
+            for kind in held:
+                yield from passed_on(kind, _HELD_COUNTS)
+    count_grams()
+    for kind in held:
+        yield from passed_on(kind, 0)
 
-        for batch in batches:
-            for text, learn in zip(batch.column(0).cast(pa.binary()), batch.column(1).to_pylist()):
-                text = text.as_py() or b""
-                if learn:
-                    words.update(text.lower().split())
-                    words[None] += 1
-                (found if learn else new).append(grams(text))
-                size += len(text) + 1
-                if size > _CHUNK:
-                    yield from flush()
-                    words, found, new, size = Counter(), [], [], 0
-        yield from flush()
 
-    return docs.select(text_col, learned).mapInArrow(count, _COUNTS).groupBy("kind", "key").agg(F.sum("n").alias("n"))
+def _corpus_counts(docs: DataFrame, text_col: str, learned: Column) -> DataFrame:
+    """Counts of all grams and words of the learned texts, and of these texts' ends. Grams of other texts only count 0."""
+    return docs.select(text_col, learned).mapInArrow(_count, _COUNTS).groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
 def _gram_costs(grams: DataFrame) -> DataFrame:
@@ -187,7 +225,10 @@ def _gram_costs(grams: DataFrame) -> DataFrame:
 
 
 def _most_frequent(counts: DataFrame, limit: int, value: str = "n") -> tuple[np.ndarray, np.ndarray]:
-    """Keys and values of the most frequent entries: all whose count has enough binary digits for at most ``limit``."""
+    """Keys and values of the most frequent entries: all whose count has enough binary digits for at most ``limit``.
+
+    They come by frequency, the most frequent last.
+    """
     sizes = counts.groupBy(F.length(F.bin("n")).alias("digits")).count().orderBy(F.desc("digits")).collect()
     least, total = 64, 0
     for r in sizes:
@@ -195,8 +236,21 @@ def _most_frequent(counts: DataFrame, limit: int, value: str = "n") -> tuple[np.
         if total > limit:
             break
         least = r["digits"]
-    table = counts.filter(F.length(F.bin("n")) >= least).select("key", value).toArrow()
-    return table["key"].to_numpy(), table[value].to_numpy()
+    table = counts.filter(F.length(F.bin("n")) >= least).select("key", "n", F.col(value).alias("value")).toArrow()
+    order = np.argsort(table["n"].to_numpy(), kind="stable")
+    return table["key"].to_numpy()[order], table["value"].to_numpy()[order]
+
+
+def _rare_entries(found: list[tuple[int, np.ndarray, np.ndarray]], texts: int) -> pa.ListArray:
+    """For each text a list of the entries ``kind, key, times`` to be joined, from ``kind`` with texts' numbers and keys."""
+    owners, keys = np.concatenate([o for _, o, _ in found]), np.concatenate([k for _, _, k in found])
+    kinds = np.repeat(np.array([kind for kind, _, _ in found], dtype=np.int32), [len(o) for _, o, _ in found])
+    order = np.lexsort((keys, kinds, owners))
+    owners, kinds, keys = owners[order], kinds[order], keys[order]
+    starts = np.flatnonzero(np.append(True, (owners[1:] != owners[:-1]) | (kinds[1:] != kinds[:-1]) | (keys[1:] != keys[:-1]))[:len(keys)])
+    times = np.diff(starts, append=len(keys)).astype(np.int32)
+    entries = pa.StructArray.from_arrays([pa.array(kinds[starts]), pa.array(keys[starts].view(np.int64)), pa.array(times)], names=["kind", "key", "times"])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(owners[starts], np.arange(texts + 1)).astype(np.int32)), entries)
 
 
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -212,46 +266,37 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     words = counts.filter(F.col("kind") == _WORD)
     size = words.agg(F.sum("n").alias("tokens"), F.count("*").alias("distinct")).first()
     tokens, scale = size.tokens or 0, (size.tokens or 0) + SMOOTHING * (size.distinct + 1)
-    word_keys, word_counts = _most_frequent(words, MAX_COMMON_WORDS)
-    common = dict(zip(word_keys.tolist(), np.log10((word_counts + SMOOTHING) / scale).tolist()))
+    common_words, word_counts = _most_frequent(words, MAX_COMMON_WORDS)
     ends = words.filter(F.col("key") == _END).first()
-    common[_END] = float(np.log10(((ends.n if ends else 0) + SMOOTHING) / scale))
+    end_log = float(np.log10(((ends.n if ends else 0) + SMOOTHING) / scale))
     costs = staged(_gram_costs(counts.filter(F.col("kind") == _GRAM)), "gram-costs")
     gram_keys, gram_costs = _most_frequent(costs, MAX_COMMON_GRAMS, "cost")
-    shared = spark.sparkContext.broadcast((HashTable(gram_keys, gram_costs.astype(np.float32)), common))
+    shared = spark.sparkContext.broadcast((HashTable(gram_keys, gram_costs.astype(np.float32)),
+                                           HashTable(common_words, np.log10((word_counts + SMOOTHING) / scale))))
     end_known = int(ends is not None)
     schema = _SCORED.format(docs.schema[id_col].dataType.simpleString())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, common = shared.value
-        cost = model.values[0]
-        keys: dict[bytes, int] = {}
         for batch in batches:
-            rows = []
-            for text in batch.column(2).cast(pa.binary()):
-                text = text.as_py() or b""
-                found = Counter(text.lower().split())
-                if len(keys) > 300_000:
-                    keys = {}
-                base, known, rare = common[_END], end_known, []
-                for word, times in found.items():
-                    key = keys.get(word) or keys.setdefault(word, word_key(word))
-                    value = common.get(key)
-                    if value is None:
-                        rare.append({"kind": _WORD, "key": key, "times": times})
-                    else:
-                        base += times * value
-                        known += times
-                places = grams(text)
+            done = 0
+            for texts in chunks(batch.column(2)):
+                keys, first = word_keys(texts)
+                sizes = np.diff(first)
+                owners, slots = np.repeat(np.arange(len(texts)), sizes), common.find(keys)
+                rare = slots == common.missing
+                base = end_log + np.bincount(owners, weights=common.values[0][slots], minlength=len(texts))
+                known = end_known + np.bincount(owners[~rare], minlength=len(texts))
+                places, begins = grams(texts)
                 slots = model.find(places)
-                others, times = np.unique(places[slots == model.missing], return_counts=True)
-                rare += [{"kind": _GRAM, "key": k, "times": n} for k, n in zip(others.tolist(), times.tolist())]
-                rows.append((sum(found.values()) + 1, known, base, -float(cost[slots].sum(dtype=np.float64)), rare))
-            entry = pa.struct([("kind", pa.int32()), ("key", pa.int64()), ("times", pa.int32())])
-            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(entry)]
-            columns = [pa.array([r[i] for r in rows], type=kind) for i, kind in enumerate(kinds)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns],
-                                             names=["id", "held_out", "n_tokens", "n_known", "base", "score", "rare"])
+                others = np.flatnonzero(slots == model.missing)
+                entries = _rare_entries([(_WORD, owners[rare], keys[rare]),
+                                         (_GRAM, np.searchsorted(begins, others, side="right") - 1, places[others])], len(texts))
+                scores = -np.add.reduceat(model.values[0][slots], begins, dtype=np.float64)
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(i).slice(done, len(texts)) for i in range(2)), pa.array(sizes + 1), pa.array(known), pa.array(base), pa.array(scores), entries],
+                    names=["id", "held_out", "n_tokens", "n_known", "base", "score", "rare"])
+                done += len(texts)
 
     scored = staged(docs.select(F.col(id_col).alias("id"), held_out(F.col(id_col), FOLDS).alias("held_out"), text_col)
               .mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "text-scores")

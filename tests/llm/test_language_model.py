@@ -2,9 +2,10 @@ import math
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
-from fathom.llm.language_model import ORDER, score_texts
+from fathom.llm.language_model import ORDER, _count, score_texts
 
 TEXTS = ["the cat sat on the mat", "The cat ran", "a dog sat on the log\nthe dog", "", None, "the cat sat on the mat", "été à la plage",
          "zebra quiz", "x" * 3000, "the mat the mat the mat"] + [f"the {w} sat on a {v}" for w in ("cat", "dog", "cow") for v in ("mat", "log")]
@@ -72,6 +73,17 @@ def test_rare_contexts_cost_what_the_whole_model_says(documents, monkeypatch, co
         assert r.score == pytest.approx(brute_force_log10(train, TEXTS[r.doc_id]), rel=1e-4)
 
 
+def test_a_task_passes_each_count_on_once(monkeypatch):
+    monkeypatch.setattr("fathom.llm.language_model._CHUNK", 20)
+    monkeypatch.setattr("fathom.llm.word_hashes._CHUNK", 20)
+    batch = pa.RecordBatch.from_arrays([pa.array(TEXTS), pa.array([learned(i) for i in range(len(TEXTS))])], names=["text", "learned"])
+    rows = [(r["kind"], r["key"], r["n"]) for out in _count(iter([batch, batch])) for r in out.to_pylist()]
+    assert len({row[:2] for row in rows}) == len(rows)
+    train = [(t or "").encode() for i, t in enumerate(TEXTS) if learned(i)]
+    assert sum(n for kind, _, n in rows if kind == 0) == 2 * sum(len(t) + 1 for t in train)
+    assert sum(n for kind, _, n in rows if kind == 1) == 2 * sum(len(t.split()) + 1 for t in train)
+
+
 def test_empty_table(documents):
     assert score_texts(documents([])).collect() == []
     only_held_out = next(i for i in range(100) if not learned(i))
