@@ -35,9 +35,11 @@ MIN_SHARE = 80
 ROOM_SETS = 512
 #: Rooms are sent to the sets up to this many rows, and the sets to the rooms beyond it.
 MAX_BROADCAST_ROWS = 1_000_000
-#: Large numbers of rooms are compared in this many portions, one after another, so that the disk holds the sets of one.
+#: Large numbers of shingles are listed, and of rooms compared, in up to this many portions, one after another, so that
+#: the disk holds the shuffle of one.
 PORTIONS = 8
 _PORTION_ROWS = 16_384
+_PORTION_SHINGLES = 1 << 25
 _PICKS = 3
 _RANDOM_BITS = 55
 _MEMBER, _COMPARED, _VISITOR = 0, 1, 2
@@ -295,6 +297,7 @@ def _rooms_across_groups(blocks: DataFrame, roots: DataFrame, min_share: int) ->
     parts = F.ceil(F.col("all") / ROOM_SETS)
     shape = shape.select("token", "block", parts.alias("parts"), ((F.col("all") - F.col("most")) * F.col("rooms") > 4 * parts * F.col("all")).alias("many"))
     shape = staged(shape, "block-shapes")
+    _free_shuffles(blocks.sparkSession)
     few, many = shape.filter("not many").select("token", "block"), shape.filter("many")
     larger = (F.col("size") < F.col("of_size")) | ((F.col("size") == F.col("of_size")) & (F.col("group") < F.col("of")))
     visits = (named.join(few, ["token", "block"])
@@ -310,6 +313,18 @@ def _rooms_across_groups(blocks: DataFrame, roots: DataFrame, min_share: int) ->
     return members.unionByName(visits).unionByName(spread)
 
 
+def _shared_shingles(signed: DataFrame) -> DataFrame:
+    """Indexed shingles of more than one set: how many have it, two of them, and the least and largest set size."""
+    portions, found = min(PORTIONS, 1 + (signed.agg(F.sum("n").alias("n")).first().n or 0) // _PORTION_SHINGLES), []
+    for i in range(portions):
+        own = signed.select("set", "n", F.explode("rare").alias("token")).filter(F.pmod("token", F.lit(portions)) == i)
+        lists = own.groupBy("token").agg(F.count("*").alias("sets"), F.min("set").alias("x"), F.max("set").alias("y"),
+                                         F.min("n").alias("least"), F.max("n").alias("most")).filter("x <> y")
+        found.append(staged(lists, "shared-shingles"))
+        _free_shuffles(signed.sparkSession)
+    return reduce(DataFrame.unionByName, found)
+
+
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       shingle_words: int = SHINGLE_WORDS, min_share: int = MIN_SHARE) -> DataFrame:
     """Group all documents that links of at least ``min_share`` hundredths of shared shingles connect.
@@ -346,11 +361,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     signed = staged(docs.select(id_col, text_col).mapInArrow(
         index, f"id {id_type}, set long, n long, block int, reach long, rare array<long>, parities binary"), "shingle-index")
-    lists = (signed.select("set", "n", F.explode("rare").alias("token")).groupBy("token")
-             .agg(F.count("*").alias("sets"), F.min("set").alias("x"), F.max("set").alias("y"), F.min("n").alias("least"), F.max("n").alias("most"))
-             .filter("x <> y"))
-    lists = staged(lists, "shared-shingles")
-    _free_shuffles(spark)
+    lists = _shared_shingles(signed)
     pairs = lists.filter(f"sets = 2 and 100 * least >= {int(min_share)} * most").select("x", "y").distinct()
     longer = lists.filter("sets > 2").select("token")
     in_longer = spark.sparkContext.broadcast(KeyFilter(longer.select(F.shiftleft("token", 64 - _RANDOM_BITS).alias("key"))))

@@ -80,6 +80,25 @@ def test_portions_of_rooms_find_the_same_groups(documents, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(documents(rows)).collect()} == brute_groups(rows)
 
 
+def test_shared_shingles_are_listed_in_portions(documents, monkeypatch):
+    """Texts made up for the test. No table, and so no shuffle, holds the lists of all shingles."""
+    monkeypatch.setattr(similar_sets, "_PORTION_SHINGLES", 500)
+    staged, lists = similar_sets.staged, []
+
+    def stage(df, name):
+        table = staged(df, name)
+        if name == "shared-shingles":
+            lists.append({r.token for r in table.collect()})
+        return table
+
+    monkeypatch.setattr(similar_sets, "staged", stage)
+    pick = random.Random(4)
+    base = [[f"w{pick.randrange(10**6)}" for _ in range(60)] for _ in range(8)]
+    rows = list(enumerate(edited(pick, base[i % 8], pick.randint(0, 4)) for i in range(80)))
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(documents(rows)).collect()} == brute_groups(rows)
+    assert 0 < max(map(len, lists)) < len(set().union(*lists)) / 2 and sum(map(len, lists)) == len(set().union(*lists))
+
+
 def test_parities_rule_out_only_sets_that_differ():
     pick = np.random.RandomState(5)
     for size in (1, 30, 500, 9000):
