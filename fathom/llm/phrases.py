@@ -25,7 +25,9 @@ TOP = 2000
 GROUP_SUFFIXES = 400_000
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 NO_LANGUAGE = "und"
-_HELD_WORDS = 1 << 21
+#: Distinct rows with their counts that a task gathers before it sends them on, and the rows that it sends at once.
+_HELD_ROWS = 1 << 18
+_SENT_ROWS = 1 << 15
 _WORDS = [f"w{i}" for i in range(MAX_WORDS)]
 _SUFFIX = ", ".join(f"{w} long" for w in _WORDS)
 
@@ -37,29 +39,71 @@ def _located(texts: list[bytes], languages: np.ndarray) -> tuple[np.ndarray, ...
     return data, starts, ends, mix(hash_spans(data, starts, ends) ^ own.view(np.uint64)), own
 
 
-def _words(batches: Iterator[pa.RecordBatch], held: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Words of the texts in parts of about ``held``: their hashes, the piece each lies in, and the language of each."""
-    ends = np.zeros(256, dtype=np.int64)
-    ends[list(PIECE_ENDS)] = 1
-    parts, size, pieces = [], 0, 0
+def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Words of about a megabyte of texts at a time: their hashes, the piece each lies in, and the language of each."""
+    ends = np.zeros(256, dtype=bool)
+    ends[list(PIECE_ENDS)] = True
     for batch in batches:
         languages, done = batch.column(0).to_numpy(), 0
         for texts in chunks(batch.column(1)):
             data, starts, _, words, own = _located(texts, languages[done:done + len(texts)])
             done += len(texts)
-            piece = np.cumsum(ends[data])
-            parts.append((words, piece[starts] + pieces, own))
-            pieces += piece[-1]
-            size += len(starts)
-            if size > held:
-                yield tuple(map(np.concatenate, zip(*parts)))
-                parts, size = [], 0
-    if size:
-        yield tuple(map(np.concatenate, zip(*parts)))
-
-
-def _suffixes(words: np.ndarray, pieces: np.ndarray, frequent_pairs: KeyFilter) -> tuple[np.ndarray, np.ndarray]:
-    """Suffixes that begin with a frequent pair, cut off where none follows, each once with its count; missing words are 0."""
+            yield words, np.cumsum(ends[data])[starts], own
+
+
+def _add_up(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """Parts of keys, counts and what belongs to the keys, as one part that has each key once."""
+    keys, n, *more = map(np.concatenate, zip(*parts))
+    order = np.argsort(keys)
+    keys = keys[order]
+    new = np.ones(len(keys), dtype=bool)
+    new[1:] = keys[1:] != keys[:-1]
+    starts = np.flatnonzero(new)
+    return keys[starts], np.add.reduceat(n[order], starts), *(m[order[starts]] for m in more)
+
+
+def _gathered(parts: Iterator[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Add up the counts of many parts; what is held depends on the distinct keys only and is sent on when they are too many."""
+    held, size = [], 0
+    for part in parts:
+        if len(part[0]):
+            held.append(_add_up([part]))
+            size += len(held[-1][0])
+        if size > _HELD_ROWS:
+            held = [_add_up(held)]
+            size = len(held[0][0])
+            if size > _HELD_ROWS // 2:
+                yield held.pop()
+                size = 0
+    if held:
+        yield _add_up(held)
+
+
+def _sent(**columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The rows in small batches, since Spark holds each batch whole outside its heap."""
+    return iter(pa.table({name: c.view(np.int64) if c.dtype == np.uint64 else c for name, c in columns.items()}).to_batches(_SENT_ROWS))
+
+
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of the words, with their languages."""
+    for words, n, languages in _gathered((words, np.ones(len(words), dtype=np.int64), own) for words, _, own in _words(batches)):
+        yield from _sent(lang_key=languages, key=words, n=n)
+
+
+def _pair_counts(batches: Iterator[pa.RecordBatch], frequent_words: KeyFilter) -> Iterator[pa.RecordBatch]:
+    """Counts of the pairs of frequent words."""
+    def pairs() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for words, pieces, _ in _words(batches):
+            frequent = frequent_words(words)
+            found = join_hashes(words, 2)[frequent[1:] & frequent[:-1] & (pieces[1:] == pieces[:-1])]
+            yield found, np.ones(len(found), dtype=np.int64)
+
+    for keys, n in _gathered(pairs()):
+        yield from _sent(key=keys, n=n)
+
+
+def _suffixes(words: np.ndarray, pieces: np.ndarray, frequent_pairs: KeyFilter) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Suffixes that begin with a frequent pair, cut off where none follows: their hashes, counts and words; missing words are 0."""
     pairs = join_hashes(words, 2)
     going_on = np.zeros(len(words), dtype=bool)
     going_on[:-1] = (pieces[1:] == pieces[:-1]) & frequent_pairs(pairs)
@@ -71,8 +115,7 @@ def _suffixes(words: np.ndarray, pieces: np.ndarray, frequent_pairs: KeyFilter)
     row_keys = np.zeros(len(at), dtype=np.uint64)
     for i in range(MAX_WORDS):
         row_keys = mix(row_keys + rows[:, i])
-    _, first, n = np.unique(row_keys, return_index=True, return_counts=True)
-    return rows[first], n
+    return row_keys, np.ones(len(at), dtype=np.int64), rows
 
 
 def _subtrees(suffixes: pa.Table, min_count: int) -> pa.Table:
@@ -113,22 +156,12 @@ def count_phrases(texts: DataFrame, min_count: int = MIN_COUNT) -> tuple[DataFra
     """
     spark = texts.sparkSession
 
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, _, languages in _words(batches, _HELD_WORDS):
-            found, first, n = np.unique(words, return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(languages[first]), pa.array(found.view(np.int64)), pa.array(n)],
-                                             names=["lang_key", "key", "n"])
-
-    words = staged(texts.mapInArrow(count_words, "lang_key long, key long, n long").groupBy("lang_key", "key")
+    words = staged(texts.mapInArrow(_word_counts, "lang_key long, key long, n long").groupBy("lang_key", "key")
                    .agg(F.sum("n").alias("n")), "word-counts")
     frequent_words = spark.sparkContext.broadcast(KeyFilter(words.filter(F.col("n") >= min_count)))
 
     def count_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, pieces, _ in _words(batches, _HELD_WORDS):
-            frequent = frequent_words.value(words)
-            pairs = join_hashes(words, 2)[frequent[1:] & frequent[:-1] & (pieces[1:] == pieces[:-1])]
-            found, n = np.unique(pairs, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["key", "n"])
+        return _pair_counts(batches, frequent_words.value)
 
     prefixes = staged(texts.mapInArrow(count_prefixes, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
                       .filter(F.col("n") >= min_count), "prefix-counts")
@@ -137,15 +170,13 @@ def count_phrases(texts: DataFrame, min_count: int = MIN_COUNT) -> tuple[DataFra
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent_prefixes, too_large = filters.value
-        for words, pieces, _ in _words(batches, _HELD_WORDS):
-            rows, n = _suffixes(words, pieces, frequent_prefixes)
+        for _, n, rows in _gathered(_suffixes(words, pieces, frequent_prefixes) for words, pieces, _ in _words(batches)):
             place = _prefix_keys(rows)
             split = too_large(place)
             for i in range(2, MAX_WORDS):  # a prefix with more suffixes than a group may hold is dealt by its further words
                 place[split] = mix(place[split] + rows[split, i])
-            columns = [pa.array((place % np.uint64(groups)).astype(np.int64)), pa.array(split), pa.array(n)]
-            columns += [pa.array(np.ascontiguousarray(rows[:, i]).view(np.int64)) for i in range(MAX_WORDS)]
-            yield pa.RecordBatch.from_arrays(columns, names=["group", "split", "n", *_WORDS])
+            own = {w: np.ascontiguousarray(rows[:, i]) for i, w in enumerate(_WORDS)}
+            yield from _sent(group=place % np.uint64(groups), split=split, n=n, **own)
 
     def build(suffixes: pa.Table) -> pa.Table:
         return _subtrees(suffixes, min_count)
@@ -168,7 +199,7 @@ def _spelled(texts: DataFrame, keys: DataFrame) -> DataFrame:
                 at += len(part)
                 found, first = np.unique(words, return_index=True)
                 first = first[wanted.value(found) & ~np.isin(found, done)]
-                done = np.union1d(done, words[first]) if len(done) < _HELD_WORDS else words[first]
+                done = np.union1d(done, words[first]) if len(done) < _HELD_ROWS else words[first]
                 spelled = [data[starts[i]:ends[i]].tobytes().lower().decode() for i in first]
                 yield pa.RecordBatch.from_arrays([pa.array(words[first].view(np.int64)), pa.array(spelled, type=pa.string())], names=["key", "word"])
 

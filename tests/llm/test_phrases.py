@@ -1,7 +1,10 @@
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from fathom.llm import phrases
@@ -51,3 +54,22 @@ def test_collocations_equal_brute_force(spark, monkeypatch, group_suffixes):
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "text string, lang string")
     assert collocations(docs).collect() == []
+
+
+@pytest.mark.parametrize("step", [phrases._word_counts, lambda batches: phrases._pair_counts(batches, lambda keys: np.ones(len(keys), dtype=bool))])
+def test_tasks_hold_and_send_little_at_once(step):
+    """Five million words, made up of random numbers: all are counted, while a task holds and sends a small part of them."""
+    numbers = np.random.RandomState(3).randint(0, 1_000_000, (10, 50, 1000)).astype(str)
+    languages = pa.array(np.arange(50) % 2)
+    batches = [pa.RecordBatch.from_arrays([languages, pa.array([" ".join(text) for text in texts])], names=["lang_key", "text"]) for texts in numbers]
+    list(step(iter(batches[:1])))
+    tracemalloc.start()
+    total = largest = 0
+    for sent in step(batch for _ in range(10) for batch in batches):
+        total += sent["n"].to_numpy().sum()
+        largest = max(largest, sent.nbytes)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert total == 100 * (50_000 if step is phrases._word_counts else 50 * 999)
+    assert largest < 2_000_000
+    assert peak < 60_000_000
